@@ -32,13 +32,16 @@ def within_budget(df: DataFrame, budget, offset: str = "byte_offset") -> DataFra
     return df.filter(F.col(offset) < b)
 
 
-def shard_number(offset: Column | str, shard_bytes) -> Column:
+def shard_number(offset: str, shard_bytes) -> Column:
     """The shard of a line starting at `offset`: a cut falls after the line
     holding each multiple of `shard_bytes`, so a line starting exactly on a
-    multiple stays in the earlier shard."""
-    o = F.col(offset) if isinstance(offset, str) else offset
-    s = shard_bytes if isinstance(shard_bytes, Column) else F.lit(shard_bytes)
-    return F.floor(F.greatest(o - 1, F.lit(0)) / s).cast("long")
+    multiple stays in the earlier shard. `shard_bytes` is a column name or
+    a positive integer; the division is exact integer division."""
+    if isinstance(shard_bytes, int):
+        if shard_bytes < 1:
+            raise ValueError("shard size must be at least 1 byte")
+        shard_bytes = str(shard_bytes)
+    return F.expr(f"greatest({offset} - 1, 0) div {shard_bytes}")
 
 
 def shard_summary(sharded: DataFrame, group: Sequence[str], shard: str = "shard",
