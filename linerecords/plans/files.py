@@ -355,3 +355,59 @@ SELECT f.file_id, s.n_lines, s.n_bytes, f.declared_bytes = s.n_bytes AS size_mat
                (g.created_at > f.created_at OR (g.created_at = f.created_at AND g.file_id > f.file_id))) AS superseded
 FROM record_files f JOIN stats s USING (file_id)
 """
+
+
+HEAD_BUDGET = 1_000_000
+SORTED_SHARD_BYTES = 16 * 1024 * 1024
+
+
+def _sorted_with_offsets(spark: SparkSession, root: str) -> DataFrame:
+    recs = records(spark, root).withColumn("n_bytes", line_bytes("line"))
+    return sort_op(recs, tiebreak=["file_id", "line_no"], size="n_bytes", offset_col="byte_offset")
+
+
+def head_bytes_sorted(spark: SparkSession, root: str, budget: int = HEAD_BUDGET) -> DataFrame:
+    """The first `budget` bytes of the globally sorted records, whole lines."""
+    return within_budget(_sorted_with_offsets(spark, root), budget).select("pos", "byte_offset", "line")
+
+
+SORTED_OFFSETS_SQL = LINES_CTE + """
+, s AS (SELECT row_number() OVER w AS pos, line, (strlen(line) + 1)::BIGINT AS n_bytes,
+               (sum(strlen(line) + 1) OVER w - (strlen(line) + 1))::BIGINT AS byte_offset
+        FROM records WINDOW w AS (ORDER BY text, num, line ROWS UNBOUNDED PRECEDING))
+"""
+
+HEAD_BYTES_SORTED_SQL = SORTED_OFFSETS_SQL + f"SELECT pos, byte_offset, line FROM s WHERE byte_offset < {HEAD_BUDGET}"
+
+
+def sorted_byte_shards(spark: SparkSession, root: str) -> DataFrame:
+    """The globally sorted records written as consecutive 16 MiB shards
+    under the session's checkpoint folder; per shard its lines, bytes and
+    first and last position."""
+    from ..session import scratch_path
+    return split_sorted_into_shards(spark, root, SORTED_SHARD_BYTES, scratch_path(spark, "sorted-shards"))
+
+
+def split_sorted_into_shards(spark: SparkSession, root: str, shard_bytes: int,
+                             out: str | None = None) -> DataFrame:
+    """The globally sorted records cut into consecutive shards of about
+    `shard_bytes`; per shard its lines, bytes and first and last position.
+
+    With `out`, each shard is also written as its own folder
+    `out/shard=<n>/`, part files in order.
+    """
+    from ..operators.sizing import shard_number
+    from ..sources.textio import write_grouped_lines
+    sharded = _sorted_with_offsets(spark, root).withColumn("shard", shard_number("byte_offset", shard_bytes))
+    if out:
+        write_grouped_lines(sharded, "shard", ["pos"], out)
+    return (sharded.groupBy("shard")
+            .agg(F.count(F.lit(1)).alias("n_lines"), F.sum("n_bytes").cast("long").alias("n_bytes"),
+                 F.min("pos").alias("first_pos"), F.max("pos").alias("last_pos")))
+
+
+SORTED_BYTE_SHARDS_SQL = SORTED_OFFSETS_SQL + f"""
+SELECT (greatest(byte_offset - 1, 0) // {SORTED_SHARD_BYTES})::BIGINT AS shard, count(*) AS n_lines,
+       sum(n_bytes)::BIGINT AS n_bytes, min(pos) AS first_pos, max(pos) AS last_pos
+FROM s GROUP BY ALL
+"""
