@@ -126,12 +126,18 @@ def publish(spark: SparkSession, staged: str, dst: str, single_file: bool, run_i
     fs.rename(source, dst)
 
 
-def write_grouped_lines(df: DataFrame, key: str, order: Sequence[str], staging: str) -> None:
+def write_grouped_lines(df: DataFrame, key: str, order: Sequence[str], staging: str,
+                        ordered: bool = True) -> None:
     """Write `line` of each `key` value into `staging/<key>=<value>/`, rows in
-    `order` within each key. The input must already be range-partitioned by
-    (key, order), as a sort leaves it, so part files follow the order."""
-    (df.select(key, *[c for c in order if c != key], "line")
-       .sortWithinPartitions(key, *order)
+    `order` within each key, part files in that order too.
+
+    With `ordered=True` the input is already range-partitioned by
+    (key, order), as a sort leaves it; otherwise it is range-partitioned here.
+    """
+    cols = df.select(key, *[c for c in order if c != key], "line")
+    if not ordered:
+        cols = cols.repartitionByRange(key, *order)
+    (cols.sortWithinPartitions(key, *order)
        .select(key, "line")
        .write.mode("errorifexists")
        .option("lineSep", "\n")
@@ -167,7 +173,7 @@ def scan_text(spark: SparkSession, paths: Sequence[str], literal: bool = True) -
     return ranked.select("path", "line_no", strip_bom("line", "line_no").alias("line"))
 
 
-def scan_grouped(spark: SparkSession, root: str, key: str) -> DataFrame:
+def scan_grouped(spark: SparkSession, root: str, key: str, drop_bom: bool = True) -> DataFrame:
     """Read a folder written by `write_grouped_lines` (or the staged files
     of many records files) as (key, line_no, line), lines in written order.
 
@@ -180,4 +186,5 @@ def scan_grouped(spark: SparkSession, root: str, key: str) -> DataFrame:
                    F.monotonically_increasing_id().alias("_seq"),
                    F.col("value").alias("line")))
     ranked = rank_in_order(raw, ["_file", "_block", "_seq"], group=[key], rank_col="line_no")
-    return ranked.select(key, "line_no", strip_bom("line", "line_no").alias("line"))
+    line = strip_bom("line", "line_no") if drop_bom else F.col("line")
+    return ranked.select(key, "line_no", line.alias("line"))
