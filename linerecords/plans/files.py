@@ -8,12 +8,15 @@ in SQL, a DuckDB query over the same tables sits beside the job as
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.records import BOM, format_line, line_bytes
 from ..operators.records import format_records as format_op
 from ..operators.records import malformed_lines
+from ..operators.records import parse_records as parse_records_op
 from ..operators.sizing import with_byte_offsets, within_budget
 from ..operators.sorting import sort_records as sort_op
 from ..operators.validate import readable_name, superseded_flags
@@ -30,6 +33,42 @@ def parse_records(spark: SparkSession, root: str) -> DataFrame:
 PARSE_RECORDS_SQL = LINES_CTE + "SELECT file_id, line_no, num, text, line FROM records"
 
 
+def ingest_lines(spark: SparkSession, record_lines: DataFrame, target: str) -> tuple[str, str]:
+    """Load delivered lines into `target/records` and `target/quarantine`.
+
+    Repeated deliveries of a (file_id, line_no) count once; a leading
+    U+FEFF on line 1 is dropped. Well-formed lines become typed records,
+    malformed ones go to the quarantine with their reason. Both tables are
+    written to fresh staging folders and moved into place only when
+    complete, so a rerun after a stop replaces them whole and never
+    doubles a row. Returns the two table paths.
+    """
+    from ..sources.delivered import file_lines
+    from ..sources.textio import publish
+    from ..session import scratch_path
+    fl = file_lines(record_lines)
+    run_id = uuid.uuid4().hex[:12]
+    out = {}
+    for name, df in [("records", parse_records_op(fl).select("file_id", "line_no", "num", "text", "line")),
+                     ("quarantine", malformed_lines(fl).select("file_id", "line_no", "line", "reason"))]:
+        staged = scratch_path(spark, f"ingest-{name}")
+        df.write.mode("errorifexists").parquet(staged)
+        dst = f"{target.rstrip('/')}/{name}"
+        publish(spark, staged, dst, single_file=False, run_id=run_id)
+        out[name] = dst
+    return out["records"], out["quarantine"]
+
+
+def ingest_record_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The clean records table, ingested from all delivered lines."""
+    from ..session import scratch_path
+    recs, _ = ingest_lines(spark, table(spark, root, "record_lines"), scratch_path(spark, "tables"))
+    return spark.read.parquet(recs)
+
+
+INGEST_RECORD_LINES_SQL = PARSE_RECORDS_SQL
+
+
 def quarantine_malformed_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every malformed line with the reason it cannot be parsed."""
     return malformed_lines(lines(spark, root)).select("file_id", "line_no", "line", "reason")
@@ -138,13 +177,22 @@ SELECT text, count(*) AS n_records, count(DISTINCT file_id) AS n_files FROM reco
 """
 
 
-def top_texts(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
-    """The k strings carried by the most records (ties by string bytes)."""
-    freq = records(spark, root).groupBy("text").agg(F.count(F.lit(1)).alias("n_records"))
-    top = freq.orderBy(F.col("n_records").desc(), F.col("text").asc()).limit(k)
+def top_of(recs: DataFrame, k: int = 20) -> DataFrame:
+    """The k strings carried by the most records (ties by string bytes).
+
+    Counts are combined map-side, and the top k are taken per partition
+    and merged, so no step holds more than k rows per task.
+    """
     from pyspark.sql import Window
+    freq = recs.groupBy("text").agg(F.count(F.lit(1)).alias("n_records"))
+    top = freq.orderBy(F.col("n_records").desc(), F.col("text").asc()).limit(k)
     w = Window.orderBy(F.col("n_records").desc(), F.col("text").asc())
-    return top.select(F.row_number().over(w).alias("rank"), "text", "n_records")
+    return top.select(F.row_number().over(w).cast("int").alias("rank"), "text", "n_records")
+
+
+def top_texts(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """The k strings carried by the most records."""
+    return top_of(records(spark, root), k)
 
 
 TOP_TEXTS_SQL = LINES_CTE + """

@@ -110,3 +110,23 @@ def generate_then_sort(spark: SparkSession, root: str) -> DataFrame:
     publish_groups(spark, sorted_staging, "request_id",
                    [(rid, store_path(store, dst) + ".sorted", True) for rid, dst in winners])
     return ranked.select("request_id", "pos", "line")
+
+
+def job_timing_report(spark: SparkSession, root: str) -> DataFrame:
+    """Size, elapsed time and throughput of every sort job and generation
+    request, each run for real and written under the session's store.
+
+    All runnable sort jobs run as one distributed pass, and so do all valid
+    generation requests; `seconds` is the wall time of the pass that ran
+    the job (jobs of a pass share the cluster), and `bytes_per_second` is
+    the job's bytes over that time. Columns: kind ("sort" or "generate"),
+    job_id, n_lines, n_bytes, seconds, bytes_per_second.
+    """
+    from .jobs import run_jobs
+    store = scratch_path(spark, "store")
+    _, sorts = run_jobs(spark, root, store)
+    gens = run_requests(spark, root, store)
+    cols = ["n_lines", "n_bytes", "seconds", "bytes_per_second"]
+    return (sorts.select(F.lit("sort").alias("kind"), "job_id", *cols)
+            .unionByName(gens.select(F.lit("generate").alias("kind"),
+                                     F.col("request_id").alias("job_id"), *cols)))
