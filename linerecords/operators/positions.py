@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import join_lookup, materialize
+from ..session import materialize
 
 _PID = "_pos_pid"
 _SIZE = "_pos_size"
@@ -87,14 +87,13 @@ def rank_in_order(df: DataFrame, order: Sequence[Column | str], group: Sequence[
     group = list(group)
     order_exprs = [F.col(c) if isinstance(c, str) else c for c in order]
     tie_exprs = [F.col(c) if isinstance(c, str) else c for c in tiebreak]
-    keys = [e.alias(f"_pos_k{i}") for i, e in enumerate(order_exprs + tie_exprs)]
-    key_names = [f"_pos_k{i}" for i in range(len(keys))]
-    extra = keys
-    if size is not None:
-        extra = extra + [(F.col(size) if isinstance(size, str) else size).cast("long").alias(_SIZE)]
     base_cols = df.columns
-    s = (df.select("*", *extra)
-         .orderBy(*group, *key_names)
+    sized = df
+    if size is not None:
+        sized = df.select("*", (F.col(size) if isinstance(size, str) else size).cast("long").alias(_SIZE))
+    # Sort on the key expressions themselves: they are evaluated by the
+    # exchange and the sort, and never stored as extra columns.
+    s = (sized.orderBy(*[F.col(g) for g in group], *order_exprs, *tie_exprs)
          .withColumn(_PID, F.spark_partition_id()))
     fields = list(s.schema.fields) + [T.StructField(_LRANK, T.LongType(), False)]
     if size is not None:
@@ -113,7 +112,10 @@ def rank_in_order(df: DataFrame, order: Sequence[Column | str], group: Sequence[
         carry_cols.append(F.coalesce(F.sum("_b").over(w), F.lit(0)).alias("_cb"))
     carry = per_part.select(_PID, *group, *carry_cols).filter(F.col("_cn") > 0)
 
-    joined = join_lookup(local, carry, [_PID, *group], "left")
+    # At most one group per partition continues from an earlier partition,
+    # so the carry table has at most one row per partition: a bound known
+    # before running, which makes broadcasting it safe at any data size.
+    joined = local.join(F.broadcast(carry), [_PID, *group], "left")
     out = [c for c in base_cols]
     result = joined.select(
         *out,
