@@ -1,132 +1,176 @@
 """Repeatable synthetic record files of a requested byte size.
 
-Every random draw is a hash of (seed, tag, row id[, letter index]), so a
-row depends only on its id and the seed: the same seed gives the same
-file at any partition count, and rows can be made in any order by any task.
+Every random draw is a hash of (seed, tag, index), so a row depends only
+on its id and its request's parameters: the same seed gives the same file
+at any partition count, and any task can make any rows.
 
-Values: a number uniform on [0, max_num], a string of 1..max_str_len
+Values: a number uniform on [0, max_num] and a string of 1..max_str_len
 letters uniform on a-z. Pooled mode first fixes a pool of `nums_count`
 numbers and `strings_count` strings (pool entry i is the random draw for
-row i) and picks each row's number and string from the pools, so values
-repeat; a pool size is an upper bound on distinct values. The pools are
-never materialized: an entry is recomputed from its index, which gives
-the same values as a lookup without a join.
+index i) and picks each row's number and string from the pools by two
+more draws, so values repeat and a pool size bounds the distinct values.
+Fully random mode draws each row's values from its own id. Pools are
+never stored: an entry is recomputed from its index.
+
+Work is split into blocks of `BLOCK_ROWS` consecutive ids. A block is one
+small row of a DataFrame; Spark spreads blocks over tasks, and each task
+turns a block into its rows (or just its byte total) with one vectorized
+NumPy pass inside `mapInArrow`.
 
 Byte cut: a line is kept exactly while the bytes before it are below the
-requested size. Sizes need only the number and the string length, not the
-letters, so totals per block of ids are cheap; the cut is found inside the
-one block that crosses the size, then only kept rows are generated.
+requested size. Block byte totals need only the numbers and the string
+lengths; the block that crosses the size is cut exactly, and only kept
+rows are ever generated.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import materialize
+from .positions import rank_in_order
+
 BLOCK_ROWS = 1 << 16
 LETTERS = 26  # the alphabet a-z
+BLOCKS_PER_TASK = 64
 
+PARAMS = ["full_random", "nums_count", "strings_count", "max_num", "max_str_len"]
 
-def _c(x) -> Column:
-    """A column: Columns as they are, names as columns, other values as literals."""
-    if isinstance(x, Column):
-        return x
-    if isinstance(x, str):
-        return F.col(x)
-    return F.lit(x)
+# Draw tags: which quantity a hash is for.
+TAG_NUM, TAG_LEN, TAG_NUM_INDEX, TAG_STR_INDEX, TAG_LETTER = 1, 2, 3, 4, 5
 
+# Odd 64-bit constants of the splitmix64 generator.
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+_MIX1 = np.uint64(0xBF58476D1CE4E5B9)
+_MIX2 = np.uint64(0x94D049BB133111EB)
+_STEP = np.uint64(0xD1B54A32D192ED03)
 
-def draw(seed, tag: str, modulus, *parts) -> Column:
-    """A uniform draw on [0, modulus) from a hash of (seed, tag, parts)."""
-    return F.pmod(F.xxhash64(_c(seed), F.lit(tag), *[_c(p) for p in parts]), _c(modulus).cast("long"))
 
+def _mix64(x: np.ndarray) -> np.ndarray:
+    """The splitmix64 finalizer: a fast, well-spread 64-bit hash."""
+    x = (x ^ (x >> np.uint64(30))) * _MIX1
+    x = (x ^ (x >> np.uint64(27))) * _MIX2
+    return x ^ (x >> np.uint64(31))
 
-def pool_number(seed, index, max_num) -> Column:
-    return draw(seed, "n", _c(max_num) + 1, index)
 
+def _stream_key(seed: int, tag: int) -> np.uint64:
+    with np.errstate(over="ignore"):
+        return _mix64(np.array([seed], dtype=np.int64).astype(np.uint64) * _GOLDEN + np.uint64(tag))[0]
 
-def pool_length(seed, index, max_str_len) -> Column:
-    return draw(seed, "l", max_str_len, index) + 1
 
+def _draw(seed: int, tag: int, index: np.ndarray, modulus: int) -> np.ndarray:
+    """Uniform draws on [0, modulus) for each index."""
+    with np.errstate(over="ignore"):
+        h = _mix64(_stream_key(seed, tag) ^ (index.astype(np.uint64) * _STEP))
+    return (h % np.uint64(modulus)).astype(np.int64)
 
-def _mix64(x: np.ndarray) -> np.ndarray:
-    """The splitmix64 finalizer: a fast, well-spread 64-bit hash."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
 
+def _digits(num: np.ndarray) -> np.ndarray:
+    d = np.ones(num.shape, dtype=np.int64)
+    for k in range(1, 19):
+        d += num >= 10 ** k
+    return d
 
-def _letters(batches):
-    """Arrow batch pass: text of each row from (seed, string index, length).
 
-    Letter j of string i is a-z picked by a hash of (seed, i, j), built
-    straight into an Arrow string buffer without per-row Python objects.
-    """
-    for b in batches:
-        n = b.num_rows
-        seed = b.column("seed").to_numpy(zero_copy_only=False).astype(np.uint64)
-        sidx = b.column("_sidx").to_numpy(zero_copy_only=False).astype(np.uint64)
-        length = b.column("_len").to_numpy(zero_copy_only=False).astype(np.int64)
-        offsets = np.zeros(n + 1, dtype=np.int64)
-        np.cumsum(length, out=offsets[1:])
-        total = int(offsets[-1])
-        row = np.repeat(np.arange(n), length)
-        j = (np.arange(total, dtype=np.int64) - offsets[row]).astype(np.uint64)
-        with np.errstate(over="ignore"):
-            key = _mix64(seed[row] * np.uint64(0x9E3779B97F4A7C15) + sidx[row])
-            h = _mix64(key + j * np.uint64(0xD1B54A32D192ED03) + np.uint64(1))
-        data = (h % np.uint64(LETTERS) + np.uint64(97)).astype(np.uint8)
-        text = pa.LargeStringArray.from_buffers(n, pa.py_buffer(offsets), pa.py_buffer(data.tobytes()))
-        keep = [c for c in b.schema.names if c not in ("_sidx", "_len")]
-        yield pa.RecordBatch.from_arrays([b.column(c) for c in keep] + [text], names=keep + ["text"])
-
-
-def with_text(df: DataFrame, seed: str, string_index: Column, length: Column) -> DataFrame:
-    """Add the letters of each row's string as `text`."""
-    staged = df.select(*[c for c in df.columns if c not in PARAMS],
-                       string_index.alias("_sidx"), length.alias("_len"))
-    fields = [f for f in staged.schema.fields if f.name not in ("_sidx", "_len")]
-    schema = T.StructType(fields + [T.StructField("text", T.StringType(), False)])
-    return staged.mapInArrow(_letters, schema)
-
-
-def number_index(seed, row, full_random, nums_count) -> Column:
-    """Which random number a row takes: its own, or a pool entry."""
-    return F.when(_c(full_random), _c(row)).otherwise(draw(seed, "ni", nums_count, row))
-
-
-def string_index(seed, row, full_random, strings_count) -> Column:
-    return F.when(_c(full_random), _c(row)).otherwise(draw(seed, "si", strings_count, row))
-
-
-def line_size(seed, row, p: dict) -> Column:
-    """Bytes of a generated line with its LF, without making its letters."""
-    num = pool_number(seed, number_index(seed, row, p["full_random"], p["nums_count"]), p["max_num"])
-    length = pool_length(seed, string_index(seed, row, p["full_random"], p["strings_count"]), p["max_str_len"])
-    return F.length(num.cast("string")).cast("long") + length + F.lit(3)
-
-
-def add_values(df: DataFrame, seed, row, p: dict) -> DataFrame:
-    """Add `num` and `text` of each generated row."""
-    num = pool_number(seed, number_index(seed, row, p["full_random"], p["nums_count"]), p["max_num"])
-    sidx = string_index(seed, row, p["full_random"], p["strings_count"])
-    with_num = df.withColumn("num", num)
-    if not isinstance(seed, str):
-        with_num = with_num.withColumn("seed", _c(seed).cast("long"))
-        seed = "seed"
-    return with_text(with_num, seed, sidx, pool_length(seed, sidx, p["max_str_len"]))
+def block_values(p: dict, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """num, string index and string length of the rows `ids` of one request."""
+    seed = int(p["seed"])
+    if p["full_random"]:
+        ni = si = ids
+    else:
+        ni = _draw(seed, TAG_NUM_INDEX, ids, int(p["nums_count"]))
+        si = _draw(seed, TAG_STR_INDEX, ids, int(p["strings_count"]))
+    num = _draw(seed, TAG_NUM, ni, int(p["max_num"]) + 1)
+    length = _draw(seed, TAG_LEN, si, int(p["max_str_len"])) + 1
+    return num, si, length
 
 
-PARAMS = ["full_random", "nums_count", "strings_count", "max_num", "max_str_len"]
+def line_sizes(p: dict, ids: np.ndarray) -> np.ndarray:
+    """Bytes of each generated line with its LF, without making its letters."""
+    num, _, length = block_values(p, ids)
+    return _digits(num) + length + 3
 
 
-def _params() -> dict:
-    return {k: F.col(k) for k in PARAMS}
+def block_text(p: dict, si: np.ndarray, length: np.ndarray) -> pa.Array:
+    """Letters of each row's string: letter j of string i is a hash of
+    (seed, i, j), built straight into an Arrow string buffer."""
+    n = len(si)
+    offsets = np.zeros(n + 1, dtype=np.int64)
+    np.cumsum(length, out=offsets[1:])
+    total = int(offsets[-1])
+    row = np.repeat(np.arange(n), length)
+    j = (np.arange(total, dtype=np.int64) - offsets[row]).astype(np.uint64)
+    with np.errstate(over="ignore"):
+        key = _mix64(_stream_key(int(p["seed"]), TAG_LETTER) ^ (si.astype(np.uint64)[row] * _STEP))
+        h = _mix64(key + (j + np.uint64(1)) * _GOLDEN)
+    data = (h % np.uint64(LETTERS) + np.uint64(97)).astype(np.uint8)
+    return pa.LargeStringArray.from_buffers(n, pa.py_buffer(offsets), pa.py_buffer(data.tobytes()))
+
+
+def _rows_of(batches, fields: list[str]) -> Iterator[dict]:
+    for b in batches:
+        cols = {f: b.column(f).to_pylist() for f in fields}
+        for i in range(b.num_rows):
+            yield {f: cols[f][i] for f in fields}
+
+
+def _block_ids(block: int, limit: int | None = None) -> np.ndarray:
+    lo = block * BLOCK_ROWS
+    hi = lo + BLOCK_ROWS if limit is None else min(lo + BLOCK_ROWS, limit)
+    return np.arange(lo, max(hi, lo), dtype=np.int64)
+
+
+_PLAN_FIELDS = ["request_id", "block", "seed", *PARAMS]
+
+
+def _block_totals(batches):
+    """Per block: request_id, block, block_bytes."""
+    rid, blk, tot = [], [], []
+    for r in _rows_of(batches, _PLAN_FIELDS):
+        rid.append(r["request_id"])
+        blk.append(r["block"])
+        tot.append(int(line_sizes(r, _block_ids(r["block"])).sum()))
+    if rid:
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(rid, pa.int64()), pa.array(blk, pa.int64()), pa.array(tot, pa.int64())],
+            names=["request_id", "block", "block_bytes"])
+
+
+def _block_cut(batches):
+    """For the block that crosses the size: rows kept and their bytes."""
+    rid, rows, size = [], [], []
+    for r in _rows_of(batches, _PLAN_FIELDS + ["start", "size_bytes"]):
+        ids = _block_ids(r["block"])
+        sz = line_sizes(r, ids)
+        before = r["start"] + np.cumsum(sz) - sz
+        kept = int((before < r["size_bytes"]).sum())
+        rid.append(r["request_id"])
+        rows.append(int(ids[0]) + kept)
+        size.append(int(r["start"] + sz[:kept].sum()))
+    if rid:
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(rid, pa.int64()), pa.array(rows, pa.int64()), pa.array(size, pa.int64())],
+            names=["request_id", "n_rows", "n_bytes"])
+
+
+def _block_rows(batches):
+    """Every row of every block: request_id, id, num, text."""
+    for r in _rows_of(batches, _PLAN_FIELDS + ["n_rows"]):
+        ids = _block_ids(r["block"], r["n_rows"])
+        if len(ids) == 0:
+            continue
+        num, si, length = block_values(r, ids)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.full(len(ids), r["request_id"], dtype=np.int64)), pa.array(ids),
+             pa.array(num), block_text(r, si, length)],
+            names=["request_id", "id", "num", "text"])
 
 
 def expected_line_bytes(max_num: int, max_str_len: int) -> float:
@@ -143,107 +187,119 @@ def expected_line_bytes(max_num: int, max_str_len: int) -> float:
     return total_digits / (max_num + 1) + (1 + max_str_len) / 2 + 3
 
 
-def _blocks(spark: SparkSession, reqs: DataFrame, first_col: str, count_col: str) -> DataFrame:
-    """Expand each request into blocks [first, first + count)."""
-    return (reqs.withColumn("block", F.explode(F.sequence(F.col(first_col),
-                                                          F.col(first_col) + F.col(count_col) - 1)))
-            .drop(first_col, count_col))
+def _expand_blocks(reqs: DataFrame, first: str, count: str) -> DataFrame:
+    """One row per block of each request: blocks [first, first + count)."""
+    return (reqs.withColumn("block", F.explode(F.sequence(F.col(first), F.col(first) + F.col(count) - 1)))
+            .drop(first, count))
+
+
+def _spread(spark: SparkSession, blocks: DataFrame, n_blocks: int) -> DataFrame:
+    """Spread block rows over tasks in (request, block) order.
+
+    The count of partitions is fixed from the number of blocks, so adaptive
+    execution does not fold these tiny rows into one task.
+    """
+    width = max(spark.sparkContext.defaultParallelism, math.ceil(n_blocks / BLOCKS_PER_TASK), 1)
+    return (blocks.repartitionByRange(width, "request_id", "block")
+            .sortWithinPartitions("request_id", "block"))
 
 
-def _block_rows(blocks: DataFrame, limit_col: str | None = None) -> DataFrame:
-    """Rows of each block: ids block*B .. block*B + B - 1 (below `limit_col`)."""
-    lo = F.col("block") * BLOCK_ROWS
-    hi = lo + BLOCK_ROWS - 1
-    if limit_col:
-        hi = F.least(hi, F.col(limit_col) - 1)
-    return blocks.withColumn("id", F.explode(F.sequence(lo, hi)))
+_TOTALS_SCHEMA = "request_id long, block long, block_bytes long"
+_CUT_SCHEMA = "request_id long, n_rows long, n_bytes long"
+_ROWS_SCHEMA = T.StructType([T.StructField("request_id", T.LongType(), False),
+                             T.StructField("id", T.LongType(), False),
+                             T.StructField("num", T.LongType(), False),
+                             T.StructField("text", T.StringType(), False)])
 
 
 def plan_row_counts(spark: SparkSession, reqs: DataFrame) -> DataFrame:
     """Rows each request needs so that its bytes first reach `size_bytes`.
 
-    `reqs`: request_id, seed, size_bytes and the generator parameters.
-    Returns request_id, n_rows, n_bytes. Totals are taken per block of ids;
-    requests that fall short are extended and measured again.
+    `reqs`: request_id, seed, size_bytes and the generator parameters, one
+    row per request. Returns request_id, n_rows, n_bytes. Block totals are
+    measured from an estimate of the block count; a request that falls
+    short is extended by the blocks it still lacks and measured again.
+    Only per-request sums come back to the driver.
     """
-    base = reqs.select("request_id", "seed", "size_bytes", *PARAMS)
-    info = [(r.request_id, r.size_bytes, r.max_num, r.max_str_len)
-            for r in base.select("request_id", "size_bytes", "max_num", "max_str_len").toLocalIterator()]
-    est = {rid: max(1, math.ceil(max(size, 0) * 1.05 / expected_line_bytes(mn, ml) / BLOCK_ROWS) + 1)
-           for rid, size, mn, ml in info}
-    est_df = spark.createDataFrame(list(est.items()), "request_id long, n_blocks long")
-    totals = None
-    first = spark.createDataFrame([(rid, 0) for rid in est], "request_id long, first_block long")
-    todo = base.join(est_df, "request_id").join(first, "request_id")
+    base = reqs.select("request_id", "seed", "size_bytes", *PARAMS).filter(F.col("size_bytes") > 0)
+    mean = F.expr("""
+        (CASE WHEN max_num < 10 THEN 1.0 ELSE log10(max_num + 1.0) END) + (1 + max_str_len) / 2.0 + 3""")
+    todo = (base.withColumn("first", F.lit(0).cast("long"))
+            .withColumn("count", F.greatest(F.lit(1).cast("long"),
+                        F.ceil(F.col("size_bytes") * 1.05 / mean / BLOCK_ROWS).cast("long") + 1)))
+    measured: DataFrame | None = None
     while True:
-        blocks = _blocks(spark, todo, "first_block", "n_blocks")
-        blocks = blocks.repartition("request_id", "block")
-        rows = _block_rows(blocks)
-        sized = rows.select("request_id", "block", line_size("seed", "id", _params()).alias("b"))
-        part = sized.groupBy("request_id", "block").agg(F.sum("b").alias("block_bytes"))
-        totals = part if totals is None else totals.unionByName(part)
-        totals = totals.checkpoint(eager=True)
-        reached = (totals.groupBy("request_id").agg(F.sum("block_bytes").alias("t"),
-                                                     F.max("block").alias("last"))
-                   .join(base.select("request_id", "size_bytes"), "request_id"))
-        short = reached.filter(F.col("t") < F.col("size_bytes"))
-        more = [(r.request_id, r.last + 1, r.last + 1) for r in short.toLocalIterator()]
-        if not more:
+        plan = todo.select("request_id", "seed", *PARAMS, "first", "count")
+        n_blocks = plan.agg(F.sum("count")).first()[0] or 0
+        if n_blocks == 0:
+            break
+        blocks = _spread(spark, _expand_blocks(plan, "first", "count"), n_blocks)
+        part = blocks.mapInArrow(_block_totals, _TOTALS_SCHEMA)
+        measured = part if measured is None else measured.unionByName(part)
+        measured = materialize(measured)
+        short = (measured.groupBy("request_id")
+                 .agg(F.sum("block_bytes").alias("total"), F.max("block").alias("last"),
+                      F.count(F.lit(1)).alias("n"))
+                 .join(base.select("request_id", "size_bytes"), "request_id")
+                 .filter(F.col("total") < F.col("size_bytes")))
+        todo = (short.select("request_id", (F.col("last") + 1).alias("first"),
+                             F.greatest(F.col("n"), F.lit(1)).cast("long").alias("count"))
+                .join(base, "request_id"))
+        if todo.isEmpty():
             break
-        ext = spark.createDataFrame(more, "request_id long, first_block long, n_blocks long")
-        todo = base.join(ext, "request_id")
-    w = Window.partitionBy("request_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (totals.join(base.select("request_id", "size_bytes"), "request_id")
-              .withColumn("start", F.coalesce(F.sum("block_bytes").over(w), F.lit(0)))
-              .filter((F.col("start") < F.col("size_bytes")) &
-                      (F.col("start") + F.col("block_bytes") >= F.col("size_bytes"))))
-    crossing = starts.select("request_id", "block", "start").join(base, "request_id")
-    rows = _block_rows(crossing)
-    wr = Window.partitionBy("request_id").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
-    local = (rows.withColumn("b", line_size("seed", "id", _params()))
-             .withColumn("off", F.col("start") + F.coalesce(F.sum("b").over(wr), F.lit(0)))
-             .filter(F.col("off") < F.col("size_bytes")))
-    cut = local.groupBy("request_id").agg(
-        (F.max("id") + 1).alias("n_rows"), F.max(F.col("off") + F.col("b")).alias("n_bytes"))
-    return base.select("request_id").join(cut, "request_id", "left").select(
-        "request_id", F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
-        F.coalesce("n_bytes", F.lit(0)).alias("n_bytes"))
+    if measured is None:
+        return spark.createDataFrame([], _CUT_SCHEMA)
+    starts = rank_in_order(measured, ["block"], group=["request_id"], size="block_bytes",
+                           rank_col="_rank", offset_col="start")
+    crossing = (starts.join(base, "request_id")
+                .filter((F.col("start") < F.col("size_bytes")) &
+                        (F.col("start") + F.col("block_bytes") >= F.col("size_bytes")))
+                .select("request_id", "block", "seed", *PARAMS, "start", "size_bytes"))
+    return crossing.mapInArrow(_block_cut, _CUT_SCHEMA)
 
 
 def generate_rows(spark: SparkSession, reqs: DataFrame) -> DataFrame:
     """Generated lines of each request: request_id, id, num, text, line.
 
     `reqs` carries request_id, seed, n_rows and the generator parameters.
-    Blocks of ids are range-partitioned by (request, block), so partitions
-    and the rows inside them follow id order.
+    Blocks are range-partitioned by (request, block) and each makes its
+    rows in id order, so partitions and the rows inside them follow id
+    order.
     """
-    with_blocks = reqs.withColumn("_nb", F.expr(f"(n_rows + {BLOCK_ROWS - 1}) div {BLOCK_ROWS}")) \
-        .withColumn("_b0", F.lit(0).cast("long"))
-    blocks = (_blocks(spark, with_blocks.filter(F.col("_nb") > 0), "_b0", "_nb")
-              .repartitionByRange("request_id", "block"))
-    rows = _block_rows(blocks, "n_rows").select("request_id", "id", "seed", *PARAMS)
-    valued = add_values(rows, "seed", "id", _params())
-    return (valued.select("request_id", "id", "num", "text")
-            .withColumn("line", F.concat(F.col("num").cast("string"), F.lit(". "), F.col("text"))))
+    sized = (reqs.filter(F.col("n_rows") > 0)
+             .withColumn("_nb", F.expr(f"(n_rows + {BLOCK_ROWS - 1}) div {BLOCK_ROWS}"))
+             .withColumn("_b0", F.lit(0).cast("long")))
+    n_blocks = sized.agg(F.sum("_nb")).first()[0] or 0
+    blocks = _spread(spark, _expand_blocks(sized, "_b0", "_nb")
+                     .select("request_id", "block", "seed", *PARAMS, "n_rows"), n_blocks)
+    rows = blocks.mapInArrow(_block_rows, _ROWS_SCHEMA)
+    return rows.withColumn("line", F.concat(F.col("num").cast("string"), F.lit(". "), F.col("text")))
+
+
+def _single(spark: SparkSession, rows: int, p: dict, seed: int) -> DataFrame:
+    for name in ["nums_count", "strings_count", "max_str_len"]:
+        if p[name] < 1:
+            raise ValueError(f"{name} must be at least 1")
+    if p["max_num"] < 0:
+        raise ValueError("max_num must be at least 0")
+    req = spark.createDataFrame(
+        [(0, seed, rows, p["full_random"], p["nums_count"], p["strings_count"], p["max_num"],
+          p["max_str_len"])],
+        "request_id long, seed long, n_rows long, full_random boolean, nums_count long, "
+        "strings_count long, max_num long, max_str_len long")
+    return generate_rows(spark, req).select("id", "num", "text")
 
 
 def generate_random(spark: SparkSession, rows: int, max_num: int = 100000, max_str_len: int = 50,
                     seed: int = 42) -> DataFrame:
     """`rows` lines with fresh values each: id, num, text."""
-    return _single(spark, rows, True, 1, 1, max_num, max_str_len, seed)
+    return _single(spark, rows, {"full_random": True, "nums_count": 1, "strings_count": 1,
+                                 "max_num": max_num, "max_str_len": max_str_len}, seed)
 
 
 def generate_pooled(spark: SparkSession, rows: int, strings_count: int = 5000, nums_count: int = 10000,
                     max_num: int = 100000, max_str_len: int = 50, seed: int = 42) -> DataFrame:
     """`rows` lines drawn from two bounded pools, so keys repeat: id, num, text."""
-    return _single(spark, rows, False, nums_count, strings_count, max_num, max_str_len, seed)
-
-
-def _single(spark, rows, full_random, nums_count, strings_count, max_num, max_str_len, seed):
-    for name, v in [("nums_count", nums_count), ("strings_count", strings_count), ("max_str_len", max_str_len)]:
-        if v < 1:
-            raise ValueError(f"{name} must be at least 1")
-    p = {"full_random": full_random, "nums_count": nums_count, "strings_count": strings_count,
-         "max_num": max_num, "max_str_len": max_str_len}
-    ids = spark.range(rows).withColumn("seed", F.lit(seed).cast("long"))
-    return add_values(ids, "seed", "id", p).select("id", "num", "text")
+    return _single(spark, rows, {"full_random": False, "nums_count": nums_count,
+                                 "strings_count": strings_count, "max_num": max_num,
+                                 "max_str_len": max_str_len}, seed)

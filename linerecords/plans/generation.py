@@ -12,7 +12,7 @@ from ..functions.records import line_bytes
 from ..operators.generate import PARAMS, generate_rows, plan_row_counts
 from ..operators.sorting import sort_records as sort_op
 from ..operators.validate import check_gen_requests
-from ..session import materialize, scratch_path
+from ..session import scratch_path
 from ..sources.textio import publish_groups, write_grouped_lines
 from .common import table
 from .jobs import store_path
@@ -66,7 +66,7 @@ def run_requests(spark: SparkSession, root: str, store_root: str) -> DataFrame:
     """
     started = time.time()
     reqs = valid_requests(spark, root)
-    rows = materialize(generated_lines(spark, reqs))
+    rows = generated_lines(spark, reqs)
     staging = scratch_path(spark, "generated-staging")
     write_grouped_lines(rows, "request_id", ["id"], staging)
     publish_groups(spark, staging, "request_id",
@@ -98,7 +98,7 @@ def generate_then_sort(spark: SparkSession, root: str) -> DataFrame:
     Rows: request_id, pos, line in sort order.
     """
     reqs = valid_requests(spark, root).filter(F.col("size_bytes") > 0)
-    rows = materialize(generated_lines(spark, reqs))
+    rows = generated_lines(spark, reqs)
     store = scratch_path(spark, "store")
     staging = scratch_path(spark, "generated-staging")
     write_grouped_lines(rows, "request_id", ["id"], staging)
