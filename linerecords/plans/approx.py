@@ -8,6 +8,8 @@ distributed sort, so none needs the whole data in one place.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,10 +42,9 @@ def approx_heavy_texts(spark: SparkSession, root: str, share: float = 0.01) -> D
     """
     recs = records(spark, root).select("text")
     counts = recs.groupBy("text").agg(F.count(F.lit(1)).alias("n_records"))
-    total = recs.agg(F.count(F.lit(1)).alias("_n"))
-    return (counts.crossJoin(F.broadcast(total))
-            .filter(F.col("n_records") >= F.col("_n") * F.lit(share))
-            .select("text", "n_records"))
+    # The smallest whole count that reaches the share (rounding noise aside).
+    least = max(1, math.ceil(share * recs.count() - 1e-9))
+    return counts.filter(F.col("n_records") >= F.lit(least)).select("text", "n_records")
 
 
 def approx_sort_key_splits(spark: SparkSession, root: str, parts: int = 100,

@@ -13,7 +13,7 @@ from linerecords.operators.sorting import sort_records
 from linerecords.sources.textio import (FileSystemOps, check_readable, publish, scan_text,
                                         write_grouped_lines)
 
-# File bytes are given as Latin-1 strings, as in the fixture tables.
+# File bytes are written from Latin-1 strings: one character per byte.
 WHOLE_FILES = [
     ("no_final_lf", "2. b\n1. a", "1. a\n2. b\n"),
     ("crlf", "2. b\r\n1. a\r\n", "1. a\r\n2. b\r\n"),
