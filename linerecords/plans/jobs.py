@@ -130,15 +130,27 @@ FROM jobs LEFT JOIN s USING (job_id) GROUP BY jobs.job_id
 """
 
 
-def _runnable_lines(spark: SparkSession, root: str) -> DataFrame:
+def job_lines(spark: SparkSession, root: str, jobs: DataFrame, with_shards: bool = True) -> DataFrame:
+    """Parsed lines of the jobs' files, one row per (job, line), with the
+    line's `n_bytes` and, with `with_shards`, its `byte_offset` and `shard`.
+
+    A file sorted by several jobs is read and measured once; the jobs are
+    attached by a size-checked lookup.
+    """
+    fl = join_lookup(lines(spark, root), jobs.select("file_id").distinct(), "file_id", "left_semi")
+    if with_shards:
+        fl = with_byte_offsets(fl, ["file_id"], ["line_no"]).drop("pos")
+    else:
+        fl = fl.withColumn("n_bytes", line_bytes("line"))
+    joined = join_lookup(fl, jobs, "file_id")
+    if with_shards:
+        joined = joined.withColumn("shard", shard_number("byte_offset", "chunk_bytes"))
+    return parse_records(joined)
+
+
+def _runnable_lines(spark: SparkSession, root: str, jobs: DataFrame | None = None) -> DataFrame:
     """Lines of runnable jobs with their shard, parsed: one row per (job, line)."""
-    fl = lines(spark, root)
-    jobs = valid_jobs(spark, root).join(_malformed_files(fl), "file_id", "left_anti")
-    wanted = jobs.select("file_id").distinct()
-    fl = join_lookup(fl, wanted, "file_id", "left_semi")
-    off = with_byte_offsets(fl, ["file_id"], ["line_no"]).drop("pos")
-    joined = join_lookup(off, jobs, "file_id")
-    return parse_records(joined.withColumn("shard", shard_number("byte_offset", "chunk_bytes")))
+    return job_lines(spark, root, runnable_jobs(spark, root) if jobs is None else jobs)
 
 
 def sort_runs(spark: SparkSession, root: str) -> DataFrame:
@@ -186,9 +198,9 @@ def write_job_outputs(spark: SparkSession, ranked: DataFrame, jobs: DataFrame,
     return publish_groups(spark, staging, "job_id", targets)
 
 
-def sort_job_lines(job_lines: DataFrame) -> DataFrame:
+def sort_job_lines(rows: DataFrame) -> DataFrame:
     """Rank each job's parsed lines in its order: job_id, pos, line, ..."""
-    return sort_op(job_lines, compat=F.col("compat"), group=["job_id"], tiebreak=["line_no"])
+    return sort_op(rows, compat=F.col("compat"), group=["job_id"], tiebreak=["line_no"])
 
 
 def job_failures(spark: SparkSession, root: str) -> DataFrame:
@@ -210,18 +222,21 @@ def run_jobs(spark: SparkSession, root: str, store_root: str) -> tuple[DataFrame
     malformed line are left out; `job_failures` names the line.
     """
     started = time.time()
-    rl = _runnable_lines(spark, root)
-    ranked = sort_job_lines(rl)
-    jobs = runnable_jobs(spark, root)
-    write_job_outputs(spark, ranked, jobs, store_root)
-    seconds = max(time.time() - started, 1e-3)
-    report = (jobs.select("job_id").join(
-        rl.groupBy("job_id").agg(F.count(F.lit(1)).alias("n_lines"), F.sum("n_bytes").alias("n_bytes")),
-        "job_id", "left")
-        .select("job_id", F.coalesce("n_lines", F.lit(0)).cast("long").alias("n_lines"),
-                F.coalesce("n_bytes", F.lit(0)).cast("long").alias("n_bytes"),
-                F.lit(seconds).alias("seconds"),
-                (F.coalesce("n_bytes", F.lit(0)) / F.lit(seconds)).alias("bytes_per_second")))
+    jobs = runnable_jobs(spark, root).persist()
+    try:
+        rl = job_lines(spark, root, jobs, with_shards=False)
+        ranked = sort_job_lines(rl)
+        write_job_outputs(spark, ranked, jobs, store_root)
+        seconds = max(time.time() - started, 1e-3)
+        sizes = (ranked.groupBy("job_id")
+                 .agg(F.count(F.lit(1)).alias("n_lines"), F.sum("n_bytes").alias("n_bytes")))
+        report = (jobs.select("job_id").join(sizes, "job_id", "left")
+                  .select("job_id", F.coalesce("n_lines", F.lit(0)).cast("long").alias("n_lines"),
+                          F.coalesce("n_bytes", F.lit(0)).cast("long").alias("n_bytes"),
+                          F.lit(seconds).alias("seconds"),
+                          (F.coalesce("n_bytes", F.lit(0)) / F.lit(seconds)).alias("bytes_per_second")))
+    finally:
+        jobs.unpersist()
     return ranked.select("job_id", "pos", "line"), report
 
 
@@ -266,19 +281,22 @@ def external_sort(spark: SparkSession, root: str, store_root: str) -> DataFrame:
     The merge re-sorts the union of the runs, so it does not depend on
     the runs being in order. Runs are removed once the outputs are in place.
     """
-    rl = _runnable_lines(spark, root)
-    runs = sort_op(rl, compat=F.col("compat"), group=["job_id", "shard"], tiebreak=["line_no"])
-    runs_dir = scratch_path(spark, "runs")
-    save_runs(runs, runs_dir)
-    run_lines = (spark.read.option("lineSep", "\n").text(runs_dir)
-                 .select("job_id", "shard", F.col("value").alias("line"),
-                         F.monotonically_increasing_id().alias("_seq")))
-    jobs = runnable_jobs(spark, root)
-    compat = jobs.select("job_id", "compat")
-    merged = sort_op(parse_records(join_lookup(run_lines, compat, "job_id")), compat=F.col("compat"),
-                     group=["job_id"], tiebreak=["shard", "_seq"])
-    write_job_outputs(spark, merged, jobs, store_root)
-    FileSystemOps(spark).delete_own(runs_dir)
+    jobs = runnable_jobs(spark, root).persist()
+    try:
+        rl = job_lines(spark, root, jobs)
+        runs = sort_op(rl, compat=F.col("compat"), group=["job_id", "shard"], tiebreak=["line_no"])
+        runs_dir = scratch_path(spark, "runs")
+        save_runs(runs, runs_dir)
+        run_lines = (spark.read.option("lineSep", "\n").text(runs_dir)
+                     .select("job_id", "shard", F.col("value").alias("line"),
+                             F.monotonically_increasing_id().alias("_seq")))
+        compat = jobs.select("job_id", "compat")
+        merged = sort_op(parse_records(join_lookup(run_lines, compat, "job_id")), compat=F.col("compat"),
+                         group=["job_id"], tiebreak=["shard", "_seq"])
+        write_job_outputs(spark, merged, jobs, store_root)
+        FileSystemOps(spark).delete_own(runs_dir)
+    finally:
+        jobs.unpersist()
     return merged.select("job_id", "pos", "line")
 
 

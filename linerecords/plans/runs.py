@@ -17,7 +17,8 @@ from ..operators.sorting import sort_records as sort_op
 from ..session import join_lookup, scratch_path
 from ..sources.textio import FileSystemOps
 from .common import table
-from .jobs import (RUN_SORT_JOBS_SQL, _runnable_lines, _shards, runnable_jobs, valid_jobs,
+from ..operators.sizing import shard_number
+from .jobs import (RUN_SORT_JOBS_SQL, job_file_offsets, job_lines, runnable_jobs, valid_jobs,
                    write_job_outputs)
 
 MERGE_FAN_IN = 4
@@ -114,16 +115,25 @@ FROM k GROUP BY run_id, job_id, shard
 
 
 def _stopped_jobs(spark: SparkSession, root: str) -> DataFrame:
+    """Valid jobs with at least one spilled run."""
     jobs = valid_jobs(spark, root)
     stopped = table(spark, root, "spill_runs").select("job_id").distinct()
     return jobs.join(stopped, "job_id", "left_semi")
 
 
+def _job_shards(spark: SparkSession, root: str, jobs: DataFrame) -> DataFrame:
+    """Lines of the given jobs' files with their shard: job_id, shard, line_no, line."""
+    off = job_file_offsets(spark, root, jobs.select("job_id", "file_id", "chunk_bytes"))
+    return off.select("job_id", shard_number("byte_offset", "chunk_bytes").alias("shard"),
+                      "line_no", "line")
+
+
 def run_progress(spark: SparkSession, root: str) -> DataFrame:
     """How far each stopped valid job got: shards, complete, partial and
     missing runs, and lines in complete runs."""
-    jobs = _stopped_jobs(spark, root).select("job_id")
-    shards = _shards(spark, root).join(jobs, "job_id", "left_semi").select("job_id", "shard").distinct()
+    stopped = _stopped_jobs(spark, root)
+    jobs = stopped.select("job_id")
+    shards = _job_shards(spark, root, stopped).select("job_id", "shard").distinct()
     runs = table(spark, root, "spill_runs").join(jobs, "job_id", "left_semi")
     n_shards = shards.groupBy("job_id").agg(F.count(F.lit(1)).alias("n_shards"))
     states = (runs.groupBy("job_id")
@@ -137,21 +147,20 @@ def run_progress(spark: SparkSession, root: str) -> DataFrame:
                                   ["n_shards", "n_complete", "n_partial", "n_missing", "lines_done"]])
 
 
-def _source_shards(spark: SparkSession, root: str) -> DataFrame:
-    """Lines of each valid job's file with their shard: job_id, shard, line."""
-    return _shards(spark, root).select("job_id", "shard", "line_no", "line")
-
-
-def compare_runs_with_source(spark: SparkSession, root: str) -> DataFrame:
-    """Each complete run of a valid job against its source shard, as
-    multisets of exact lines."""
-    jobs = valid_jobs(spark, root).select("job_id")
+def run_matches(spark: SparkSession, root: str, jobs: DataFrame,
+                source: DataFrame | None = None) -> DataFrame:
+    """Each complete run of the given jobs against its source shard, as
+    multisets of exact lines: run_id, n_run, n_source, n_missing, n_extra,
+    matches. `source` holds the jobs' lines with job_id, shard and line
+    (measured here when not given)."""
     runs = (table(spark, root, "spill_runs").filter(F.col("state") == "complete")
-            .join(jobs, "job_id", "left_semi").select("run_id", "job_id", "shard"))
+            .join(jobs.select("job_id"), "job_id", "left_semi").select("run_id", "job_id", "shard"))
     run_side = (table(spark, root, "spill_run_lines").dropDuplicates(["run_id", "seq"])
                 .join(runs.select("run_id"), "run_id", "left_semi")
                 .groupBy("run_id", "line").agg(F.count(F.lit(1)).alias("_r")))
-    src = _source_shards(spark, root).join(runs, ["job_id", "shard"])
+    if source is None:
+        source = _job_shards(spark, root, jobs)
+    src = source.select("job_id", "shard", "line").join(runs, ["job_id", "shard"])
     src_side = src.groupBy("run_id", "line").agg(F.count(F.lit(1)).alias("_s"))
     both = run_side.join(src_side, ["run_id", "line"], "full")
     r, s = F.coalesce("_r", F.lit(0)), F.coalesce("_s", F.lit(0))
@@ -165,6 +174,11 @@ def compare_runs_with_source(spark: SparkSession, root: str) -> DataFrame:
             .withColumn("matches", (F.col("n_missing") == 0) & (F.col("n_extra") == 0)))
 
 
+def compare_runs_with_source(spark: SparkSession, root: str) -> DataFrame:
+    """Each complete run of a valid job compared with its source shard."""
+    return run_matches(spark, root, _stopped_jobs(spark, root))
+
+
 def resume_jobs(spark: SparkSession, root: str, store_root: str) -> DataFrame:
     """Finish stopped jobs: reuse complete runs that hold exactly their
     shard, redo every other shard from the source, sort, and write.
@@ -173,22 +187,24 @@ def resume_jobs(spark: SparkSession, root: str, store_root: str) -> DataFrame:
     leaves the old target untouched and a rerun starts clean.
     """
     jobs = runnable_jobs(spark, root).join(
-        table(spark, root, "spill_runs").select("job_id").distinct(), "job_id", "left_semi")
-    check = compare_runs_with_source(spark, root).filter("matches").select("run_id")
-    reusable = (table(spark, root, "spill_runs").join(check, "run_id", "left_semi")
-                .join(jobs.select("job_id"), "job_id", "left_semi")
-                .dropDuplicates(["job_id", "shard"]).select("run_id", "job_id", "shard"))
-    reused_lines = (table(spark, root, "spill_run_lines").dropDuplicates(["run_id", "seq"])
-                    .join(reusable, "run_id")
-                    .select("job_id", "shard", "line", F.col("seq").alias("_order")))
-    src = _runnable_lines(spark, root).join(jobs.select("job_id"), "job_id", "left_semi")
-    redo = (src.join(reusable.select("job_id", "shard"), ["job_id", "shard"], "left_anti")
-            .select("job_id", "shard", "line", F.col("line_no").alias("_order")))
-    lines = reused_lines.unionByName(redo)
-    lines = join_lookup(lines, jobs.select("job_id", "compat"), "job_id")
-    parsed = lines.select("*", parse_num("line").alias("num"), parse_text("line").alias("text"))
-    ranked = sort_op(parsed, compat=F.col("compat"), group=["job_id"], tiebreak=["shard", "_order"])
-    write_job_outputs(spark, ranked, jobs, store_root)
+        table(spark, root, "spill_runs").select("job_id").distinct(), "job_id", "left_semi").persist()
+    try:
+        source = job_lines(spark, root, jobs)
+        check = run_matches(spark, root, jobs, source).filter("matches").select("run_id")
+        reusable = (table(spark, root, "spill_runs").join(check, "run_id", "left_semi")
+                    .dropDuplicates(["job_id", "shard"]).select("run_id", "job_id", "shard"))
+        reused_lines = (table(spark, root, "spill_run_lines").dropDuplicates(["run_id", "seq"])
+                        .join(reusable, "run_id")
+                        .select("job_id", "shard", "line", F.col("seq").alias("_order")))
+        redo = (source
+                .join(reusable.select("job_id", "shard"), ["job_id", "shard"], "left_anti")
+                .select("job_id", "shard", "line", F.col("line_no").alias("_order")))
+        both = join_lookup(reused_lines.unionByName(redo), jobs.select("job_id", "compat"), "job_id")
+        parsed = both.select("*", parse_num("line").alias("num"), parse_text("line").alias("text"))
+        ranked = sort_op(parsed, compat=F.col("compat"), group=["job_id"], tiebreak=["shard", "_order"])
+        write_job_outputs(spark, ranked, jobs, store_root)
+    finally:
+        jobs.unpersist()
     return ranked.select("job_id", "pos", "line")
 
 
