@@ -30,16 +30,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import materialize
-from .positions import rank_in_order
+from ..session import join_lookup, materialize
 
 BLOCK_ROWS = 1 << 16
 LETTERS = 26  # the alphabet a-z
 BLOCKS_PER_TASK = 64
+SUPER_BLOCKS = 1024
 
 PARAMS = ["full_random", "nums_count", "strings_count", "max_num", "max_str_len"]
 
@@ -212,14 +212,40 @@ _ROWS_SCHEMA = T.StructType([T.StructField("request_id", T.LongType(), False),
                              T.StructField("text", T.StringType(), False)])
 
 
+def _block_starts(measured: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The block of each request whose bytes cross its size, with the
+    bytes before it (`start`).
+
+    Running totals take two bounded steps: over super-blocks of
+    `SUPER_BLOCKS` blocks per request, then over the blocks of the one
+    super-block that crosses the size. No window holds more than a
+    request's super-blocks or one super-block's blocks.
+    """
+    sb = measured.withColumn("sb", F.expr(f"block div {SUPER_BLOCKS}"))
+    before = Window.partitionBy("request_id").orderBy("sb").rowsBetween(Window.unboundedPreceding, -1)
+    sb_cross = (sb.groupBy("request_id", "sb").agg(F.sum("block_bytes").alias("sb_bytes"))
+                .withColumn("sb_start", F.coalesce(F.sum("sb_bytes").over(before), F.lit(0)))
+                .join(sizes, "request_id")
+                .filter((F.col("sb_start") < F.col("size_bytes")) &
+                        (F.col("sb_start") + F.col("sb_bytes") >= F.col("size_bytes")))
+                .select("request_id", "sb", "sb_start", "size_bytes"))
+    inside = Window.partitionBy("request_id", "sb").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    return (join_lookup(sb, sb_cross, ["request_id", "sb"])
+            .withColumn("start", F.col("sb_start") + F.coalesce(F.sum("block_bytes").over(inside), F.lit(0)))
+            .filter((F.col("start") < F.col("size_bytes")) &
+                    (F.col("start") + F.col("block_bytes") >= F.col("size_bytes")))
+            .select("request_id", "block", "start", "size_bytes"))
+
+
 def plan_row_counts(spark: SparkSession, reqs: DataFrame) -> DataFrame:
     """Rows each request needs so that its bytes first reach `size_bytes`.
 
     `reqs`: request_id, seed, size_bytes and the generator parameters, one
-    row per request. Returns request_id, n_rows, n_bytes. Block totals are
-    measured from an estimate of the block count; a request that falls
-    short is extended by the blocks it still lacks and measured again.
-    Only per-request sums come back to the driver.
+    row per request. Returns request_id, n_rows, n_bytes for requests with
+    a positive size, materialized. Block totals are measured from an
+    estimate of the block count; a request that falls short is extended
+    by as many blocks again and measured again. Only a block count comes
+    back to the driver.
     """
     base = reqs.select("request_id", "seed", "size_bytes", *PARAMS).filter(F.col("size_bytes") > 0)
     mean = F.expr("""
@@ -235,27 +261,20 @@ def plan_row_counts(spark: SparkSession, reqs: DataFrame) -> DataFrame:
             break
         blocks = _spread(spark, _expand_blocks(plan, "first", "count"), n_blocks)
         part = blocks.mapInArrow(_block_totals, _TOTALS_SCHEMA)
-        measured = part if measured is None else measured.unionByName(part)
-        measured = materialize(measured)
-        short = (measured.groupBy("request_id")
-                 .agg(F.sum("block_bytes").alias("total"), F.max("block").alias("last"),
-                      F.count(F.lit(1)).alias("n"))
-                 .join(base.select("request_id", "size_bytes"), "request_id")
-                 .filter(F.col("total") < F.col("size_bytes")))
-        todo = (short.select("request_id", (F.col("last") + 1).alias("first"),
-                             F.greatest(F.col("n"), F.lit(1)).cast("long").alias("count"))
-                .join(base, "request_id"))
-        if todo.isEmpty():
-            break
+        measured = materialize(part if measured is None else measured.unionByName(part))
+        todo = (measured.groupBy("request_id")
+                .agg(F.sum("block_bytes").alias("total"), F.max("block").alias("last"),
+                     F.count(F.lit(1)).alias("n"))
+                .join(base, "request_id")
+                .filter(F.col("total") < F.col("size_bytes"))
+                .select("request_id", "seed", *PARAMS, (F.col("last") + 1).alias("first"),
+                        F.col("n").cast("long").alias("count")))
     if measured is None:
         return spark.createDataFrame([], _CUT_SCHEMA)
-    starts = rank_in_order(measured, ["block"], group=["request_id"], size="block_bytes",
-                           rank_col="_rank", offset_col="start")
-    crossing = (starts.join(base, "request_id")
-                .filter((F.col("start") < F.col("size_bytes")) &
-                        (F.col("start") + F.col("block_bytes") >= F.col("size_bytes")))
+    crossing = (_block_starts(measured, base.select("request_id", "size_bytes"))
+                .join(base.drop("size_bytes"), "request_id")
                 .select("request_id", "block", "seed", *PARAMS, "start", "size_bytes"))
-    return crossing.mapInArrow(_block_cut, _CUT_SCHEMA)
+    return materialize(crossing.mapInArrow(_block_cut, _CUT_SCHEMA))
 
 
 def generate_rows(spark: SparkSession, reqs: DataFrame) -> DataFrame:

@@ -8,9 +8,9 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.records import line_bytes
+from ..functions.records import format_line, line_bytes
 from ..operators.generate import PARAMS, generate_rows, plan_row_counts
-from ..operators.sorting import sort_records as sort_op
+from ..operators.positions import rank_in_order
 from ..operators.validate import check_gen_requests
 from ..session import scratch_path
 from ..sources.textio import publish_groups, write_grouped_lines
@@ -91,25 +91,51 @@ def run_gen_requests(spark: SparkSession, root: str) -> DataFrame:
                          "max_line_bytes")
 
 
-def generate_then_sort(spark: SparkSession, root: str) -> DataFrame:
+def generate_and_sort(spark: SparkSession, root: str, store_root: str) -> tuple[DataFrame, DataFrame]:
     """The benchmark workload: generate each valid non-empty request, write
-    it, sort its lines and write the sorted file.
-
-    Rows: request_id, pos, line in sort order.
+    it, sort its lines and write the sorted file beside it (`.sorted`).
+
+    A generated line is fixed by its number and string, so the sort moves
+    only (request, id, num, text) through the shuffle and renders the line
+    afterwards; equal (text, num) means an equal line, so the order is the
+    record order. Returns (rows: request_id, pos, line in sort order;
+    report per request: n_lines, n_bytes and the seconds and bytes per
+    second of the generate step and of the sort step, each step timed over
+    all requests together).
     """
     reqs = valid_requests(spark, root).filter(F.col("size_bytes") > 0)
+    winners = _winners(reqs)
+    started = time.time()
     rows = generated_lines(spark, reqs)
-    store = scratch_path(spark, "store")
     staging = scratch_path(spark, "generated-staging")
     write_grouped_lines(rows, "request_id", ["id"], staging)
-    winners = _winners(reqs)
-    publish_groups(spark, staging, "request_id", [(rid, store_path(store, dst), True) for rid, dst in winners])
-    ranked = sort_op(rows, group=["request_id"], tiebreak=["id"])
+    publish_groups(spark, staging, "request_id",
+                   [(rid, store_path(store_root, dst), True) for rid, dst in winners])
+    generated_at = time.time()
+    keyed = rows.select("request_id", "id", "num", "text")
+    ranked = (rank_in_order(keyed, ["text", "num"], group=["request_id"], tiebreak=["id"])
+              .withColumn("line", format_line("num", "text")))
     sorted_staging = scratch_path(spark, "sorted-staging")
     write_grouped_lines(ranked, "request_id", ["pos"], sorted_staging)
     publish_groups(spark, sorted_staging, "request_id",
-                   [(rid, store_path(store, dst) + ".sorted", True) for rid, dst in winners])
-    return ranked.select("request_id", "pos", "line")
+                   [(rid, store_path(store_root, dst) + ".sorted", True) for rid, dst in winners])
+    sorted_at = time.time()
+    gen_s, sort_s = max(generated_at - started, 1e-3), max(sorted_at - generated_at, 1e-3)
+    report = (ranked.groupBy("request_id")
+              .agg(F.count(F.lit(1)).alias("n_lines"), F.sum(line_bytes("line")).alias("n_bytes"))
+              .select("request_id", "n_lines", "n_bytes",
+                      F.lit(gen_s).alias("generate_seconds"),
+                      (F.col("n_bytes") / gen_s).alias("generate_bytes_per_second"),
+                      F.lit(sort_s).alias("sort_seconds"),
+                      (F.col("n_bytes") / sort_s).alias("sort_bytes_per_second")))
+    return ranked.select("request_id", "pos", "line"), report
+
+
+def generate_then_sort(spark: SparkSession, root: str) -> DataFrame:
+    """Each valid non-empty request generated, written, sorted and written
+    again; its lines in sort order."""
+    rows, _ = generate_and_sort(spark, root, scratch_path(spark, "store"))
+    return rows
 
 
 def job_timing_report(spark: SparkSession, root: str) -> DataFrame:

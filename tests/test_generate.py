@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import tempfile
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linerecords.operators.generate import (BLOCK_ROWS, generate_pooled, generate_random,
                                             line_sizes, plan_row_counts)
-from linerecords.plans.generation import generated_lines, run_requests
+from linerecords.plans.generation import generate_and_sort, generated_lines, run_requests
 
 from .oracle import data_dir
 
@@ -116,3 +117,37 @@ def test_run_requests_laws(spark):
             lines = f.read().decode().split("\n")
         assert lines[-1] == ""
         assert all(LINE.match(ln) for ln in lines[:-1])
+
+
+def test_generate_and_sort_small_requests(spark):
+    # Made-up requests: two valid, one empty, one refused, one repeated row.
+    root = tempfile.mkdtemp(prefix="gen-tables-")
+    t = datetime(2026, 5, 1)
+    rows = [(1, "/g/a.txt", 5000, 40, 30, 8, 1000, False, 9, t),
+            (2, "/g/b.txt", 3000, 1, 1, 20, 100000, True, None, t),
+            (3, "/g/c.txt", 0, 10, 10, 5, 10, False, 1, t),
+            (4, "/g/d.txt", 2000, 0, 10, 5, 10, False, 1, t),
+            (1, "/g/a.txt", 5000, 40, 30, 8, 1000, False, 9, t)]
+    spark.createDataFrame(rows, "request_id long, dst_path string, size_bytes long, strings_count long, "
+                                "nums_count long, max_str_len long, max_num long, full_random boolean, "
+                                "seed long, submitted_at timestamp_ntz") \
+        .write.parquet(os.path.join(root, "gen_requests.parquet"))
+    store = tempfile.mkdtemp(prefix="gen-store-")
+    ranked, report = generate_and_sort(spark, root, store)
+    got = {}
+    for r in ranked.collect():
+        got.setdefault(r.request_id, []).append((r.pos, r.line))
+    assert set(got) == {1, 2}
+    for rid, dst in [(1, "/g/a.txt"), (2, "/g/b.txt")]:
+        lines = [ln for _, ln in sorted(got[rid])]
+        assert [p for p, _ in sorted(got[rid])] == list(range(1, len(lines) + 1))
+        keys = [(ln.split(". ", 1)[1].encode(), int(ln.split(".")[0])) for ln in lines]
+        assert keys == sorted(keys)
+        with open(store + dst, "rb") as f:
+            written = f.read().decode().split("\n")[:-1]
+        with open(store + dst + ".sorted", "rb") as f:
+            assert f.read().decode().split("\n")[:-1] == lines
+        assert sorted(written) == sorted(lines)
+    rep = {r.request_id: r for r in report.collect()}
+    assert rep[1].n_bytes >= 5000 and rep[2].n_bytes >= 3000
+    assert rep[1].n_lines == len(got[1])
