@@ -88,6 +88,8 @@ def rank_in_order(df: DataFrame, order: Sequence[Column | str], group: Sequence[
     order_exprs = [F.col(c) if isinstance(c, str) else c for c in order]
     tie_exprs = [F.col(c) if isinstance(c, str) else c for c in tiebreak]
     base_cols = df.columns
+    if not group and size is None:
+        return _global_rank(df, order_exprs + tie_exprs, rank_col)
     sized = df
     if size is not None:
         sized = df.select("*", (F.col(size) if isinstance(size, str) else size).cast("long").alias(_SIZE))
@@ -124,3 +126,23 @@ def rank_in_order(df: DataFrame, order: Sequence[Column | str], group: Sequence[
           if size is not None and offset_col else []),
     )
     return result
+
+
+def _global_rank(df: DataFrame, keys: list[Column], rank_col: str) -> DataFrame:
+    """Ranks over the whole table, kept inside the JVM.
+
+    After the range-partitioned sort, `monotonically_increasing_id` holds
+    the partition number in its upper bits and the row's index within the
+    partition in its lower 33 bits. Rows per partition, summed over the
+    earlier partitions, give each partition's first rank; that table has
+    one row per partition and is broadcast.
+    """
+    base_cols = df.columns
+    local = materialize(df.orderBy(*keys).withColumn("_pos_mid", F.monotonically_increasing_id()))
+    split = local.select("*", F.shiftright("_pos_mid", 33).alias(_PID),
+                         (F.col("_pos_mid").bitwiseAND(F.lit((1 << 33) - 1)) + 1).alias(_LRANK))
+    per_part = split.groupBy(_PID).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_part.select(_PID, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_cn"))
+    return (split.join(F.broadcast(carry), _PID, "left")
+            .select(*base_cols, (F.col(_LRANK) + F.coalesce(F.col("_cn"), F.lit(0))).alias(rank_col)))
