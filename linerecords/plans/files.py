@@ -321,15 +321,13 @@ FROM lines GROUP BY file_id
 def longest_lines(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """The k longest lines of each file (ties by line number).
 
-    Ranked through a range-partitioned sort, so one huge file is spread
-    over many tasks instead of one window task.
+    Each partition keeps only its own k longest lines per file before the
+    shuffle, so a huge file sends k rows per partition, never all lines.
     """
-    from ..operators.positions import rank_in_order
+    from ..operators.topk import top_k_per_group
     sized = lines(spark, root).select("file_id", "line_no", line_bytes("line").alias("n_bytes"))
-    ranked = rank_in_order(sized, [-F.col("n_bytes"), F.col("line_no")],
-                           group=["file_id"], rank_col="rank")
-    return (ranked.filter(F.col("rank") <= k)
-            .select("file_id", F.col("rank").cast("int").alias("rank"), "line_no", "n_bytes"))
+    return top_k_per_group(sized, "file_id", "n_bytes", "line_no", k).select(
+        "file_id", "rank", "line_no", "n_bytes")
 
 
 LONGEST_LINES_SQL = LINES_CTE + """

@@ -16,10 +16,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A side with at most this many rows may be broadcast. Rows of the tables
-# broadcast here are a few longs and short strings, so this stays far below
-# the broadcast size limit while covering every bounded lookup table.
-BROADCAST_MAX_ROWS = 2_000_000
+# A lookup side may be broadcast when its measured size is at most this
+# many bytes: well below executor memory, so every task can hold a copy.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
 def build_session(master: str | None = None, app_name: str = "linerecords",
@@ -87,13 +86,24 @@ def materialize(df: DataFrame) -> DataFrame:
         kept.unpersist()
 
 
+def measured_bytes(df: DataFrame) -> int:
+    """An upper estimate of a table's size in memory: 16 bytes per value
+    plus the bytes of every string, summed by one small aggregation."""
+    from pyspark.sql import types as T
+    widths = [F.coalesce(F.octet_length(F.col(f.name)).cast("long"), F.lit(0))
+              for f in df.schema.fields if isinstance(f.dataType, (T.StringType, T.BinaryType))]
+    per_row = F.lit(16 * max(len(df.columns), 1)).cast("long")
+    for w in widths:
+        per_row = per_row + w
+    return int(df.agg(F.coalesce(F.sum(per_row), F.lit(0))).first()[0])
+
+
 def join_lookup(big: DataFrame, small: DataFrame, on, how: str = "inner",
-                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Join a large table to a lookup table, broadcasting the lookup only
-    when a count proves it small. Beyond that bound the join shuffles and
-    adaptive execution splits skewed keys."""
-    n = small.count()
-    if n <= max_rows:
+    when measuring it proves it small. Beyond that bound the join shuffles
+    and adaptive execution splits skewed keys."""
+    if measured_bytes(small) <= max_bytes:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
 

@@ -58,3 +58,16 @@ def test_results_do_not_depend_on_partitioning(spark):
     cols = ["file_id", "line_no", "pos", "byte_offset"]
     assert sorted(a.select(cols).collect()) == sorted(b.select(cols).collect())
     assert a.agg(F.sum("n_bytes")).first()[0] == 3 * 40 * 50
+
+
+def test_top_k_per_group_matches_a_sort(spark):
+    from linerecords.operators.topk import top_k_per_group
+    # One made-up group holds most rows and spreads over all partitions.
+    rows = [(0 if i % 4 else 1 + i % 7, i, (i * 7919) % 101) for i in range(6000)]
+    df = spark.createDataFrame(rows, "g long, line_no long, n_bytes long").repartition(7)
+    got = sorted((r.g, r.rank, r.line_no) for r in top_k_per_group(df, "g", "n_bytes", "line_no", 5).collect())
+    want = []
+    for g in sorted({r[0] for r in rows}):
+        best = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:5]
+        want += [(g, i + 1, r[1]) for i, r in enumerate(best)]
+    assert got == want
