@@ -170,6 +170,22 @@ def save_runs(ranked_runs: DataFrame, folder: str) -> None:
      .partitionBy("job_id", "shard").text(folder))
 
 
+def write_sorted_runs(rows: DataFrame, folder: str) -> None:
+    """Sort every (job, shard) of parsed lines in its job's order and write
+    each as its own run under `folder/job_id=<j>/shard=<s>/`.
+
+    Runs need order, not positions: one range partitioning on (job, shard,
+    key) and a sort within each partition write every run's part files in
+    order, without ranking rows.
+    """
+    keys = sort_key("num", "text", "line", F.col("compat")) + [F.col("line_no")]
+    (rows.repartitionByRange("job_id", "shard", *keys)
+     .sortWithinPartitions("job_id", "shard", *keys)
+     .select("job_id", "shard", "line")
+     .write.mode("errorifexists").option("lineSep", "\n")
+     .partitionBy("job_id", "shard").text(folder))
+
+
 def _targets(jobs: DataFrame) -> list[tuple[int, str, bool]]:
     """(job_id, dst_path, single_file) of the job that wins each target:
     the latest submitted, ties to the larger job id. Bounded by the jobs."""
@@ -284,9 +300,8 @@ def external_sort(spark: SparkSession, root: str, store_root: str) -> DataFrame:
     jobs = runnable_jobs(spark, root).persist()
     try:
         rl = job_lines(spark, root, jobs)
-        runs = sort_op(rl, compat=F.col("compat"), group=["job_id", "shard"], tiebreak=["line_no"])
         runs_dir = scratch_path(spark, "runs")
-        save_runs(runs, runs_dir)
+        write_sorted_runs(rl, runs_dir)
         run_lines = (spark.read.option("lineSep", "\n").text(runs_dir)
                      .select("job_id", "shard", F.col("value").alias("line"),
                              F.monotonically_increasing_id().alias("_seq")))
