@@ -146,13 +146,16 @@ def job_timing_report(spark: SparkSession, root: str) -> DataFrame:
     generation requests; `seconds` is the wall time of the pass that ran
     the job (jobs of a pass share the cluster), and `bytes_per_second` is
     the job's bytes over that time. Columns: kind ("sort" or "generate"),
-    job_id, n_lines, n_bytes, seconds, bytes_per_second.
+    job_id, n_lines, n_bytes, seconds, bytes_per_second, status (a sort
+    job whose file holds a malformed line is reported as failed, naming
+    the line).
     """
     from .jobs import run_jobs
     store = scratch_path(spark, "store")
     _, sorts = run_jobs(spark, root, store)
     gens = run_requests(spark, root, store)
     cols = ["n_lines", "n_bytes", "seconds", "bytes_per_second"]
-    return (sorts.select(F.lit("sort").alias("kind"), "job_id", *cols)
+    return (sorts.select(F.lit("sort").alias("kind"), "job_id", *cols, "status")
             .unionByName(gens.select(F.lit("generate").alias("kind"),
-                                     F.col("request_id").alias("job_id"), *cols)))
+                                     F.col("request_id").alias("job_id"), *cols,
+                                     F.lit("written").alias("status"))))

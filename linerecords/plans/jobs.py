@@ -233,9 +233,10 @@ def job_failures(spark: SparkSession, root: str) -> DataFrame:
 def run_jobs(spark: SparkSession, root: str, store_root: str) -> tuple[DataFrame, DataFrame]:
     """Run every runnable sort job end to end and write its output.
 
-    Returns (sorted rows: job_id, pos, line; report per job: job_id,
-    n_lines, n_bytes, seconds, bytes_per_second). Jobs whose file holds a
-    malformed line are left out; `job_failures` names the line.
+    Returns (sorted rows: job_id, pos, line; report per valid job: job_id,
+    n_lines, n_bytes, seconds, bytes_per_second, status). A job whose file
+    holds a malformed line fails alone: it writes nothing, and its status
+    names the first such line; the other jobs still run.
     """
     started = time.time()
     jobs = runnable_jobs(spark, root).persist()
@@ -250,7 +251,13 @@ def run_jobs(spark: SparkSession, root: str, store_root: str) -> tuple[DataFrame
                   .select("job_id", F.coalesce("n_lines", F.lit(0)).cast("long").alias("n_lines"),
                           F.coalesce("n_bytes", F.lit(0)).cast("long").alias("n_bytes"),
                           F.lit(seconds).alias("seconds"),
-                          (F.coalesce("n_bytes", F.lit(0)) / F.lit(seconds)).alias("bytes_per_second")))
+                          (F.coalesce("n_bytes", F.lit(0)) / F.lit(seconds)).alias("bytes_per_second"),
+                          F.lit("written").alias("status")))
+        failed = job_failures(spark, root).select(
+            "job_id", F.lit(0).cast("long").alias("n_lines"), F.lit(0).cast("long").alias("n_bytes"),
+            F.lit(seconds).alias("seconds"), F.lit(0.0).alias("bytes_per_second"),
+            F.format_string("failed: malformed line %d (%s): %s", "line_no", "reason", "line").alias("status"))
+        report = report.unionByName(failed)
     finally:
         jobs.unpersist()
     return ranked.select("job_id", "pos", "line"), report
