@@ -9,11 +9,11 @@ from ..functions.records import (format_guard, format_line, malformed_reason, pa
                                  parse_text)
 
 
-def parse_records(df: DataFrame, line: str = "line", on_malformed: str = "drop") -> DataFrame:
+def parse_records(df: DataFrame, on_malformed: str = "fail", line: str = "line") -> DataFrame:
     """Add `num` and `text` parsed from `line`, keeping the line itself.
 
-    `on_malformed="drop"` leaves malformed lines out; `"fail"` raises on the
-    first one, naming it. The check is a filter, so it runs even when later
+    `on_malformed="fail"` raises on the first malformed line, naming it;
+    `"drop"` leaves malformed lines out. The check is a filter, so it runs even when later
     steps use only `line` or only count rows.
     """
     reason = malformed_reason(line)

@@ -30,10 +30,22 @@ def sort_records(df: DataFrame, compat=False, group: Sequence[str] = (),
                          size=size, rank_col="pos", offset_col=offset_col, tiebreak=tiebreak)
 
 
-def sort_runs(df: DataFrame, run: Sequence[str], compat=False,
+def sort_runs(df: DataFrame, run: Sequence[str], path: str | None = None, compat=False,
               tiebreak: Sequence[Column | str] = ()) -> DataFrame:
-    """Sort each run (e.g. a byte shard) on its own; `pos` restarts per run."""
-    return sort_records(df, compat=compat, group=run, tiebreak=tiebreak)
+    """Sort each run (e.g. a byte shard) on its own; `pos` restarts per run.
+
+    With `path`, every run is also saved as its own sorted text folder,
+    `path/<run columns>=<values>/`, whose part files joined in name order
+    are the run.
+    """
+    ranked = sort_records(df, compat=compat, group=run, tiebreak=tiebreak)
+    if path:
+        (ranked.select(*run, "pos", "line")
+         .sortWithinPartitions(*run, "pos")
+         .select(*run, "line")
+         .write.mode("errorifexists").option("lineSep", "\n")
+         .partitionBy(*run).text(path))
+    return ranked
 
 
 def merge_runs(*runs: DataFrame, compat=False, group: Sequence[str] = (),

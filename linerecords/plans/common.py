@@ -28,7 +28,7 @@ def delivered(spark: SparkSession, root: str) -> DataFrame:
 
 def records(spark: SparkSession, root: str) -> DataFrame:
     """Parsed records of every file: file_id, line_no, line, num, text."""
-    return parse_records(lines(spark, root))
+    return parse_records(lines(spark, root), on_malformed="drop")
 
 
 def files_with_malformed(spark: SparkSession, root: str) -> DataFrame:

@@ -145,7 +145,7 @@ def job_lines(spark: SparkSession, root: str, jobs: DataFrame, with_shards: bool
     joined = join_lookup(fl, jobs, "file_id")
     if with_shards:
         joined = joined.withColumn("shard", shard_number("byte_offset", "chunk_bytes"))
-    return parse_records(joined)
+    return parse_records(joined, on_malformed="drop")
 
 
 def _runnable_lines(spark: SparkSession, root: str, jobs: DataFrame | None = None) -> DataFrame:
@@ -313,7 +313,8 @@ def external_sort(spark: SparkSession, root: str, store_root: str) -> DataFrame:
                      .select("job_id", "shard", F.col("value").alias("line"),
                              F.monotonically_increasing_id().alias("_seq")))
         compat = jobs.select("job_id", "compat")
-        merged = sort_op(parse_records(join_lookup(run_lines, compat, "job_id")), compat=F.col("compat"),
+        merged = sort_op(parse_records(join_lookup(run_lines, compat, "job_id"), on_malformed="drop"),
+                         compat=F.col("compat"),
                          group=["job_id"], tiebreak=["shard", "_seq"])
         write_job_outputs(spark, merged, jobs, store_root)
         FileSystemOps(spark).delete_own(runs_dir)

@@ -33,7 +33,7 @@ MALFORMED = [("", "no_dot"), ("nodot", "no_dot"), ("5.", "nothing_after_dot"),
 
 def test_parse_rule(spark):
     df = _lines(spark, [p[0] for p in PARSED] + [m[0] for m in MALFORMED])
-    got = {(r.line, r.num, r.text) for r in parse_records(df).collect()}
+    got = {(r.line, r.num, r.text) for r in parse_records(df, on_malformed="drop").collect()}
     assert got == set(PARSED)
 
 
@@ -146,3 +146,18 @@ def test_group_positions_restart(spark):
 def test_missing_column_is_an_error(spark):
     with pytest.raises(AnalysisException):
         parse_records(spark.createDataFrame([("1. a",)], "x string")).collect()
+
+
+def test_sort_runs_can_save_each_run(spark):
+    import os
+    import tempfile
+    lines = [f"{(i * 13) % 50}. r{(i * 7) % 5}" for i in range(400)]
+    recs = parse_records(_lines(spark, lines, parts=4)).withColumn("run", F.col("line_no") % 3)
+    folder = os.path.join(tempfile.mkdtemp(prefix="runs-"), "runs")
+    ranked = sort_runs(recs, ["run"], path=folder)
+    for run in range(3):
+        part_dir = os.path.join(folder, f"run={run}")
+        parts = sorted(p for p in os.listdir(part_dir) if p.startswith("part-"))
+        text = b"".join(open(os.path.join(part_dir, p), "rb").read() for p in parts).decode()
+        want = [r.line for r in ranked.filter(F.col("run") == run).orderBy("pos").collect()]
+        assert text == "".join(ln + "\n" for ln in want)
