@@ -148,6 +148,45 @@ def job_lines(spark: SparkSession, root: str, jobs: DataFrame, with_shards: bool
     return parse_records(joined, on_malformed="drop")
 
 
+def job_shard_skew(spark: SparkSession, root: str) -> DataFrame:
+    """How unevenly each valid job's file falls into its byte shards.
+
+    Per valid job: n_shards (shards holding a line), max_shard_bytes and
+    min_shard_bytes over those shards, max_line_bytes, and n_long_lines,
+    the lines longer than chunk_bytes (each leaves a gap in the shard
+    numbers and makes its shard larger than asked). Jobs without lines get
+    zeros. Shard totals come from a map-side combined aggregation.
+    """
+    jobs = valid_jobs(spark, root).select("job_id", "chunk_bytes")
+    per_shard = (_shards(spark, root).groupBy("job_id", "shard")
+                 .agg(F.sum("n_bytes").alias("_b"), F.max("n_bytes").alias("_longest"),
+                      F.count_if(F.col("n_bytes") > F.col("chunk_bytes")).alias("_long")))
+    per_job = (per_shard.groupBy("job_id")
+               .agg(F.count(F.lit(1)).alias("n_shards"), F.max("_b").alias("max_shard_bytes"),
+                    F.min("_b").alias("min_shard_bytes"), F.max("_longest").alias("max_line_bytes"),
+                    F.sum("_long").alias("n_long_lines")))
+    cols = ["n_shards", "max_shard_bytes", "min_shard_bytes", "max_line_bytes", "n_long_lines"]
+    return (jobs.join(per_job, "job_id", "left")
+            .select("job_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in cols]))
+
+
+JOB_SHARD_SKEW_SQL = """
+WITH s AS (""" + SHARD_BY_BYTES_SQL.replace(
+    "SELECT j.job_id, o.line_no, o.byte_offset,",
+    "SELECT j.job_id, j.chunk_bytes, o.line_no, o.byte_offset, o.n_bytes,") + """),
+jobs AS (SELECT DISTINCT s.job_id FROM sort_jobs s JOIN record_files f USING (file_id)
+         WHERE NOT (starts_with(split_part(f.path, '/', -1), '_') OR starts_with(split_part(f.path, '/', -1), '.'))
+           AND s.chunk_bytes >= 1 AND NOT starts_with(f.path, s.dst_path || '/')),
+per_shard AS (SELECT job_id, shard, sum(n_bytes) AS b, max(n_bytes) AS longest,
+                     count(*) FILTER (WHERE n_bytes > chunk_bytes) AS long_lines
+              FROM s GROUP BY job_id, shard)
+SELECT jobs.job_id, count(p.shard)::BIGINT AS n_shards, coalesce(max(p.b), 0)::BIGINT AS max_shard_bytes,
+       coalesce(min(p.b), 0)::BIGINT AS min_shard_bytes, coalesce(max(p.longest), 0)::BIGINT AS max_line_bytes,
+       coalesce(sum(p.long_lines), 0)::BIGINT AS n_long_lines
+FROM jobs LEFT JOIN per_shard p USING (job_id) GROUP BY jobs.job_id
+"""
+
+
 def _runnable_lines(spark: SparkSession, root: str, jobs: DataFrame | None = None) -> DataFrame:
     """Lines of runnable jobs with their shard, parsed: one row per (job, line)."""
     return job_lines(spark, root, runnable_jobs(spark, root) if jobs is None else jobs)
