@@ -3,7 +3,7 @@
 These are the file-level entry points of the library. Each is one Spark
 plan over the file's lines: a sort is read, parse, one range-partitioned
 sort and a write; a generated file is blocks of ids, one vectorized pass
-per block and a write. Outputs are staged next to the target's checkpoint
+per block and a write. Outputs are staged under the session's checkpoint
 folder and moved over the target only when complete, so a failed run
 leaves the old target as it was, and a file can be sorted onto itself.
 """

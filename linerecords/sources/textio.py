@@ -111,7 +111,9 @@ class FileSystemOps:
 def publish(spark: SparkSession, staged: str, dst: str, single_file: bool, run_id: str) -> None:
     """Move a finished staged folder to `dst`, replacing what was there only
     now that the new output is complete. A replaced target is kept beside
-    the new one as `<dst>.replaced-<run id>`, never deleted."""
+    the new one as `<dst>.replaced-<run id>`, never deleted. For one file,
+    the parts are joined into it and the staged parts, made by this run,
+    are removed."""
     fs = FileSystemOps(spark)
     if single_file:
         joined = f"{staged}.joined"
@@ -124,6 +126,8 @@ def publish(spark: SparkSession, staged: str, dst: str, single_file: bool, run_i
     if fs.exists(dst):
         fs.rename(dst, f"{dst}.replaced-{run_id}")
     fs.rename(source, dst)
+    if single_file and fs.exists(staged):
+        fs.delete_own(staged)
 
 
 def write_grouped_lines(df: DataFrame, key: str, order: Sequence[str], staging: str,
@@ -148,10 +152,15 @@ def write_grouped_lines(df: DataFrame, key: str, order: Sequence[str], staging:
 def publish_groups(spark: SparkSession, staging: str, key: str,
                    targets: Iterable[tuple[object, str, bool]]) -> str:
     """Publish each staged group to its target: (key value, dst, single_file).
-    Groups with no rows become an empty target. Returns the run id."""
+    Groups with no rows become an empty target. The staging folder, made
+    by this run, is removed afterwards with any group no target took.
+    Returns the run id."""
     run_id = uuid.uuid4().hex[:12]
     for value, dst, single in targets:
         publish(spark, f"{staging}/{key}={value}", dst, single, run_id)
+    fs = FileSystemOps(spark)
+    if fs.exists(staging):
+        fs.delete_own(staging)
     return run_id
 
 
