@@ -17,13 +17,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.ordering import sort_key
 from ..functions.records import line_bytes
 from ..session import scratch_path
-from ..sources.textio import check_readable, publish, scan_text
+from ..sources.textio import check_readable, publish, scan_text, scan_text_unnumbered
 from .generate import PARAMS, generate_rows, plan_row_counts
 from .records import parse_records
 from .sizing import shard_number, with_byte_offsets, within_budget
-from .sorting import sort_records
 
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -36,12 +36,16 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _write_ordered(df: DataFrame, order: Sequence[str | Column], path: str, ordered: bool) -> Observation:
-    """Write `line` in `order` as part files of `path`, joined in name order."""
+    """Write `line` in `order` as part files of `path`, joined in name order.
+
+    With `ordered`, the rows already lie in order: partitions hold
+    consecutive ranges and rows within them are sorted, as a ranked sort
+    or the block generator leaves them, so nothing is sorted again.
+    """
     seen = Observation(f"written-{uuid.uuid4().hex[:8]}")
     if not ordered:
-        df = df.repartitionByRange(*order)
-    (df.sortWithinPartitions(*order)
-       .observe(seen, F.count(F.lit(1)).alias("lines"), F.sum(line_bytes("line")).alias("bytes"))
+        df = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    (df.observe(seen, F.count(F.lit(1)).alias("lines"), F.sum(line_bytes("line")).alias("bytes"))
        .select("line")
        .write.mode("errorifexists").option("lineSep", "\n").text(path))
     return seen
@@ -64,8 +68,8 @@ def write_lines(df: DataFrame, path: str, order: Sequence[str | Column] = ("line
     The output replaces `path` when complete. By default it is a folder of
     part files that, joined in name order, are the file; `single_file`
     joins them into one file, which is serial by nature. `ordered=True`
-    says the rows are already range-partitioned in `order`, as a sort
-    leaves them. Returns lines, bytes, seconds and bytes per second.
+    says the rows already lie in `order`, partitions and rows within them,
+    as a ranked sort leaves them. Returns lines, bytes, seconds and bytes per second.
     """
     started = time.time()
     staged = scratch_path(df.sparkSession, "write-lines")
@@ -86,10 +90,12 @@ def sort_file(spark: SparkSession, src: str, dst: str, single_file: bool = False
     if src.startswith(dst.rstrip("/") + "/"):
         raise ValueError(f"cannot sort {src!r} into {dst!r}, a folder that contains it")
     started = time.time()
-    recs = parse_records(scan_lines(spark, src), on_malformed="fail")
-    ranked = sort_records(recs, compat=compat, tiebreak=["line_no"])
+    recs = parse_records(scan_text_unnumbered(spark, [src]), on_malformed="fail")
+    # The output needs order, not positions: one range-partitioned sort,
+    # written partition by partition. The scan id splits runs of equal lines.
+    ordered = recs.orderBy(*sort_key("num", "text", "line", compat), "scan_id")
     staged = scratch_path(spark, "sort-file")
-    seen = _write_ordered(ranked, ["pos"], staged, ordered=True)
+    seen = _write_ordered(ordered, [], staged, ordered=True)
     return _finish(spark, staged, dst, single_file, seen, started)
 
 

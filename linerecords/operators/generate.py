@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import join_lookup, materialize
+from ..session import join_lookup
 
 BLOCK_ROWS = 1 << 16
 LETTERS = 26  # the alphabet a-z
@@ -193,13 +193,16 @@ def _expand_blocks(reqs: DataFrame, first: str, count: str) -> DataFrame:
             .drop(first, count))
 
 
-def _spread(spark: SparkSession, blocks: DataFrame, n_blocks: int) -> DataFrame:
-    """Spread block rows over tasks in (request, block) order.
+def _spread(spark: SparkSession, blocks: DataFrame, n_blocks: int, ordered: bool = True) -> DataFrame:
+    """Spread block rows over tasks, in (request, block) order when
+    `ordered` (rows are then made in id order, part files in order).
 
     The count of partitions is fixed from the number of blocks, so adaptive
     execution does not fold these tiny rows into one task.
     """
     width = max(spark.sparkContext.defaultParallelism, math.ceil(n_blocks / BLOCKS_PER_TASK), 1)
+    if not ordered:
+        return blocks.repartition(width)
     return (blocks.repartitionByRange(width, "request_id", "block")
             .sortWithinPartitions("request_id", "block"))
 
@@ -242,7 +245,7 @@ def plan_row_counts(spark: SparkSession, reqs: DataFrame) -> DataFrame:
 
     `reqs`: request_id, seed, size_bytes and the generator parameters, one
     row per request. Returns request_id, n_rows, n_bytes for requests with
-    a positive size, materialized. Block totals are measured from an
+    a positive size, persisted (one small row per request). Block totals are measured from an
     estimate of the block count; a request that falls short is extended
     by as many blocks again and measured again. Only a block count comes
     back to the driver.
@@ -259,9 +262,11 @@ def plan_row_counts(spark: SparkSession, reqs: DataFrame) -> DataFrame:
         n_blocks = plan.agg(F.sum("count")).first()[0] or 0
         if n_blocks == 0:
             break
-        blocks = _spread(spark, _expand_blocks(plan, "first", "count"), n_blocks)
+        blocks = _spread(spark, _expand_blocks(plan, "first", "count"), n_blocks, ordered=False)
         part = blocks.mapInArrow(_block_totals, _TOTALS_SCHEMA)
-        measured = materialize(part if measured is None else measured.unionByName(part))
+        # One small row per block: kept in memory for the few steps below,
+        # and recomputed from the block list if an executor is lost.
+        measured = (part if measured is None else measured.unionByName(part)).persist()
         todo = (measured.groupBy("request_id")
                 .agg(F.sum("block_bytes").alias("total"), F.max("block").alias("last"),
                      F.count(F.lit(1)).alias("n"))
@@ -274,7 +279,7 @@ def plan_row_counts(spark: SparkSession, reqs: DataFrame) -> DataFrame:
     crossing = (_block_starts(measured, base.select("request_id", "size_bytes"))
                 .join(base.drop("size_bytes"), "request_id")
                 .select("request_id", "block", "seed", *PARAMS, "start", "size_bytes"))
-    return materialize(crossing.mapInArrow(_block_cut, _CUT_SCHEMA))
+    return crossing.mapInArrow(_block_cut, _CUT_SCHEMA).persist()
 
 
 def generate_rows(spark: SparkSession, reqs: DataFrame) -> DataFrame:

@@ -182,6 +182,33 @@ def scan_text(spark: SparkSession, paths: Sequence[str], literal: bool = True) -
     return ranked.select("path", "line_no", strip_bom("line", "line_no").alias("line"))
 
 
+def scan_text_unnumbered(spark: SparkSession, paths: Sequence[str], literal: bool = True) -> DataFrame:
+    """Read text files as (path, scan_id, line) without numbering lines.
+
+    `scan_id` is unique and follows file order within each split; it is
+    enough to tell equal lines apart, and costs no sort. A U+FEFF is
+    removed only from the first line of a file: the row with the smallest
+    id in the split that starts at byte 0. Those first ids form one row
+    per file, broadcast.
+    """
+    if literal:
+        for p in paths:
+            check_readable(p)
+        paths = [escape_glob(p) for p in paths]
+    raw = (spark.read.option("lineSep", "\n").text(list(paths))
+           .select(F.col("_metadata.file_path").alias("path"),
+                   F.col("_metadata.file_block_start").alias("_block"),
+                   F.monotonically_increasing_id().alias("scan_id"),
+                   F.col("value").alias("line")))
+    firsts = (raw.filter(F.col("_block") == 0).groupBy("path")
+              .agg(F.min("scan_id").alias("_first")))
+    joined = raw.join(F.broadcast(firsts), "path", "left")
+    first = F.col("scan_id") == F.col("_first")
+    line = F.when(first & F.col("line").startswith("\ufeff"), F.substr(F.col("line"), F.lit(2))) \
+        .otherwise(F.col("line"))
+    return joined.select("path", "scan_id", line.alias("line"))
+
+
 def scan_grouped(spark: SparkSession, root: str, key: str, drop_bom: bool = True) -> DataFrame:
     """Read a folder written by `write_grouped_lines` (or the staged files
     of many records files) as (key, line_no, line), lines in written order.

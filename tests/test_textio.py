@@ -89,3 +89,12 @@ def test_publish_keeps_replaced_target(spark):
     with open(dst) as f:
         assert f.read() == "new\n"
     assert FileSystemOps(spark).exists(dst + ".replaced-r1")
+
+
+def test_unnumbered_scan_strips_only_the_first_mark(spark):
+    from linerecords.sources.textio import scan_text_unnumbered
+    folder = tempfile.mkdtemp(prefix="textio-")
+    # Made-up file: a byte-order mark at the start and one inside line 3.
+    src = _write(folder, "m.txt", "\xef\xbb\xbf1. a\n2. b\n\xef\xbb\xbf3. c\n")
+    got = [r.line for r in scan_text_unnumbered(spark, [src]).orderBy("scan_id").collect()]
+    assert got == ["1. a", "2. b", "﻿3. c"]
