@@ -49,7 +49,7 @@ def ingest_lines(spark: SparkSession, record_lines: DataFrame, target: str) -> t
     fl = file_lines(record_lines)
     run_id = uuid.uuid4().hex[:12]
     out = {}
-    for name, df in [("records", parse_records_op(fl).select("file_id", "line_no", "num", "text", "line")),
+    for name, df in [("records", parse_records_op(fl, on_malformed="drop").select("file_id", "line_no", "num", "text", "line")),
                      ("quarantine", malformed_lines(fl).select("file_id", "line_no", "line", "reason"))]:
         staged = scratch_path(spark, f"ingest-{name}")
         df.write.mode("errorifexists").parquet(staged)
