@@ -5,10 +5,10 @@ locale), then num as a signed number, then the whole line by bytes, so that
 records with equal keys but different lines (`7. a`, `007. a`) still have a
 fixed order.
 
-Compat order reproduces the original tool: it compared each string together
-with its terminating LF, so a string holding a byte below LF sorts before its
-own prefix (`a<TAB>b` before `a`), and it read numbers as 32-bit unsigned
-values, so -1 sorts as 4294967295.
+Compat order matches files sorted by older single-machine sorters, which
+compared each string together with its terminating LF, so a string holding
+a byte below LF sorts before its own prefix (`a<TAB>b` before `a`), and
+read numbers as 32-bit unsigned values, so -1 sorts as 4294967295.
 """
 
 from __future__ import annotations

@@ -82,8 +82,8 @@ def sort_file(spark: SparkSession, src: str, dst: str, single_file: bool = False
     """Sort the record file `src` into `dst` by string bytes, then number.
 
     Every line is kept once per occurrence and written unchanged. A
-    malformed line fails the job, naming the line. `compat=True` uses the
-    original tool's order. `dst` may equal `src`; a folder containing
+    malformed line fails the job, naming the line. `compat=True` uses
+    compat order (see `functions.ordering`). `dst` may equal `src`; a folder containing
     `src` is refused. Returns lines, bytes, seconds and bytes per second.
     """
     check_readable(src)

@@ -279,7 +279,10 @@ def plan_row_counts(spark: SparkSession, reqs: DataFrame) -> DataFrame:
     crossing = (_block_starts(measured, base.select("request_id", "size_bytes"))
                 .join(base.drop("size_bytes"), "request_id")
                 .select("request_id", "block", "seed", *PARAMS, "start", "size_bytes"))
-    return crossing.mapInArrow(_block_cut, _CUT_SCHEMA).persist()
+    counts = crossing.mapInArrow(_block_cut, _CUT_SCHEMA).persist()
+    counts.count()
+    measured.unpersist()
+    return counts
 
 
 def generate_rows(spark: SparkSession, reqs: DataFrame) -> DataFrame:

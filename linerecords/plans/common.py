@@ -50,7 +50,7 @@ def job_compat(spark: SparkSession, root: str) -> DataFrame:
 
 
 # DuckDB views that restate the line and record rules, shared by the
-# reference SQL of the jobs below.
+# SQL statements of the jobs' results below.
 LINES_CTE = """
 WITH once AS (
   SELECT file_id, line_no, arg_min(line, received_at) AS line

@@ -107,7 +107,7 @@ SELECT row_number() OVER (ORDER BY text, num, line) AS pos, num, text, line FROM
 
 
 def sort_records_compat(spark: SparkSession, root: str) -> DataFrame:
-    """All records in the original tool's order (string with its LF, then
+    """All records in compat order (string with its LF, then
     the number as a 32-bit unsigned value)."""
     recs = records(spark, root)
     return (sort_op(recs, compat=True, tiebreak=["file_id", "line_no"])
@@ -352,7 +352,7 @@ SELECT floor(num / 10000)::BIGINT AS bucket, count(*) AS n_records FROM records
 
 def compat_divergence(spark: SparkSession, root: str) -> DataFrame:
     """Per file, output positions whose line differs between the default
-    order and the original tool's order."""
+    order and compat order."""
     recs = records(spark, root)
     plain = sort_op(recs, group=["file_id"], tiebreak=["line_no"]).select(
         "file_id", "pos", F.col("line").alias("a"))
