@@ -1,0 +1,50 @@
+"""Merging runs four at a time, pass after pass, and resuming after a stop."""
+
+from __future__ import annotations
+
+import math
+import os
+import tempfile
+
+from pyspark.sql import functions as F
+
+from linerecords.operators.records import parse_records
+from linerecords.plans.runs import merge_in_passes
+
+
+def _runs(spark, n_runs: int, per_run: int = 40):
+    # Made-up runs of one job, each sorted on its own, keys overlapping across runs.
+    rows = []
+    for run in range(n_runs):
+        lines = sorted((f"{(run * 7 + i * 3) % 50}. k{(run + i) % 6}" for i in range(per_run)),
+                       key=lambda s: (s.split(". ", 1)[1], int(s.split(".")[0]), s))
+        rows += [(1, run, i + 1, ln) for i, ln in enumerate(lines)]
+    df = spark.createDataFrame(rows, "job_id long, run long, _order long, line string")
+    return parse_records(df).withColumn("compat", F.lit(False))
+
+
+def _passes(work: str) -> int:
+    return len([d for d in os.listdir(work) if d.startswith("pass=")])
+
+
+def test_passes_and_resume(spark):
+    runs = _runs(spark, 9)
+    work = os.path.join(tempfile.mkdtemp(prefix="passes-"), "work")
+    final = merge_in_passes(spark, runs, work)
+    assert _passes(work) == math.ceil(math.log(9, 4))
+    got = [r.line for r in final.orderBy("_order").collect()]
+    want = sorted((r.line for r in runs.collect()),
+                  key=lambda s: (s.split(". ", 1)[1].encode(), int(s.split(".")[0]), s.encode()))
+    assert got == want
+    # A rerun over the same folder starts after the last finished pass.
+    again = merge_in_passes(spark, runs, work)
+    assert _passes(work) == 2
+    assert [r.line for r in again.orderBy("_order").collect()] == want
+
+
+def test_one_run_needs_no_pass(spark):
+    runs = _runs(spark, 1)
+    work = os.path.join(tempfile.mkdtemp(prefix="passes-"), "work")
+    final = merge_in_passes(spark, runs, work)
+    assert not os.path.exists(work) or _passes(work) == 0
+    assert final.count() == 40
