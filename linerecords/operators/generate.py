@@ -173,20 +173,6 @@ def _block_rows(batches):
             names=["request_id", "id", "num", "text"])
 
 
-def expected_line_bytes(max_num: int, max_str_len: int) -> float:
-    """Mean line size for uniform numbers and lengths (pool means agree)."""
-    total_digits = 0
-    lo = 0
-    for d in range(1, 20):
-        hi = min(max_num, 10 ** d - 1)
-        if hi >= lo:
-            total_digits += d * (hi - lo + 1)
-        lo = 10 ** d
-        if lo > max_num:
-            break
-    return total_digits / (max_num + 1) + (1 + max_str_len) / 2 + 3
-
-
 def _expand_blocks(reqs: DataFrame, first: str, count: str) -> DataFrame:
     """One row per block of each request: blocks [first, first + count)."""
     return (reqs.withColumn("block", F.explode(F.sequence(F.col(first), F.col(first) + F.col(count) - 1)))

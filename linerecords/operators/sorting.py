@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from ..functions.ordering import sort_key
 from .positions import rank_in_order
@@ -57,18 +56,3 @@ def merge_runs(*runs: DataFrame, compat=False, group: Sequence[str] = (),
     for r in runs[1:]:
         merged = merged.unionByName(r)
     return sort_records(merged, compat=compat, group=group, tiebreak=tiebreak)
-
-
-def order_breaks(df: DataFrame, group: Sequence[str], seq: str, compat=False) -> DataFrame:
-    """Rows that sort strictly before the row above them in `seq` order.
-
-    Compares each row with its predecessor through `lag` over a window per
-    group; groups here are spilled runs, bounded by the run size.
-    """
-    from pyspark.sql import Window
-    keys = sort_key("num", "text", "line", compat)
-    k = F.struct(*[e.alias(f"k{i}") for i, e in enumerate(keys)])
-    w = Window.partitionBy(*group).orderBy(seq)
-    return (df.withColumn("_key", k)
-            .withColumn("_prev", F.lag("_key").over(w))
-            .filter(F.col("_prev").isNotNull() & (F.col("_key") < F.col("_prev"))))

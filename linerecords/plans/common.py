@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators.records import parse_records
-from ..operators.validate import valid_sort_jobs
 from ..sources.delivered import delivered_once, file_lines
 from ..sources.tables import read_table
 
@@ -31,24 +29,6 @@ def records(spark: SparkSession, root: str) -> DataFrame:
     return parse_records(lines(spark, root), on_malformed="drop")
 
 
-def files_with_malformed(spark: SparkSession, root: str) -> DataFrame:
-    """file_id of every file holding at least one malformed line."""
-    from ..operators.records import malformed_lines
-    return malformed_lines(lines(spark, root)).select("file_id").distinct()
-
-
-def runnable_sort_jobs(spark: SparkSession, root: str) -> DataFrame:
-    """Valid sort jobs whose file has no malformed line."""
-    jobs = valid_sort_jobs(table(spark, root, "sort_jobs"), table(spark, root, "record_files"))
-    return jobs.join(files_with_malformed(spark, root), "file_id", "left_anti")
-
-
-def job_compat(spark: SparkSession, root: str) -> DataFrame:
-    """job_id, compat for every submitted job (first copy of repeated rows)."""
-    return (table(spark, root, "sort_jobs").dropDuplicates(["job_id"])
-            .select("job_id", F.col("compat").cast("boolean").alias("compat")))
-
-
 # DuckDB views that restate the line and record rules, shared by the
 # SQL statements of the jobs' results below.
 LINES_CTE = """

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from ..functions.ordering import sort_key
 from ..functions.records import line_bytes
-from ..operators.positions import rank_in_order
 from ..operators.records import malformed_lines, parse_records
 from ..operators.sizing import shard_number, shard_summary, with_byte_offsets
 from ..operators.sorting import sort_records as sort_op
@@ -200,15 +199,6 @@ def sort_runs(spark: SparkSession, root: str) -> DataFrame:
     return ranked.select("job_id", "shard", "pos", "line")
 
 
-def save_runs(ranked_runs: DataFrame, folder: str) -> None:
-    """Write one sorted text file set per (job, shard) under `folder`."""
-    (ranked_runs.select("job_id", "shard", "pos", "line")
-     .sortWithinPartitions("job_id", "shard", "pos")
-     .select("job_id", "shard", "line")
-     .write.mode("errorifexists").option("lineSep", "\n")
-     .partitionBy("job_id", "shard").text(folder))
-
-
 def write_sorted_runs(rows: DataFrame, folder: str) -> None:
     """Sort every (job, shard) of parsed lines in its job's order and write
     each as its own run under `folder/job_id=<j>/shard=<s>/`.

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.records import line_bytes
 from ..operators.records import format_records, parse_records
 from ..operators.sizing import shard_number, with_byte_offsets, within_budget
 from ..operators.sorting import sort_records as sort_op

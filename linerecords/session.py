@@ -108,7 +108,3 @@ def join_lookup(big: DataFrame, small: DataFrame, on, how: str = "inner",
     if measured_bytes(small) <= max_bytes:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
-
-
-def default_parallelism(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
