@@ -50,3 +50,21 @@ def test_failing_job_is_named_and_others_run(spark):
         assert f.read() == "2. a\n1. a\r\n3. b\n".encode()
     assert os.path.isdir(store + "/out/one-compat.txt")
     assert not os.path.exists(store + "/out/two.txt")
+
+
+def test_timing_report_covers_every_job(spark):
+    from linerecords.plans.generation import job_timing_report
+    root = _tables(spark)
+    # Made-up generation request: one small pooled file.
+    t = datetime(2026, 4, 2)
+    spark.createDataFrame([(21, "/g/one.txt", 2000, 10, 10, 5, 100, False, 3, t)],
+                          "request_id long, dst_path string, size_bytes long, strings_count long, "
+                          "nums_count long, max_str_len long, max_num long, full_random boolean, "
+                          "seed long, submitted_at timestamp_ntz") \
+        .write.parquet(os.path.join(root, "gen_requests.parquet"))
+    rows = {(r.kind, r.job_id): r for r in job_timing_report(spark, root).collect()}
+    assert set(rows) == {("sort", 11), ("sort", 12), ("sort", 13), ("generate", 21)}
+    assert rows[("sort", 11)].n_lines == 3 and rows[("sort", 11)].status == "written"
+    assert rows[("sort", 12)].status.startswith("failed: malformed line 2")
+    gen = rows[("generate", 21)]
+    assert gen.n_bytes >= 2000 and gen.seconds > 0 and gen.bytes_per_second > 0
