@@ -17,20 +17,27 @@ from ..functions.records import line_bytes
 from ..operators.sorting import sort_records as sort_op
 from .common import lines, records
 
-# Relative standard error of the distinct-count sketch: well inside a 5% bound.
-DISTINCT_RSD = 0.01
+# HyperLogLog sketch size, 2^14 registers: about 0.8% relative standard
+# error, well inside a 5% bound.
+SKETCH_LG_K = 14
 QUANTILE_ACCURACY = 10_000
 SPLIT_SAMPLE_ROWS = 200_000
 
 
 def approx_distinct_texts(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct strings per file, plus a row with a NULL file_id
-    for all files together."""
-    recs = records(spark, root).select("file_id", "text")
-    per_file = recs.groupBy("file_id").agg(
-        F.approx_count_distinct("text", DISTINCT_RSD).cast("long").alias("n_distinct_texts"))
-    overall = recs.agg(F.approx_count_distinct("text", DISTINCT_RSD).cast("long").alias("n_distinct_texts"))
-    return per_file.unionByName(overall.select(F.lit(None).cast("long").alias("file_id"), "n_distinct_texts"))
+    for all files together.
+
+    One HyperLogLog sketch per file is built in a single aggregation
+    (map-side partial sketches, then merged); the overall estimate unions
+    those per-file sketches instead of reading the records again.
+    """
+    sketches = (records(spark, root).groupBy("file_id")
+                .agg(F.hll_sketch_agg("text", SKETCH_LG_K).alias("_sketch")))
+    per_file = sketches.select("file_id", F.hll_sketch_estimate("_sketch").alias("n_distinct_texts"))
+    overall = sketches.agg(F.hll_union_agg("_sketch").alias("_all")).select(
+        F.lit(None).cast("long").alias("file_id"), F.hll_sketch_estimate("_all").alias("n_distinct_texts"))
+    return per_file.unionByName(overall)
 
 
 def approx_heavy_texts(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
