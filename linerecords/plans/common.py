@@ -21,7 +21,7 @@ def lines(spark: SparkSession, root: str) -> DataFrame:
 def delivered(spark: SparkSession, root: str) -> DataFrame:
     """Each file's lines as delivered (byte-order mark kept), with first arrival."""
     return delivered_once(table(spark, root, "record_lines")
-                          .select("file_id", "line_no", "line", "chunk_no", "received_at"))
+                          .select("file_id", "line_no", "line", "received_at"))
 
 
 def records(spark: SparkSession, root: str) -> DataFrame:

@@ -20,17 +20,16 @@ def delivered_once(record_lines: DataFrame) -> DataFrame:
     """One row per (file_id, line_no) as delivered, with its first arrival.
 
     The aggregation is partial on the map side, so repeated deliveries
-    shrink before the shuffle. Columns: file_id, line_no, line, chunk_no,
+    shrink before the shuffle. Columns: file_id, line_no, line,
     received_at (the earliest arrival of that line).
     """
     return (record_lines
             .groupBy(*LINE_KEY)
-            .agg(F.min_by(F.struct("line", "chunk_no"), "received_at").alias("_first"),
-                 F.min("received_at").alias("received_at"))
-            .select(*LINE_KEY, "_first.line", "_first.chunk_no", "received_at"))
+            .agg(F.min_by("line", "received_at").alias("line"),
+                 F.min("received_at").alias("received_at")))
 
 
 def file_lines(record_lines: DataFrame) -> DataFrame:
     """Each file's lines: file_id, line_no, line (leading U+FEFF removed)."""
-    d = delivered_once(record_lines.select(*LINE_KEY, "line", "chunk_no", "received_at"))
+    d = delivered_once(record_lines.select(*LINE_KEY, "line", "received_at"))
     return d.select(*LINE_KEY, strip_bom("line", "line_no").alias("line"))
