@@ -101,3 +101,14 @@ def test_sizing_operators(spark):
     assert (stats.n_lines, stats.n_bytes, stats.n_shards) == (5, 50, 3)
     empty = record_stats(df.filter("false")).first()
     assert (empty.n_lines, empty.n_bytes) == (0, 0)
+
+
+def test_sort_file_orders(spark):
+    folder = tempfile.mkdtemp(prefix="fileops-")
+    src = os.path.join(folder, "o.txt")
+    with open(src, "wb") as f:
+        f.write(b"1. a\tb\n2. a\n-1. a\n")
+    sort_file(spark, src, os.path.join(folder, "plain.txt"), single_file=True)
+    sort_file(spark, src, os.path.join(folder, "compat.txt"), single_file=True, compat=True)
+    assert _read(os.path.join(folder, "plain.txt")) == b"-1. a\n2. a\n1. a\tb\n"
+    assert _read(os.path.join(folder, "compat.txt")) == b"1. a\tb\n2. a\n-1. a\n"
