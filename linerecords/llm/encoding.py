@@ -26,7 +26,7 @@ class TextEncoder:
     and encoded anew, which changes nothing but time.
     """
 
-    def __init__(self, path: str, max_pieces: int = 1_200_000):
+    def __init__(self, path: str, max_pieces: int = 1_600_000):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self._max = max_pieces

@@ -139,7 +139,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for content in batch.column(0):
                 file = TokenFile(content.as_py())
-                sums = [zlib.crc32(file.ids(a, b).tobytes()) for a, b in zip(file.starts, file.ends)]
+                ids = file.ids(0, file.total)
+                sums = [zlib.crc32(ids[a:b]) for a, b in zip(file.starts, file.ends)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(file.doc_ids, mask=file.doc_ids == NO_ID),
                      pa.array(np.full(len(sums), file.shard)), pa.array(file.starts),
