@@ -28,7 +28,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import materialize
 from .tables import slices
 
 MIN_BYTES = 50
@@ -38,7 +37,7 @@ RUN_BYTES = 16 << 20
 RUN_ROWS = 8192
 LAST_ID = np.iinfo(np.int64).max
 # Parts of the exchange for each shuffle partition, so that they even out.
-BUCKETS_PER_PARTITION = 8
+BUCKETS_PER_PARTITION = 2
 
 
 def _sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
@@ -64,30 +63,33 @@ def anchors(text: bytes, min_bytes: int = MIN_BYTES) -> tuple[np.ndarray, np.nda
     lowest = _sliding(h, width, np.minimum)
     pad = np.zeros(width - 1, dtype=np.uint64)
     where = np.flatnonzero(h == _sliding(np.concatenate([pad, lowest, pad]), width, np.maximum))
-    return where, h[where].view(np.int64)
+    return where, (h[where] & np.uint64((1 << 8 * GRAM_HASH_BYTES) - 1)).view(np.int64)
 
 
 def _identified(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """doc_id, text_key, text: both keys tell rows apart that repeat an id."""
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     return docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(LAST_ID)).alias("doc_id"),
-                       F.xxhash64(text).alias("text_key"), text.cast("binary").alias("text"))
+                       F.hash(text).alias("text_key"), text.cast("binary").alias("text"))
 
 
 # --- 1. anchors whose gram occurs in several documents ---
 
-ENTRIES = "bucket long, known boolean, doc_id array<long>, text_key array<long>, n array<long>, gram array<long>"
+ENTRIES = "bucket long, known boolean, doc_id array<long>, text_key array<int>, n array<int>, gram binary"
+# A gram's hash only decides which suffixes are worth sorting: six bytes of it do.
+GRAM_HASH_BYTES = 6
 
 
 def _entries(bucket: int, known: bool, rows: np.ndarray, ids: np.ndarray, grams: np.ndarray) -> dict:
     """Grams grouped by document: `rows` number the documents in `ids`."""
     docs, n = np.unique(rows, return_counts=True)
-    return {"bucket": bucket, "known": known, "doc_id": ids[docs, 0], "text_key": ids[docs, 1], "n": n, "gram": grams}
+    return {"bucket": bucket, "known": known, "doc_id": ids[docs, 0], "text_key": ids[docs, 1], "n": n,
+            "gram": grams.view(np.uint8).reshape(-1, 8)[:, :GRAM_HASH_BYTES].tobytes()}
 
 
 def _local_grams(batches: Iterator[pa.RecordBatch], min_bytes: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([("bucket", pa.int64()), ("known", pa.bool_())]
-                       + [(c, pa.list_(pa.int64())) for c in ("doc_id", "text_key", "n", "gram")])
+    schema = pa.schema([("bucket", pa.int64()), ("known", pa.bool_()), ("doc_id", pa.list_(pa.int64())),
+                        ("text_key", pa.list_(pa.int32())), ("n", pa.list_(pa.int32())), ("gram", pa.binary())])
     for part in slices(batches, RUN_ROWS, RUN_BYTES):
         ids = np.stack([part.column(i).to_numpy() for i in range(2)], axis=1)
         found = [np.unique(anchors(t, min_bytes)[1]) for t in part.column(2).to_pylist()]
@@ -111,6 +113,12 @@ def _local_grams(batches: Iterator[pa.RecordBatch], min_bytes: int, buckets: int
         yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
 
+def _widened(packed: bytes) -> np.ndarray:
+    wide = np.zeros((len(packed) // GRAM_HASH_BYTES, 8), dtype=np.uint8)
+    wide[:, :GRAM_HASH_BYTES] = np.frombuffer(packed, dtype=np.uint8).reshape(-1, GRAM_HASH_BYTES)
+    return wide.view(np.int64).ravel()
+
+
 def _shared_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ids, grams = [], []
 
@@ -119,12 +127,13 @@ def _shared_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         ids, grams = ids[order], grams[order]
         first = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]).any(axis=1)))
         lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(ids)), type=pa.int32()), pa.array(grams))
-        return pa.RecordBatch.from_arrays([pa.array(ids[first, 0]), pa.array(ids[first, 1]), lists],
+        return pa.RecordBatch.from_arrays([pa.array(ids[first, 0]), pa.array(ids[first, 1].astype(np.int32)), lists],
                                           names=["doc_id", "text_key", "grams"])
 
     for batch in batches:
         for known, doc_id, text_key, n, gram in zip(*(batch.column(i) for i in range(1, 6))):
-            doc_id, text_key, n, gram = (x.values.to_numpy() for x in (doc_id, text_key, n, gram))
+            doc_id, text_key, n = (x.values.to_numpy() for x in (doc_id, text_key, n))
+            gram = _widened(gram.as_py())
             own = np.repeat(np.stack([doc_id, text_key], axis=1), n, axis=0)
             if known.as_py():
                 yield out(own, gram)
@@ -187,11 +196,34 @@ def repeated_windows(suffix: np.ndarray, shared: np.ndarray, before: np.ndarray,
     return low, high, first_here
 
 
-RUNS = ("bucket long, known boolean, doc_id array<long>, text_key array<long>, place array<long>, "
-        "low array<long>, high array<long>, room binary, before binary, shared binary, tails binary")
-RUNS_ARROW = pa.schema([("bucket", pa.int64()), ("known", pa.bool_())]
-                       + [(c, pa.list_(pa.int64())) for c in ("doc_id", "text_key", "place", "low", "high")]
-                       + [(c, pa.binary()) for c in ("room", "before", "shared", "tails")])
+RUNS = ("bucket long, known boolean, doc_id array<long>, text_key array<int>, low array<int>, high array<int>, "
+        "count long, size long, run binary")
+RUNS_ARROW = pa.schema([("bucket", pa.int64()), ("known", pa.bool_()), ("doc_id", pa.list_(pa.int64()))]
+                       + [(c, pa.list_(pa.int32())) for c in ("text_key", "low", "high")]
+                       + [("count", pa.int64()), ("size", pa.int64()), ("run", pa.binary())])
+
+
+def fold(owner: np.ndarray, place: np.ndarray, room: np.ndarray, before: np.ndarray, suffix: np.ndarray) -> dict:
+    """A sorted run, front-coded and compressed column by column."""
+    shared = common_prefixes(suffix)
+    tails = suffix[np.arange(suffix.shape[1]) >= shared[:, None]]
+    data = b"".join([owner.astype("<i4").tobytes(), place.astype("<i4").tobytes(), room.astype(np.uint8).tobytes(),
+                     shared.astype(np.uint8).tobytes(), before.tobytes(), tails.tobytes()])
+    return {"count": len(owner), "size": len(data), "run": pa.compress(data, codec="zstd", asbytes=True)}
+
+
+def unfold(count: int, size: int, run: bytes, width: int) -> tuple[np.ndarray, ...]:
+    """Owner, place, room, shared prefix, bytes before, and suffix of each row of a run."""
+    data = np.frombuffer(pa.decompress(run, size, codec="zstd", asbytes=True), dtype=np.uint8)
+    margin = width - GRAM
+    owner, place, room, shared, before, tails = np.split(data, np.cumsum([4, 4, 1, 1, margin]) * count)
+    rows = np.zeros((count, width), dtype=np.uint8)
+    own = np.arange(width) >= shared[:, None]
+    rows[own] = tails
+    # A byte that a row leaves out is that of the last row above that has it.
+    source = np.maximum.accumulate(np.where(own, np.arange(count)[:, None], 0), axis=0)
+    return (owner.view("<i4"), place.view("<i4").astype(np.int64), room.astype(np.int64), shared.astype(np.int64),
+            before.reshape(count, margin), rows[source, np.arange(width)])
 
 
 def _sorted_runs(batches: Iterator[pa.RecordBatch], min_bytes: int, buckets: int) -> Iterator[pa.RecordBatch]:
@@ -230,26 +262,14 @@ def _sorted_runs(batches: Iterator[pa.RecordBatch], min_bytes: int, buckets: int
         cuts = np.flatnonzero(np.diff(gram[open_] % buckets)) + 1
         for at in np.split(open_, cuts):
             if len(at):
-                prefix = common_prefixes(suffix[at])
-                rows.append({"bucket": int(gram[at[0]] % buckets), "known": False, "doc_id": doc_id[at],
-                             "text_key": key[at], "place": where[at], "room": room[at].astype(np.uint8).tobytes(),
-                             "before": before[at].tobytes(), "shared": prefix.astype(np.uint8).tobytes(),
-                             "tails": suffix[at][np.arange(min_bytes) >= prefix[:, None]].tobytes()})
+                ids, owner = np.unique(np.stack([doc_id[at], key[at]]), axis=1, return_inverse=True)
+                rows.append({"bucket": int(gram[at[0]] % buckets), "known": False, "doc_id": ids[0],
+                             "text_key": ids[1], **fold(owner, where[at], room[at], before[at], suffix[at])})
         yield pa.RecordBatch.from_pylist(rows, schema=RUNS_ARROW)
 
 
 # --- 3. merge ---
 
-def unfold(shared: np.ndarray, tails: np.ndarray, width: int) -> np.ndarray:
-    """The suffixes of a front-coded run, one row each."""
-    rows = np.zeros((len(shared), width), dtype=np.uint8)
-    own = np.arange(width) >= shared[:, None]
-    rows[own] = tails
-    # A byte that a row leaves out is that of the last row above that has it.
-    source = np.maximum.accumulate(np.where(own, np.arange(len(rows))[:, None], 0), axis=0)
-    return rows[source, np.arange(width)]
-
-
 def merge_runs(runs: list[np.ndarray], prefixes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Merge sorted runs of equally long byte rows with a loser tree.
 
@@ -310,8 +330,8 @@ def merge_runs(runs: list[np.ndarray], prefixes: list[np.ndarray]) -> tuple[np.n
 
 def _merged_spans(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
     def out(doc_id, key, low, high):
-        return pa.RecordBatch.from_arrays([pa.array(x) for x in (doc_id, key, low, high)],
-                                          names=["doc_id", "text_key", "low", "high"])
+        columns = [pa.array(doc_id), *(pa.array(x).cast(pa.int32()) for x in (key, low, high))]
+        return pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_key", "low", "high"])
 
     buckets: dict[int, list[dict]] = {}
     for batch in batches:
@@ -325,16 +345,16 @@ def _merged_spans(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator
         runs = buckets.popitem()[1]
         if len(runs) == 1:
             continue
-        doc_id, key, place = (np.concatenate([r[c].values.to_numpy() for r in runs])
-                              for c in ("doc_id", "text_key", "place"))
-        room, before = (np.frombuffer(b"".join(r[c].as_py() for r in runs), dtype=np.uint8)
-                        for c in ("room", "before"))
-        before = before.reshape(len(doc_id), -1)
-        prefixes = [np.frombuffer(r["shared"].as_py(), dtype=np.uint8).astype(np.int64) for r in runs]
-        suffixes = [unfold(p, np.frombuffer(r["tails"].as_py(), dtype=np.uint8), min_bytes)
-                    for p, r in zip(prefixes, runs)]
+        ids, columns = [], []
+        for run in runs:
+            owner, *rest = unfold(*(run[c].as_py() for c in ("count", "size", "run")), min_bytes)
+            ids.append([run[c].values.to_numpy()[owner] for c in ("doc_id", "text_key")])
+            columns.append(rest)
+        doc_id, key = map(np.concatenate, zip(*ids))
+        place, room, prefixes, before, suffixes = zip(*columns)
+        place, room, before = map(np.concatenate, (place, room, before))
         order, shared = merge_runs(suffixes, prefixes)
-        place, room = place[order], room[order].astype(np.int64)
+        place, room = place[order], room[order]
         low, high, _ = repeated_windows(np.concatenate(suffixes)[order], shared, before[order],
                                      np.minimum(place, min_bytes - GRAM), room, doc_id[order])
         some = low < high
@@ -347,13 +367,13 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     order and overlapping. `docs` has doc_id, text_key and text (bytes)."""
     buckets = BUCKETS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     local = docs.mapInArrow(lambda b: _local_grams(b, min_bytes, buckets), ENTRIES)
-    shared = (local.repartition("bucket").mapInArrow(_shared_grams, "doc_id long, text_key long, grams array<long>")
+    shared = (local.repartition("bucket").mapInArrow(_shared_grams, "doc_id long, text_key int, grams array<long>")
               .groupBy("doc_id", "text_key").agg(F.flatten(F.collect_list("grams")).alias("grams")))
     runs = (docs.join(shared, ["doc_id", "text_key"]).select("doc_id", "text_key", "text", "grams")
             .mapInArrow(lambda b: _sorted_runs(b, min_bytes, buckets), RUNS))
     spans = runs.repartition("bucket").mapInArrow(
-        lambda b: _merged_spans(b, min_bytes), "doc_id long, text_key long, low long, high long")
-    return materialize(spans.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("low", "high")).alias("spans")))
+        lambda b: _merged_spans(b, min_bytes), "doc_id long, text_key int, low int, high int")
+    return spans.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("low", "high")).alias("spans"))
 
 
 def without(text: bytes, low: list[int] | None, high: list[int] | None) -> tuple[bytes, int, int]:
@@ -390,7 +410,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     found = rows.join(repeated_spans(rows, min_bytes), ["doc_id", "text_key"], "left").select(
         "doc_id", "text_key", "text", "spans.low", "spans.high").mapInArrow(
-        run, "doc_id long, text_key long, n_bytes long, n_removed long, n_spans long, kept binary")
+        run, "doc_id long, text_key int, n_bytes long, n_removed long, n_spans long, kept binary")
     return found.withColumn("doc_id", F.nullif("doc_id", F.lit(LAST_ID)))
 
 
@@ -407,7 +427,7 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("spans.low").alias("_low"),
         F.col("spans.high").alias("_high"))
     joined = docs.withColumns({"_id": F.coalesce(F.col(id_col).cast("long"), F.lit(LAST_ID)),
-                               "_key": F.xxhash64(text)}).join(spans, ["_id", "_key"], "left")
+                               "_key": F.hash(text)}).join(spans, ["_id", "_key"], "left")
     names, schema = docs.columns, docs.schema
 
     def run(batches):

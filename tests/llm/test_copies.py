@@ -128,10 +128,13 @@ def test_loser_tree_orders_rows_and_tells_their_prefixes():
 
 def test_front_coded_runs_unfold():
     import numpy as np
-    rows = np.array([list(x) for x in (b"aaaa", b"aaab", b"aaab", b"abca", b"bbbb")], dtype=np.uint8)
-    shared = suffixes.common_prefixes(rows)
-    tails = rows[np.arange(4) >= shared[:, None]]
-    assert (suffixes.unfold(shared, tails, 4) == rows).all()
+    width = suffixes.GRAM + 2
+    rows = np.array([list(x * width)[:width] for x in (b"aaaa", b"aaab", b"aaab", b"abca", b"bbbb")], dtype=np.uint8)
+    owner, place, room = np.arange(5), np.arange(5) * 70_000, np.full(5, width)
+    run = suffixes.fold(owner, place, room, rows[:, :2], rows)
+    found = suffixes.unfold(run["count"], run["size"], run["run"], width)
+    for got, expected in zip(found, (owner, place, room, suffixes.common_prefixes(rows), rows[:, :2], rows)):
+        assert (got == expected).all()
 
 
 def test_empty_tables(empty):
