@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ..functions.ordering import sort_key
 from ..functions.records import line_bytes
 from ..session import scratch_path
-from ..sources.textio import check_readable, publish, scan_text, scan_text_unnumbered
+from ..sources.textio import check_readable, publish, scan_file, scan_text_unnumbered
 from .generate import PARAMS, generate_rows, plan_row_counts
 from .records import parse_records
 from .sizing import shard_number, with_byte_offsets, within_budget
@@ -30,9 +30,10 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of one text file in file order: line_no (from 1), line.
 
     Only LF ends a line; a leading U+FEFF is not part of line 1. The file
-    is read in parallel blocks without cutting a line.
+    is read in parallel blocks without cutting a line. A folder of part
+    files, as the writers here leave it, is one file.
     """
-    return scan_text(spark, [path]).select("line_no", "line")
+    return scan_file(spark, path)
 
 
 def _write_ordered(df: DataFrame, order: Sequence[str | Column], path: str, ordered: bool) -> Observation:

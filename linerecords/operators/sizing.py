@@ -19,8 +19,9 @@ from .positions import rank_in_order
 
 def with_byte_offsets(df: DataFrame, group: Sequence[str], order: Sequence[Column | str],
                       line: str = "line", tiebreak: Sequence[Column | str] = ()) -> DataFrame:
-    """Add pos (1-based), byte_offset (from 0) and n_bytes within each group."""
-    sized = df.withColumn("n_bytes", line_bytes(line))
+    """Add pos (1-based), byte_offset (from 0) and n_bytes within each group.
+    Rows that already have n_bytes need no text."""
+    sized = df if "n_bytes" in df.columns else df.withColumn("n_bytes", line_bytes(line))
     return rank_in_order(sized, order, group=group, size="n_bytes", rank_col="pos",
                          offset_col="byte_offset", tiebreak=tiebreak)
 

@@ -2,8 +2,7 @@
 split points and line-size quantiles.
 
 Each estimate is a mergeable summary computed per partition and combined
-(HyperLogLog++ sketches, quantile summaries), or a sample ranked in a
-distributed sort, so none needs the whole data in one place.
+(HyperLogLog++ sketches, quantile summaries), or ranked in a distributed sort, so none needs the whole data in one place.
 """
 
 from __future__ import annotations
@@ -13,15 +12,13 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.records import line_bytes
 from ..operators.sorting import sort_records as sort_op
-from .common import lines, records
+from .common import line_sizes, records
 
 # HyperLogLog sketch size, 2^14 registers: about 0.8% relative standard
 # error, well inside a 5% bound.
 SKETCH_LG_K = 14
 QUANTILE_ACCURACY = 10_000
-SPLIT_SAMPLE_ROWS = 200_000
 
 
 def approx_distinct_texts(spark: SparkSession, root: str) -> DataFrame:
@@ -32,8 +29,9 @@ def approx_distinct_texts(spark: SparkSession, root: str) -> DataFrame:
     (map-side partial sketches, then merged); the overall estimate unions
     those per-file sketches instead of reading the records again.
     """
+    # The sketch skips empty strings, so each string gets a letter in front.
     sketches = (records(spark, root).groupBy("file_id")
-                .agg(F.hll_sketch_agg("text", SKETCH_LG_K).alias("_sketch")))
+                .agg(F.hll_sketch_agg(F.concat(F.lit("x"), "text"), SKETCH_LG_K).alias("_sketch")))
     per_file = sketches.select("file_id", F.hll_sketch_estimate("_sketch").alias("n_distinct_texts"))
     overall = sketches.agg(F.hll_union_agg("_sketch").alias("_all")).select(
         F.lit(None).cast("long").alias("file_id"), F.hll_sketch_estimate("_all").alias("n_distinct_texts"))
@@ -54,21 +52,15 @@ def approx_heavy_texts(spark: SparkSession, root: str, share: float = 0.01) -> D
     return counts.filter(F.col("n_records") >= F.lit(least)).select("text", "n_records")
 
 
-def approx_sort_key_splits(spark: SparkSession, root: str, parts: int = 100,
-                           sample_rows: int = SPLIT_SAMPLE_ROWS) -> DataFrame:
+def approx_sort_key_splits(spark: SparkSession, root: str, parts: int = 100) -> DataFrame:
     """`parts - 1` record lines that cut the sorted records into `parts`
     pieces of about equal count, for range sharding.
 
-    A uniform sample of about `sample_rows` records is ranked by a
-    distributed sort and its evenly spaced lines are taken; with that
-    sample the rank of each split is within a fraction of a percent of its
-    target with overwhelming probability.
+    All records are ranked by one distributed sort and the evenly spaced
+    lines are taken, so each split is at its exact rank at any size.
     """
     recs = records(spark, root).select("file_id", "line_no", "num", "text", "line")
-    n = recs.count()
-    fraction = 1.0 if n <= sample_rows else sample_rows / n
-    sample = recs if fraction >= 1.0 else recs.sample(fraction=fraction, seed=17)
-    ranked = sort_op(sample, tiebreak=["file_id", "line_no"])
+    ranked = sort_op(recs, tiebreak=["file_id", "line_no"])
     m = ranked.count()
     if m == 0:
         return spark.createDataFrame([], "split_no int, line string")
@@ -79,8 +71,8 @@ def approx_sort_key_splits(spark: SparkSession, root: str, parts: int = 100,
 
 def approx_line_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Estimated median, 90th and 99th percentile line size of each file."""
-    sized = lines(spark, root).select("file_id", line_bytes("line").alias("b"))
-    q = F.percentile_approx("b", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
+    sized = line_sizes(spark, root)
+    q = F.percentile_approx("n_bytes", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (sized.groupBy("file_id").agg(q.alias("_q"))
             .select("file_id", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
                     F.col("_q")[2].alias("p99")))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ..functions.records import line_bytes, strip_bom
 from ..operators.records import parse_records
 from ..sources.delivered import delivered_once, file_lines
 from ..sources.tables import read_table
@@ -18,6 +20,18 @@ def lines(spark: SparkSession, root: str) -> DataFrame:
     return file_lines(table(spark, root, "record_lines"))
 
 
+def line_sizes(spark: SparkSession, root: str, as_delivered: bool = False) -> DataFrame:
+    """Each line's bytes in its file: file_id, line_no, n_bytes.
+
+    Sizes are taken at the scan and repeated deliveries, which carry the same
+    text, are combined on them, so no text is shuffled. A byte-order mark at
+    the start of a file counts only `as_delivered`.
+    """
+    line = F.col("line") if as_delivered else strip_bom("line", "line_no")
+    return (table(spark, root, "record_lines").select("file_id", "line_no", line_bytes(line).alias("n_bytes"))
+            .groupBy("file_id", "line_no").agg(F.min("n_bytes").alias("n_bytes")))
+
+
 def delivered(spark: SparkSession, root: str) -> DataFrame:
     """Each file's lines as delivered (byte-order mark kept), with first arrival."""
     return delivered_once(table(spark, root, "record_lines")

@@ -20,7 +20,7 @@ from ..operators.records import parse_records as parse_records_op
 from ..operators.sizing import with_byte_offsets, within_budget
 from ..operators.sorting import sort_records as sort_op
 from ..operators.validate import readable_name, superseded_flags
-from .common import LINES_CTE, delivered, lines, records, table
+from .common import LINES_CTE, line_sizes, lines, records, table
 
 LIMIT_BUDGET = 100_000
 
@@ -45,8 +45,9 @@ def ingest_lines(spark: SparkSession, record_lines: DataFrame, target: str) -> t
     """
     from ..sources.delivered import file_lines
     from ..sources.textio import publish
-    from ..session import scratch_path
-    fl = file_lines(record_lines)
+    from ..session import materialize, scratch_path
+    # Deliveries are combined once for both tables.
+    fl = materialize(file_lines(record_lines))
     run_id = uuid.uuid4().hex[:12]
     out = {}
     for name, df in [("records", parse_records_op(fl, on_malformed="drop").select("file_id", "line_no", "num", "text", "line")),
@@ -122,9 +123,9 @@ SELECT row_number() OVER (ORDER BY text || chr(10), num % 4294967296 + CASE WHEN
 
 def record_stats(spark: SparkSession, root: str) -> DataFrame:
     """Lines and bytes of every registered file, as delivered."""
-    per_file = (delivered(spark, root)
+    per_file = (line_sizes(spark, root, as_delivered=True)
                 .groupBy("file_id")
-                .agg(F.count(F.lit(1)).alias("n_lines"), F.sum(line_bytes("line")).alias("n_bytes")))
+                .agg(F.count(F.lit(1)).alias("n_lines"), F.sum("n_bytes").alias("n_bytes")))
     files = table(spark, root, "record_files").select("file_id")
     return (files.join(per_file, "file_id", "left")
             .select("file_id", F.coalesce("n_lines", F.lit(0)).cast("long").alias("n_lines"),
@@ -144,7 +145,7 @@ GROUP BY f.file_id
 
 def byte_offsets(spark: SparkSession, root: str) -> DataFrame:
     """Position and byte offset of every line within its file."""
-    off = with_byte_offsets(lines(spark, root), ["file_id"], ["line_no"])
+    off = with_byte_offsets(line_sizes(spark, root), ["file_id"], ["line_no"])
     return off.select("file_id", "line_no", "pos", "byte_offset", "n_bytes")
 
 
@@ -158,7 +159,7 @@ FROM lines WINDOW w AS (PARTITION BY file_id ORDER BY line_no)
 
 def limit_bytes(spark: SparkSession, root: str, budget: int = LIMIT_BUDGET) -> DataFrame:
     """Per file, the shortest prefix of whole lines reaching the byte budget."""
-    off = with_byte_offsets(lines(spark, root), ["file_id"], ["line_no"])
+    off = with_byte_offsets(line_sizes(spark, root), ["file_id"], ["line_no"])
     return within_budget(off, budget).select("file_id", "line_no", "byte_offset")
 
 
@@ -268,21 +269,22 @@ FROM records WHERE CAST(num AS VARCHAR) || '. ' || text <> line
 
 def encoding_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Per file, lines with bytes that change parsing or order."""
-    d = delivered(spark, root)
+    # Flags are taken at the scan; repeated deliveries carry the same ones.
     ln = F.col("line")
     body = F.when((F.col("line_no") == 1) & ln.startswith(BOM), F.substr(ln, F.lit(2))).otherwise(ln)
-    flags = d.select(
-        "file_id",
+    flags = table(spark, root, "record_lines").select(
+        "file_id", "line_no",
         ln.endswith("\r").cast("int").alias("cr"),
         (F.instr(ln, "\t") > 0).cast("int").alias("tab"),
         ln.rlike("[\\x00-\\x08\\x0A-\\x0C\\x0E-\\x1F]").cast("int").alias("ctl"),
         body.rlike("[^\\x00-\\x7F]").cast("int").alias("non_ascii"),
-        ((F.col("line_no") == 1) & ln.startswith(BOM)).alias("bom"))
+        ((F.col("line_no") == 1) & ln.startswith(BOM)).cast("int").alias("bom")
+    ).groupBy("file_id", "line_no").agg(*[F.max(c).alias(c) for c in ("cr", "tab", "ctl", "non_ascii", "bom")])
     return (flags.groupBy("file_id")
             .agg(F.sum("cr").cast("long").alias("n_cr"), F.sum("tab").cast("long").alias("n_tab"),
                  F.sum("ctl").cast("long").alias("n_control"),
                  F.sum("non_ascii").cast("long").alias("n_non_ascii"),
-                 F.bool_or("bom").alias("has_bom")))
+                 (F.max("bom") == 1).alias("has_bom")))
 
 
 ENCODING_ANOMALIES_SQL = """
@@ -305,10 +307,9 @@ FROM f GROUP BY file_id
 
 def line_length_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per file: lines and the smallest, largest and mean line size."""
-    sized = lines(spark, root).select("file_id", line_bytes("line").alias("b"))
-    return (sized.groupBy("file_id")
-            .agg(F.count(F.lit(1)).alias("n_lines"), F.min("b").alias("min_bytes"),
-                 F.max("b").alias("max_bytes"), F.avg("b").alias("mean_bytes")))
+    return (line_sizes(spark, root).groupBy("file_id")
+            .agg(F.count(F.lit(1)).alias("n_lines"), F.min("n_bytes").alias("min_bytes"),
+                 F.max("n_bytes").alias("max_bytes"), F.avg("n_bytes").alias("mean_bytes")))
 
 
 LINE_LENGTH_PROFILE_SQL = LINES_CTE + """
@@ -325,8 +326,7 @@ def longest_lines(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     shuffle, so a huge file sends k rows per partition, never all lines.
     """
     from ..operators.topk import top_k_per_group
-    sized = lines(spark, root).select("file_id", "line_no", line_bytes("line").alias("n_bytes"))
-    return top_k_per_group(sized, "file_id", "n_bytes", "line_no", k).select(
+    return top_k_per_group(line_sizes(spark, root), "file_id", "n_bytes", "line_no", k).select(
         "file_id", "rank", "line_no", "n_bytes")
 
 

@@ -20,7 +20,7 @@ from ..operators.sorting import sort_records as sort_op
 from ..operators.validate import valid_sort_jobs
 from ..session import join_lookup, scratch_path
 from ..sources.textio import FileSystemOps, publish_groups, write_grouped_lines
-from .common import lines, table
+from .common import line_sizes, lines, table
 
 JOB_FIELDS = ["job_id", "file_id", "dst_path", "chunk_bytes", "compat", "single_file", "submitted_at"]
 
@@ -40,13 +40,14 @@ def runnable_jobs(spark: SparkSession, root: str) -> DataFrame:
     return valid_jobs(spark, root).join(_malformed_files(fl), "file_id", "left_anti")
 
 
-def job_file_offsets(spark: SparkSession, root: str, jobs: DataFrame) -> DataFrame:
-    """Lines of the jobs' files with byte offsets, one row per (job, line).
+def job_file_offsets(spark: SparkSession, root: str, jobs: DataFrame, with_lines: bool = False) -> DataFrame:
+    """Lines of the jobs' files with byte offsets, one row per (job, line);
+    the text itself only `with_lines`.
 
     Offsets are computed once per file (a file sorted by two jobs is
     measured once), then the jobs are attached by a size-checked lookup.
     """
-    fl = lines(spark, root)
+    fl = lines(spark, root) if with_lines else line_sizes(spark, root)
     wanted = jobs.select("file_id").distinct()
     fl = join_lookup(fl, wanted, "file_id", "left_semi")
     off = with_byte_offsets(fl, ["file_id"], ["line_no"], tiebreak=[])
@@ -186,9 +187,10 @@ FROM jobs LEFT JOIN per_shard p USING (job_id) GROUP BY jobs.job_id
 """
 
 
-def _runnable_lines(spark: SparkSession, root: str, jobs: DataFrame | None = None) -> DataFrame:
-    """Lines of runnable jobs with their shard, parsed: one row per (job, line)."""
-    return job_lines(spark, root, runnable_jobs(spark, root) if jobs is None else jobs)
+def _runnable_lines(spark: SparkSession, root: str, jobs: DataFrame | None = None,
+                    with_shards: bool = True) -> DataFrame:
+    """Lines of runnable jobs, with their shard unless not wanted, parsed: one row per (job, line)."""
+    return job_lines(spark, root, runnable_jobs(spark, root) if jobs is None else jobs, with_shards)
 
 
 def sort_runs(spark: SparkSession, root: str) -> DataFrame:
@@ -362,7 +364,7 @@ EXTERNAL_SORT_VIA_RUNS_SQL = RUN_SORT_JOBS_SQL
 def merge_sorted_outputs(spark: SparkSession, root: str) -> DataFrame:
     """The sorted outputs of all runnable default-order jobs merged into one
     ordered sequence; a file sorted by two jobs appears twice."""
-    rl = _runnable_lines(spark, root).filter(~F.col("compat"))
+    rl = _runnable_lines(spark, root, with_shards=False).filter(~F.col("compat"))
     return sort_op(rl, tiebreak=["job_id", "line_no"]).select("pos", "line")
 
 

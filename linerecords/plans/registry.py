@@ -104,21 +104,25 @@ def current_file_lines(record_files: DataFrame, file_lines: DataFrame) -> DataFr
 
 def merge_current_files(existing: DataFrame | None, record_files: DataFrame,
                         file_lines: DataFrame) -> DataFrame:
-    """Merge newly registered files into a table of current lines by path.
+    """Merge newly registered files into a table of current lines by path:
+    path, created_at, file_id, line_no, line.
 
-    A path whose current file changed loses all lines of the old version;
-    other paths keep their rows. Applying the same input twice gives the
-    same table. The new table is returned for the caller to write.
+    The file written last holds a path, whichever was registered first; all
+    lines of older versions go. Other paths keep their rows. Applying the
+    same input twice gives the same table. The new table is returned for the
+    caller to write.
     """
-    fresh = current_file_lines(record_files, file_lines)
+    written = record_files.select("file_id", "created_at")
+    fresh = (current_file_lines(record_files, file_lines).join(written, "file_id")
+             .select("path", "created_at", "file_id", "line_no", "line"))
     if existing is None:
         return fresh
-    cur = current_versions(record_files).select("path", F.col("file_id").alias("_cur"))
-    kept = (existing.join(cur, "path", "left")
-            .filter(F.col("_cur").isNull() | (F.col("_cur") == F.col("file_id")))
-            .drop("_cur")
-            .join(fresh.select("path", "line_no"), ["path", "line_no"], "left_anti"))
-    return kept.unionByName(fresh)
+    version = ["path", "created_at", "file_id"]
+    newest = (existing.select(*version).union(record_files.select(*version)).groupBy("path")
+              .agg(F.max(F.struct("created_at", "file_id")).alias("_newest"))
+              .select("path", F.col("_newest.file_id").alias("file_id")))
+    kept = existing.join(record_files.select("file_id"), "file_id", "left_anti").select(fresh.columns)
+    return kept.unionByName(fresh).join(newest, ["path", "file_id"], "left_semi")
 
 
 def upsert_current_files(spark: SparkSession, root: str) -> DataFrame:

@@ -123,7 +123,7 @@ def _stopped_jobs(spark: SparkSession, root: str) -> DataFrame:
 
 def _job_shards(spark: SparkSession, root: str, jobs: DataFrame) -> DataFrame:
     """Lines of the given jobs' files with their shard: job_id, shard, line_no, line."""
-    off = job_file_offsets(spark, root, jobs.select("job_id", "file_id", "chunk_bytes"))
+    off = job_file_offsets(spark, root, jobs.select("job_id", "file_id", "chunk_bytes"), with_lines=True)
     return off.select("job_id", shard_number("byte_offset", "chunk_bytes").alias("shard"),
                       "line_no", "line")
 
@@ -240,7 +240,8 @@ def merge_in_passes(spark: SparkSession, runs: DataFrame, work_dir: str,
         out = merged.select("job_id", F.col("_group").alias("run"), "line", "num", "text", "compat",
                             F.col("pos").alias("_order"))
         k += 1
-        out.write.mode("errorifexists").parquet(f"{work_dir}/pass={k}")
+        # A pass that stopped midway has no _SUCCESS file and is written anew.
+        out.write.mode("overwrite").parquet(f"{work_dir}/pass={k}")
         current = spark.read.parquet(f"{work_dir}/pass={k}")
 
 

@@ -22,12 +22,20 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.records import strip_bom
 from ..operators.positions import rank_in_order
 
+PART_NUMBER = r"part-(\d+)"
 _GLOB_CHARS = re.compile(r"([\\*?\[\]{}])")
 
 
+def part_order(path: str) -> tuple[int, str]:
+    """Sort key of part files: by number, since names order only the first
+    100,000 of them. Other files come first, by name."""
+    name = path.rsplit("/", 1)[-1]
+    number = re.match(PART_NUMBER, name)
+    return int(number[1]) if number else -1, name
+
+
 def escape_glob(path: str) -> str:
     """Escape Hadoop glob characters so a path names exactly one file."""
     return _GLOB_CHARS.sub(r"\\\1", path)
@@ -85,13 +93,12 @@ class FileSystemOps:
             name = st.getPath().getName()
             if st.isFile() and not name.startswith("_") and not name.startswith("."):
                 names.append(st.getPath().toString())
-        return sorted(names)
+        return sorted(names, key=part_order)
 
     def concat(self, parts: Sequence[str], dst: str) -> None:
         """Join files byte for byte into `dst`, a new file.
 
-        Uses the file system's own concat where it has one; otherwise it
-        streams the bytes in the JVM, one part after another.
+        Streams the bytes through the calling JVM, one part after another.
         """
         d = self._path(dst)
         fs = self._fs(d)
@@ -110,7 +117,8 @@ class FileSystemOps:
 
 def publish(spark: SparkSession, staged: str, dst: str, single_file: bool, run_id: str) -> None:
     """Move a finished staged folder to `dst`, replacing what was there only
-    now that the new output is complete. A replaced target is kept beside
+    now that the new output is complete; if the move fails, the old target is
+    put back. A replaced target is kept beside
     the new one as `<dst>.replaced-<run id>`, never deleted. For one file,
     the parts are joined into it and the staged parts, made by this run,
     are removed."""
@@ -123,9 +131,15 @@ def publish(spark: SparkSession, staged: str, dst: str, single_file: bool, run_i
         if not fs.exists(staged):
             fs.mkdirs(staged)
         source = staged
-    if fs.exists(dst):
-        fs.rename(dst, f"{dst}.replaced-{run_id}")
-    fs.rename(source, dst)
+    replaced = f"{dst}.replaced-{run_id}" if fs.exists(dst) else None
+    if replaced:
+        fs.rename(dst, replaced)
+    try:
+        fs.rename(source, dst)
+    except Exception:
+        if replaced:
+            fs.rename(replaced, dst)
+        raise
     if single_file and fs.exists(staged):
         fs.delete_own(staged)
 
@@ -167,7 +181,8 @@ def publish_groups(spark: SparkSession, staging: str, key: str,
 def scan_text(spark: SparkSession, paths: Sequence[str], literal: bool = True) -> DataFrame:
     """Read text files as (path, line_no, line), lines in file order.
 
-    A U+FEFF at the very start of a file is not part of line 1.
+    A U+FEFF at the very start of a file is not part of line 1: the text
+    reader leaves it out.
     """
     if literal:
         for p in paths:
@@ -179,48 +194,52 @@ def scan_text(spark: SparkSession, paths: Sequence[str], literal: bool = True) -
                    F.monotonically_increasing_id().alias("_seq"),
                    F.col("value").alias("line")))
     ranked = rank_in_order(raw, ["_block", "_seq"], group=["path"], rank_col="line_no")
-    return ranked.select("path", "line_no", strip_bom("line", "line_no").alias("line"))
+    return ranked.select("path", "line_no", "line")
+
+
+def scan_file(spark: SparkSession, path: str) -> DataFrame:
+    """Read one text file as (line_no, line), lines in file order.
+
+    A folder of part files is one file: its parts follow each other by
+    number, and lines are numbered across all of them.
+    """
+    check_readable(path)
+    part = F.regexp_extract(F.col("_metadata.file_name"), PART_NUMBER, 1).try_cast("long")
+    raw = (spark.read.option("lineSep", "\n").text(escape_glob(path))
+           .select(part.alias("_part"), F.col("_metadata.file_block_start").alias("_block"),
+                   F.monotonically_increasing_id().alias("_seq"), F.col("value").alias("line")))
+    return rank_in_order(raw, ["_part", "_block", "_seq"], rank_col="line_no").select("line_no", "line")
 
 
 def scan_text_unnumbered(spark: SparkSession, paths: Sequence[str], literal: bool = True) -> DataFrame:
     """Read text files as (path, scan_id, line) without numbering lines.
 
     `scan_id` is unique and follows file order within each split; it is
-    enough to tell equal lines apart, and costs no sort. A U+FEFF is
-    removed only from the first line of a file: the row with the smallest
-    id in the split that starts at byte 0. Those first ids form one row
-    per file, broadcast.
+    enough to tell equal lines apart, and costs no sort. The text reader
+    leaves out a U+FEFF at the start of a file.
     """
     if literal:
         for p in paths:
             check_readable(p)
         paths = [escape_glob(p) for p in paths]
-    raw = (spark.read.option("lineSep", "\n").text(list(paths))
-           .select(F.col("_metadata.file_path").alias("path"),
-                   F.col("_metadata.file_block_start").alias("_block"),
-                   F.monotonically_increasing_id().alias("scan_id"),
-                   F.col("value").alias("line")))
-    firsts = (raw.filter(F.col("_block") == 0).groupBy("path")
-              .agg(F.min("scan_id").alias("_first")))
-    joined = raw.join(F.broadcast(firsts), "path", "left")
-    first = F.col("scan_id") == F.col("_first")
-    line = F.when(first & F.col("line").startswith("\ufeff"), F.substr(F.col("line"), F.lit(2))) \
-        .otherwise(F.col("line"))
-    return joined.select("path", "scan_id", line.alias("line"))
+    return (spark.read.option("lineSep", "\n").text(list(paths))
+            .select(F.col("_metadata.file_path").alias("path"),
+                    F.monotonically_increasing_id().alias("scan_id"),
+                    F.col("value").alias("line")))
 
 
-def scan_grouped(spark: SparkSession, root: str, key: str, drop_bom: bool = True) -> DataFrame:
+def scan_grouped(spark: SparkSession, root: str, key: str) -> DataFrame:
     """Read a folder written by `write_grouped_lines` (or the staged files
     of many records files) as (key, line_no, line), lines in written order.
 
-    Order within a group: part file name, block start, then scan order.
+    Order within a group: part file number, block start, then scan order.
     """
-    raw = (spark.read.option("lineSep", "\n").text(root)
-           .select(F.col(key),
-                   F.col("_metadata.file_name").alias("_file"),
+    part = F.regexp_extract(F.col("_metadata.file_name"), PART_NUMBER, 1).try_cast("long")
+    # With a schema, keys keep their type however small they are, and an empty folder has columns.
+    raw = (spark.read.schema(f"value string, `{key}` long").option("lineSep", "\n").text(root)
+           .select(F.col(key), part.alias("_file"),
                    F.col("_metadata.file_block_start").alias("_block"),
                    F.monotonically_increasing_id().alias("_seq"),
                    F.col("value").alias("line")))
     ranked = rank_in_order(raw, ["_file", "_block", "_seq"], group=[key], rank_col="line_no")
-    line = strip_bom("line", "line_no") if drop_bom else F.col("line")
-    return ranked.select(key, "line_no", line.alias("line"))
+    return ranked.select(key, "line_no", "line")

@@ -81,3 +81,15 @@ def test_line_length_quantiles(spark, sf):
             hi = bisect.bisect_right(bs, v)
             slack = max(1, 0.01 * n)
             assert lo - slack <= q * n <= hi + slack
+
+
+def test_empty_strings_count_as_distinct(spark, tmp_path):
+    from datetime import datetime
+
+    from linerecords.plans.approx import approx_distinct_texts
+    day = datetime(2026, 3, 1)
+    rows = [(1, 0, i, f"{i}. {t}", day) for i, t in enumerate(["", "a", "b", "a"], 1)]
+    spark.createDataFrame(rows, "file_id long, chunk_no int, line_no long, line string, received_at timestamp_ntz"
+                          ).write.parquet(f"{tmp_path}/record_lines.parquet")
+    found = {r[0]: r[1] for r in approx_distinct_texts(spark, str(tmp_path)).collect()}
+    assert found == {1: 3, None: 3}

@@ -98,3 +98,16 @@ def test_unnumbered_scan_strips_only_the_first_mark(spark):
     src = _write(folder, "m.txt", "\xef\xbb\xbf1. a\n2. b\n\xef\xbb\xbf3. c\n")
     got = [r.line for r in scan_text_unnumbered(spark, [src]).orderBy("scan_id").collect()]
     assert got == ["1. a", "2. b", "﻿3. c"]
+
+
+def test_part_files_are_ordered_by_number():
+    from linerecords.sources.textio import part_order
+    names = ["f/part-100000-a.txt", "f/part-99999-a.txt", "f/part-00002-a.txt"]
+    assert sorted(names, key=part_order) == names[::-1]
+
+
+def test_lines_of_a_folder_are_numbered_across_its_parts(spark, tmp_path):
+    for number, text in (("100000", "c\n"), ("99999", "a\nb\n")):
+        (tmp_path / f"part-{number}-x.txt").write_text(text)
+    from linerecords.operators.files import scan_lines
+    assert sorted(map(tuple, scan_lines(spark, str(tmp_path)).collect())) == [(1, "a"), (2, "b"), (3, "c")]
