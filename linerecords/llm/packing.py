@@ -142,7 +142,8 @@ def pack(pieces: DataFrame, max_tokens: int = MAX_TOKENS) -> DataFrame:
     has no gap before its last token. Repeated rows are packed like any
     others; an empty table gives an empty result.
     """
-    ranked = materialize(rank_in_order(pieces, ["length", "doc_id", "piece"], rank_col="_rank"))
+    # The sort reads its input twice; the texts are encoded once.
+    ranked = materialize(rank_in_order(materialize(pieces), ["length", "doc_id", "piece"], rank_col="_rank"))
     counts = np.zeros(max_tokens + 1, dtype=np.int64)
     for row in ranked.groupBy("length").count().collect():
         counts[row["length"]] = row["count"]
