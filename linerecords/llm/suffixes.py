@@ -75,21 +75,54 @@ def _identified(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 # --- 1. anchors whose gram occurs in several documents ---
 
+# Grams of a group of documents: the documents, how many grams each has, and the grams in that order.
 ENTRIES = "bucket long, known boolean, doc_id array<long>, text_key array<int>, n array<int>, gram binary"
+ENTRIES_ARROW = pa.schema([("bucket", pa.int64()), ("known", pa.bool_()), ("doc_id", pa.list_(pa.int64())),
+                           ("text_key", pa.list_(pa.int32())), ("n", pa.list_(pa.int32())), ("gram", pa.binary())])
 # A gram's hash only decides which suffixes are worth sorting: six bytes of it do.
 GRAM_HASH_BYTES = 6
 
 
-def _entries(bucket: int, known: bool, rows: np.ndarray, ids: np.ndarray, grams: np.ndarray) -> dict:
-    """Grams grouped by document: `rows` number the documents in `ids`."""
-    docs, n = np.unique(rows, return_counts=True)
-    return {"bucket": bucket, "known": known, "doc_id": ids[docs, 0], "text_key": ids[docs, 1], "n": n,
-            "gram": grams.view(np.uint8).reshape(-1, 8)[:, :GRAM_HASH_BYTES].tobytes()}
+def _packed(grams: np.ndarray) -> bytes:
+    return grams.view(np.uint8).reshape(-1, 8)[:, :GRAM_HASH_BYTES].tobytes()
+
+
+def _widened(packed: bytes) -> np.ndarray:
+    wide = np.zeros((len(packed) // GRAM_HASH_BYTES, 8), dtype=np.uint8)
+    wide[:, :GRAM_HASH_BYTES] = np.frombuffer(packed, dtype=np.uint8).reshape(-1, GRAM_HASH_BYTES)
+    return wide.view(np.int64).ravel()
+
+
+def _entries(bucket: np.ndarray, known: bool, rows: np.ndarray, ids: np.ndarray, grams: np.ndarray) -> list[dict]:
+    """One entry per bucket; `rows`, in ascending order, number the documents in `ids`."""
+    order = np.argsort(bucket, kind="stable")
+    bucket, rows, grams = bucket[order], rows[order], grams[order]
+    cuts = np.flatnonzero(np.diff(bucket)) + 1
+    found = []
+    for lo, hi in zip([0, *cuts], [*cuts, len(bucket)]):
+        docs, n = np.unique(rows[lo:hi], return_counts=True)
+        found.append({"bucket": int(bucket[lo]), "known": known, "doc_id": ids[docs, 0], "text_key": ids[docs, 1],
+                      "n": n, "gram": _packed(grams[lo:hi])})
+    return found
+
+
+def _read_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, np.ndarray, np.ndarray, np.ndarray]]:
+    """Per entry: known, ids of its documents, each gram's document among them, grams."""
+    for batch in batches:
+        for known, doc_id, text_key, n, gram in zip(*(batch.column(i) for i in range(1, 6))):
+            ids = np.stack([doc_id.values.to_numpy(), text_key.values.to_numpy()], axis=1)
+            yield known.as_py(), ids, np.repeat(np.arange(len(ids)), n.values.to_numpy()), _widened(gram.as_py())
+
+
+def _joined(entries: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, ...]:
+    """Several entries' ids, rows and grams as one."""
+    ids, rows, grams = zip(*entries)
+    starts = np.cumsum([0, *map(len, ids[:-1])])
+    return np.concatenate(ids), np.concatenate([r + s for r, s in zip(rows, starts)]), np.concatenate(grams)
 
 
 def _local_grams(batches: Iterator[pa.RecordBatch], min_bytes: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([("bucket", pa.int64()), ("known", pa.bool_()), ("doc_id", pa.list_(pa.int64())),
-                        ("text_key", pa.list_(pa.int32())), ("n", pa.list_(pa.int32())), ("gram", pa.binary())])
+    """Grams by bucket of their hash, one of each per slice of documents."""
     for part in slices(batches, RUN_ROWS, RUN_BYTES):
         ids = np.stack([part.column(i).to_numpy() for i in range(2)], axis=1)
         found = [np.unique(anchors(t, min_bytes)[1]) for t in part.column(2).to_pylist()]
@@ -101,50 +134,50 @@ def _local_grams(batches: Iterator[pa.RecordBatch], min_bytes: int, buckets: int
         rows = []
         settled = n[at] > 1
         if settled.any():
-            rows.append(_entries(int(ids[0, 1]) % buckets, True, row[settled], ids, gram[settled]))
-        send = np.zeros(len(gram), dtype=bool)
-        send[first] = True
-        bucket = gram[send] % buckets
-        order = np.argsort(bucket, kind="stable")
-        bucket, row, gram = bucket[order], row[send][order], gram[send][order]
-        cuts = np.flatnonzero(np.diff(bucket)) + 1
-        for lo, hi in zip([0, *cuts], [*cuts, len(bucket)]):
-            rows.append(_entries(int(bucket[lo]), False, row[lo:hi], ids, gram[lo:hi]))
-        yield pa.RecordBatch.from_pylist(rows, schema=schema)
-
-
-def _widened(packed: bytes) -> np.ndarray:
-    wide = np.zeros((len(packed) // GRAM_HASH_BYTES, 8), dtype=np.uint8)
-    wide[:, :GRAM_HASH_BYTES] = np.frombuffer(packed, dtype=np.uint8).reshape(-1, GRAM_HASH_BYTES)
-    return wide.view(np.int64).ravel()
+            bucket = np.full(settled.sum(), ids[0, 1] % buckets)
+            rows += _entries(bucket, True, row[settled], ids, gram[settled])
+        send = np.sort(first)
+        rows += _entries(gram[send] % buckets, False, row[send], ids, gram[send])
+        yield pa.RecordBatch.from_pylist(rows, schema=ENTRIES_ARROW)
 
 
-def _shared_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ids, grams = [], []
+def _shared_grams(batches: Iterator[pa.RecordBatch], groups: int) -> Iterator[pa.RecordBatch]:
+    """Grams that several documents hold, by group of documents."""
 
-    def out(ids: np.ndarray, grams: np.ndarray) -> pa.RecordBatch:
-        order = np.lexsort((ids[:, 1], ids[:, 0]))
-        ids, grams = ids[order], grams[order]
-        first = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]).any(axis=1)))
-        lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(ids)), type=pa.int32()), pa.array(grams))
-        return pa.RecordBatch.from_arrays([pa.array(ids[first, 0]), pa.array(ids[first, 1].astype(np.int32)), lists],
-                                          names=["doc_id", "text_key", "grams"])
+    def out(ids: np.ndarray, rows: np.ndarray, grams: np.ndarray) -> pa.RecordBatch:
+        mixed = (ids[:, 0] ^ ids[:, 1]).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        group = (mixed >> np.uint64(33)).astype(np.int64) % groups
+        return pa.RecordBatch.from_pylist(_entries(group[rows], True, rows, ids, grams), schema=ENTRIES_ARROW)
 
-    for batch in batches:
-        for known, doc_id, text_key, n, gram in zip(*(batch.column(i) for i in range(1, 6))):
-            doc_id, text_key, n = (x.values.to_numpy() for x in (doc_id, text_key, n))
-            gram = _widened(gram.as_py())
-            own = np.repeat(np.stack([doc_id, text_key], axis=1), n, axis=0)
-            if known.as_py():
-                yield out(own, gram)
-            else:
-                ids.append(own), grams.append(gram)
-    if grams:
-        ids, grams = np.concatenate(ids), np.concatenate(grams)
+    waiting = []
+    for known, *entry in _read_entries(batches):
+        if known:
+            yield out(*entry)
+        else:
+            waiting.append(entry)
+    if waiting:
+        ids, rows, grams = _joined(waiting)
         _, at, n = np.unique(grams, return_inverse=True, return_counts=True)
         shared = n[at] > 1
         if shared.any():
-            yield out(ids[shared], grams[shared])
+            yield out(ids, rows[shared], grams[shared])
+
+
+def _document_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document with all its shared grams, from whole groups of documents."""
+    entries = [entry for _, *entry in _read_entries(batches)]
+    if entries:
+        ids, rows, grams = _joined(entries)
+        ids, doc = np.unique(ids, axis=0, return_inverse=True)
+        doc = doc.ravel()[rows]
+        ends = GRAM_HASH_BYTES * np.cumsum(np.bincount(doc, minlength=len(ids)))
+        packed = pa.Array.from_buffers(pa.large_binary(), len(ids), [
+            None, pa.py_buffer(np.append(0, ends)), pa.py_buffer(_packed(grams[np.argsort(doc, kind="stable")]))])
+        for lo in range(0, len(ids), RUN_ROWS):
+            part = slice(lo, lo + RUN_ROWS)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids[part, 0]), pa.array(ids[part, 1].astype(np.int32)), packed[part].cast(pa.binary())],
+                names=["doc_id", "text_key", "grams"])
 
 
 # --- 2. sorted runs of suffixes ---
@@ -234,7 +267,7 @@ def _sorted_runs(batches: Iterator[pa.RecordBatch], min_bytes: int, buckets: int
         for doc_id, key, text, grams in zip(*(part.column(i) for i in range(4))):
             text = text.as_py()
             where, gram = anchors(text, min_bytes)
-            keep = np.isin(gram, grams.values.to_numpy())
+            keep = np.isin(gram, _widened(grams.as_py()))
             where, gram = where[keep], gram[keep]
             if len(where):
                 padded = np.frombuffer(bytes(margin) + text + bytes(min_bytes), dtype=np.uint8)
@@ -365,10 +398,12 @@ def _merged_spans(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator
 def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """doc_id, text_key, spans: byte ranges that smaller documents hold, in no
     order and overlapping. `docs` has doc_id, text_key and text (bytes)."""
-    buckets = BUCKETS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = BUCKETS_PER_PARTITION * partitions
     local = docs.mapInArrow(lambda b: _local_grams(b, min_bytes, buckets), ENTRIES)
-    shared = (local.repartition("bucket").mapInArrow(_shared_grams, "doc_id long, text_key int, grams array<long>")
-              .groupBy("doc_id", "text_key").agg(F.flatten(F.collect_list("grams")).alias("grams")))
+    # Entries travel by group of documents, so their number does not grow with documents times buckets.
+    shared = (local.repartition("bucket").mapInArrow(lambda b: _shared_grams(b, partitions), ENTRIES)
+              .repartition("bucket").mapInArrow(_document_grams, "doc_id long, text_key int, grams binary"))
     runs = (docs.join(shared, ["doc_id", "text_key"]).select("doc_id", "text_key", "text", "grams")
             .mapInArrow(lambda b: _sorted_runs(b, min_bytes, buckets), RUNS))
     spans = runs.repartition("bucket").mapInArrow(
