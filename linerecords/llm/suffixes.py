@@ -63,7 +63,7 @@ def anchors(text: bytes, min_bytes: int = MIN_BYTES) -> tuple[np.ndarray, np.nda
     lowest = _sliding(h, width, np.minimum)
     pad = np.zeros(width - 1, dtype=np.uint64)
     where = np.flatnonzero(h == _sliding(np.concatenate([pad, lowest, pad]), width, np.maximum))
-    return where, (h[where] & np.uint64((1 << 8 * GRAM_HASH_BYTES) - 1)).view(np.int64)
+    return where, (h[where] >> np.uint64(1)).view(np.int64)
 
 
 def _identified(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -79,8 +79,9 @@ def _identified(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 ENTRIES = "bucket long, known boolean, doc_id array<long>, text_key array<int>, n array<int>, gram binary"
 ENTRIES_ARROW = pa.schema([("bucket", pa.int64()), ("known", pa.bool_()), ("doc_id", pa.list_(pa.int64())),
                            ("text_key", pa.list_(pa.int32())), ("n", pa.list_(pa.int32())), ("gram", pa.binary())])
-# A gram's hash only decides which suffixes are worth sorting: six bytes of it do.
-GRAM_HASH_BYTES = 6
+# The high half of a gram's hash picks its bucket and the low half tells it apart there. Two
+# grams that agree in both only cause suffixes to be sorted that need not be.
+GRAM_HASH_BYTES = 4
 
 
 def _packed(grams: np.ndarray) -> bytes:
@@ -137,7 +138,7 @@ def _local_grams(batches: Iterator[pa.RecordBatch], min_bytes: int, buckets: int
             bucket = np.full(settled.sum(), ids[0, 1] % buckets)
             rows += _entries(bucket, True, row[settled], ids, gram[settled])
         send = np.sort(first)
-        rows += _entries(gram[send] % buckets, False, row[send], ids, gram[send])
+        rows += _entries((gram[send] >> 32) % buckets, False, row[send], ids, gram[send])
         yield pa.RecordBatch.from_pylist(rows, schema=ENTRIES_ARROW)
 
 
@@ -229,6 +230,18 @@ def repeated_windows(suffix: np.ndarray, shared: np.ndarray, before: np.ndarray,
     return low, high, first_here
 
 
+def joined_spans(doc_id: np.ndarray, key: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The same spans with those of a document that touch or overlap made one."""
+    order = np.lexsort((low, key, doc_id))
+    doc_id, key, low, high = (x[order] for x in (doc_id, key, low, high))
+    # Each document gets a stretch of its own, so that one running maximum serves all.
+    stretch = np.cumsum(np.append(False, (doc_id[1:] != doc_id[:-1]) | (key[1:] != key[:-1]))) << 32
+    reach = np.maximum.accumulate(high + stretch)
+    first = np.flatnonzero(np.append(True, (low + stretch)[1:] > reach[:-1]))
+    last = np.append(first[1:], len(low)) - 1
+    return doc_id[first], key[first], low[first], (reach - stretch)[last]
+
+
 RUNS = ("bucket long, known boolean, doc_id array<long>, text_key array<int>, low array<int>, high array<int>, "
         "count long, size long, run binary")
 RUNS_ARROW = pa.schema([("bucket", pa.int64()), ("known", pa.bool_()), ("doc_id", pa.list_(pa.int64()))]
@@ -267,7 +280,7 @@ def _sorted_runs(batches: Iterator[pa.RecordBatch], min_bytes: int, buckets: int
         for doc_id, key, text, grams in zip(*(part.column(i) for i in range(4))):
             text = text.as_py()
             where, gram = anchors(text, min_bytes)
-            keep = np.isin(gram, _widened(grams.as_py()))
+            keep = np.isin(gram & 0xFFFFFFFF, _widened(grams.as_py()))
             where, gram = where[keep], gram[keep]
             if len(where):
                 padded = np.frombuffer(bytes(margin) + text + bytes(min_bytes), dtype=np.uint8)
@@ -288,8 +301,9 @@ def _sorted_runs(batches: Iterator[pa.RecordBatch], min_bytes: int, buckets: int
         rows = []
         some = low < high
         if some.any():
-            rows.append({"bucket": int(key[0]) % buckets, "known": True, "doc_id": doc_id[some],
-                         "text_key": key[some], "low": (where + low)[some], "high": (where + high)[some]})
+            spans = joined_spans(doc_id[some], key[some], (where + low)[some], (where + high)[some])
+            rows.append({"bucket": int(key[0]) % buckets, "known": True,
+                         **dict(zip(("doc_id", "text_key", "low", "high"), spans))})
         # Where smaller documents here hold every window, they stand for this one.
         open_ = np.flatnonzero(first_here)
         cuts = np.flatnonzero(np.diff(gram[open_] % buckets)) + 1
@@ -392,7 +406,7 @@ def _merged_spans(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator
                                      np.minimum(place, min_bytes - GRAM), room, doc_id[order])
         some = low < high
         if some.any():
-            yield out(doc_id[order][some], key[order][some], (place + low)[some], (place + high)[some])
+            yield out(*joined_spans(doc_id[order][some], key[order][some], (place + low)[some], (place + high)[some]))
 
 
 def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:

@@ -3,6 +3,7 @@
 import hashlib
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 import xxhash
 
@@ -115,7 +116,6 @@ def test_cutting_passages_keeps_columns_and_recounts(docs):
 
 
 def test_loser_tree_orders_rows_and_tells_their_prefixes():
-    import numpy as np
     rng = np.random.default_rng(1)
     for runs in (1, 2, 3, 7):
         rows = [np.array(sorted(map(bytes, rng.integers(0, 2, (rng.integers(1, 40), 8), dtype=np.uint8)))) for _ in range(runs)]
@@ -126,8 +126,14 @@ def test_loser_tree_orders_rows_and_tells_their_prefixes():
         assert shared[1:].tolist() == suffixes.common_prefixes(merged)[1:].tolist()
 
 
+def test_touching_spans_of_a_document_become_one():
+    doc_id, key = np.array([2, 1, 1, 1, 1, 2]), np.array([0, 0, 0, 0, 5, 0])
+    low, high = np.array([9, 0, 20, 5, 0, 0]), np.array([12, 30, 25, 9, 4, 9])
+    found = np.stack(suffixes.joined_spans(doc_id, key, low, high), axis=1)
+    assert found.tolist() == [[1, 0, 0, 30], [1, 5, 0, 4], [2, 0, 0, 12]]
+
+
 def test_front_coded_runs_unfold():
-    import numpy as np
     width = suffixes.GRAM + 2
     rows = np.array([list(x * width)[:width] for x in (b"aaaa", b"aaab", b"aaab", b"abca", b"bbbb")], dtype=np.uint8)
     owner, place, room = np.arange(5), np.arange(5) * 70_000, np.full(5, width)
