@@ -39,6 +39,8 @@ from ..session import join_lookup
 BLOCK_ROWS = 1 << 16
 LETTERS = 26  # the alphabet a-z
 BLOCKS_PER_TASK = 64
+# Letters made at once: bounds a task's memory when strings are long.
+BATCH_LETTERS = 1 << 22
 SUPER_BLOCKS = 1024
 
 PARAMS = ["full_random", "nums_count", "strings_count", "max_num", "max_str_len"]
@@ -167,10 +169,12 @@ def _block_rows(batches):
         if len(ids) == 0:
             continue
         num, si, length = block_values(r, ids)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(ids), r["request_id"], dtype=np.int64)), pa.array(ids),
-             pa.array(num), block_text(r, si, length)],
-            names=["request_id", "id", "num", "text"])
+        cuts = np.flatnonzero(np.diff(np.cumsum(length) // BATCH_LETTERS)) + 1
+        for lo, hi in zip([0, *cuts], [*cuts, len(ids)]):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(hi - lo, r["request_id"], dtype=np.int64)), pa.array(ids[lo:hi]),
+                 pa.array(num[lo:hi]), block_text(r, si[lo:hi], length[lo:hi])],
+                names=["request_id", "id", "num", "text"])
 
 
 def _expand_blocks(reqs: DataFrame, first: str, count: str) -> DataFrame:

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from linerecords.operators.generate import (BLOCK_ROWS, generate_pooled, generate_random,
+from linerecords.operators.generate import (BLOCK_ROWS, block_text, block_values, generate_pooled, generate_random,
                                             line_sizes, plan_row_counts)
 from linerecords.plans.generation import generate_and_sort, generated_lines, run_requests
 
@@ -28,6 +28,14 @@ def test_same_seed_same_rows(spark):
     assert sorted(a) != sorted(c)
 
 
+def test_long_strings_made_in_parts_equal_those_made_at_once(spark):
+    p = {"seed": 3, "full_random": True, "max_num": 9, "max_str_len": 10_000}
+    num, index, length = block_values(p, np.arange(2000))
+    expected = sorted(zip(num.tolist(), block_text(p, index, length).to_pylist()))
+    found = generate_random(spark, 2000, max_num=9, max_str_len=10_000, seed=3).select("num", "text").collect()
+    assert sorted(map(tuple, found)) == expected
+
+
 def test_pooled_values_stay_in_pools(spark):
     rows = generate_pooled(spark, 20000, strings_count=30, nums_count=40, max_num=1000,
                            max_str_len=5, seed=3).collect()
