@@ -1,14 +1,15 @@
 """Score texts with a log-bilinear language model trained in numpy.
 
 The model predicts each token from the one before it: the score of word w
-after word h is context[h] . word[w] + bias[w]. It is trained by
-noise-contrastive estimation on how often each pair of frequent words occurs
-in the whole training corpus; Spark counts the pairs, and their number is
-bounded by the vocabulary, not by the corpus. One batched matrix product then
-gives normalised log-probabilities for all contexts.
-
-All other words share one entry of the vocabulary. Its probability is dealt
-out among them by their corpus counts, so every text has a probability.
+after word h is context[h] . word[w], where the last number of word[w] is its
+bias. It is trained by noise-contrastive estimation on every pair of
+neighbouring tokens of the training corpus. Tasks learn from their own texts,
+batch by batch, and what they learned is averaged word by word. Scores are
+then normalised over the whole vocabulary, in blocks that tasks share.
+
+Every word seen LEAST times has vectors of its own, so the vocabulary grows
+with the corpus. The few tokens beyond share one entry. Its probability is
+dealt out among them by their corpus counts, so every text has a probability.
 """
 
 from __future__ import annotations
@@ -25,12 +26,20 @@ from pyspark.sql import functions as F
 from ..session import materialize
 from .tables import slices
 
-# Words with vectors of their own, and words whose counts every task holds.
-VOCABULARY = 2048
-COMMON = 200_000
+# Occurrences from which a word has vectors of its own.
+LEAST = 20
 DIMS = 32
 NOISE = 10
+# Tokens drawn as noise for a batch, and tokens in a batch.
+DRAWN = 64
+BATCH = 1 << 16
+# Tasks exchange what they learned after these shares of the corpus: early, so that they stay together.
+EXCHANGES = (0.1, 0.4, 1.0)
+RATE = 0.3
+# Batches to learn from, at least: a small corpus is read again and again.
 STEPS = 80
+# Tokens a task learns from, per word of the vocabulary: bounds what is exchanged.
+TOKENS_PER_WORD = 50
 # The end of a text is a token; no word holds a blank.
 END = b" "
 
@@ -42,8 +51,9 @@ def tokens(text: str | None) -> list[bytes]:
 
 @dataclass
 class LanguageModel:
-    """`words`: count by frequent token, the end first, then by frequency. The
-    first entries have vectors; the last vector stands for all other words."""
+    """`words`: count by token of the vocabulary, the end first, then by
+    frequency. The last row of each matrix stands for all other words; `norm`
+    has the logarithm of each context's sum over the vocabulary."""
 
     words: dict[bytes, int]
     train_tokens: int
@@ -52,19 +62,20 @@ class LanguageModel:
     rare_distinct: int
     context: np.ndarray
     word: np.ndarray
-    bias: np.ndarray
+    norm: np.ndarray
 
-    @cached_property
+    def log10_of(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """Normalised log10 probability of each entry of `after`, given `before`."""
+        return (np.einsum("ij,ij->i", self.context[before], self.word[after]) - self.norm[before]) / np.log(10)
+
+    @property
     def log10(self) -> np.ndarray:
-        """Normalised log10 probability of each entry (column) after each (row)."""
-        scores = self.context @ self.word.T + self.bias
-        scores -= scores.max(axis=1, keepdims=True)
-        scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
-        return scores / np.log(10)
+        """The same of each entry (column) after each (row): for small vocabularies."""
+        return (self.context @ self.word.T - self.norm[:, None]) / np.log(10)
 
     @cached_property
     def entry(self) -> dict[bytes, int]:
-        return {w: i for i, w in zip(range(len(self.bias) - 1), self.words)}
+        return {w: i for i, w in enumerate(self.words)}
 
 
 def count_tokens(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -83,61 +94,159 @@ def count_tokens(docs: DataFrame, text_col: str = "text") -> DataFrame:
             .groupBy("token").agg(F.sum("n").alias("n")))
 
 
-def count_pairs(docs: DataFrame, entry: dict[bytes, int], text_col: str = "text") -> np.ndarray:
-    """How often each vocabulary entry (column) follows each (row)."""
-    size = len(entry) + 1
+def encode(docs: DataFrame, entry: dict[bytes, int], text_col: str = "text") -> DataFrame:
+    """ids: batches of vocabulary entries as they follow each other, an end first."""
     known = docs.sparkSession.sparkContext.broadcast(entry)
 
     def run(batches):
-        get, rare, end = known.value.get, size - 1, known.value[END]
-        pairs = np.zeros(size * size, dtype=np.int32)
-        for part in slices(batches, 1024):
-            ids = [end]
+        get, rare, end = known.value.get, len(known.value), known.value[END]
+        ids = [end]
+        for part in slices(batches):
             for text in part.column(0).to_pylist():
                 ids += [get(t, rare) for t in tokens(text)]
-            ids = np.array(ids)
-            where, times = np.unique(ids[:-1] * size + ids[1:], return_counts=True)
-            pairs[where] += times.astype(np.int32)
-        where = np.flatnonzero(pairs)
-        yield pa.RecordBatch.from_arrays([pa.array(where), pa.array(pairs[where].astype(np.int64))],
-                                         names=["pair", "n"])
-
-    found = (docs.select(F.col(text_col).cast("string")).mapInArrow(run, "pair long, n long")
-             .groupBy("pair").agg(F.sum("n").alias("n")).toArrow())
-    counts = np.zeros(size * size, dtype=np.float32)
-    counts[found["pair"].to_numpy()] = found["n"].to_numpy()
-    return counts.reshape(size, size)
-
-
-def train(pairs: np.ndarray, dims: int = DIMS, steps: int = STEPS, seed: int = 0) -> tuple[np.ndarray, ...]:
-    """Noise-contrastive estimation over all pairs at once.
-
-    Each pair competes with NOISE words drawn from the word frequencies; as
-    the draws' distribution is known, their expected gradient is used. The
-    start is the frequency model, so training can only add to it. Adam steps.
+                while len(ids) > BATCH:
+                    yield packed(ids[:BATCH + 1])
+                    ids = ids[BATCH:]
+        if len(ids) > 1:
+            yield packed(ids)
+
+    def packed(ids):
+        return pa.RecordBatch.from_arrays([pa.array([np.array(ids, dtype="<i4").tobytes()])], names=["ids"])
+
+    found = materialize(docs.select(F.col(text_col).cast("string")).mapInArrow(run, "ids binary"))
+    known.destroy()
+    return found
+
+
+def _sums(rows: np.ndarray, owner: np.ndarray, size: int) -> np.ndarray:
+    """The sum of the rows of each owner; every owner below `size` has some."""
+    order = np.argsort(owner, kind="stable")
+    return np.add.reduceat(rows[order], np.searchsorted(owner[order], np.arange(size)), axis=0)
+
+
+class Learner:
+    """Noise-contrastive estimation on batches of neighbouring tokens.
+
+    Each pair competes with NOISE words drawn from the word frequencies. The
+    contexts of a batch share the DRAWN words they compete with, and its words
+    share the contexts, so a rare word's slope is as steady as a common one's.
+    Steps shrink with the slopes a row has seen (AdaGrad)."""
+
+    def __init__(self, context: np.ndarray, word: np.ndarray, frequency: np.ndarray, seed: int):
+        self.sides = context.copy(), word.copy()
+        self.seen = [np.ones(len(word), dtype=np.float32) for _ in self.sides]
+        self.noise = np.log(NOISE * frequency).astype(np.float32)
+        self.rng = np.random.default_rng(seed)
+
+    def learn(self, ids: np.ndarray) -> None:
+        size = len(self.noise)
+        pair, n = np.unique(ids[:-1].astype(np.int64) * size + ids[1:], return_counts=True)
+        (before, i), (after, j) = (np.unique(x, return_inverse=True) for x in (pair // size, pair % size))
+        # A batch's own tokens are draws from the frequencies.
+        drawn = self.rng.choice(ids, DRAWN)
+        context, word = self.sides[0][before], self.sides[1][after]
+        c, w = context[i], word[j]
+        pull = (n / (1 + np.exp(np.einsum("ij,ij->i", c, w) - self.noise[after][j]))).astype(np.float32)[:, None]
+        slopes = []
+        for side, at, mine, other, noise in ((0, i, context, w, self.noise[drawn]),
+                                             (1, j, word, c, self.noise[after][:, None])):
+            rivals = self.sides[1 - side][drawn]
+            push = 1 / (1 + np.exp(noise - mine @ rivals.T))
+            times = (np.bincount(at, n) * NOISE / DRAWN).astype(np.float32)[:, None]
+            slopes.append(_sums(pull * other, at, len(mine)) - times * (push @ rivals))
+        slopes[0][:, -1] = 0  # A context's last number stays one: it takes the bias.
+        for side, seen, rows, slope in zip(self.sides, self.seen, (before, after), slopes):
+            seen[rows] += (slope ** 2).mean(axis=1)
+            side[rows] += RATE * slope / np.sqrt(seen[rows])[:, None]
+
+
+def train(encoded: DataFrame, counts: np.ndarray, dims: int = DIMS,
+          seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Context and word vectors, learned from every batch.
+
+    The start is the frequency model, so training can only add to it. A row's
+    change is the mean over the tasks, weighted by how often each saw it.
     """
     rng = np.random.default_rng(seed)
-    size = len(pairs)
-    total = pairs.sum()
-    frequency = (pairs.sum(axis=0) + 1) / (total + size)
-    noise = np.log(NOISE * frequency).astype(np.float32)
-    follows = pairs.sum(axis=1, keepdims=True)
-    scale = 1 / np.maximum(follows, 1)
-    params = [rng.normal(0, 0.1, (size, dims)).astype(np.float32) for _ in range(2)]
-    params.append(np.log(frequency).astype(np.float32))
-    mean = [np.zeros_like(p) for p in params]
-    square = [np.zeros_like(p) for p in params]
-    for step in range(1, steps + 1):
-        context, word, bias = params
-        real = 1 / (1 + np.exp(noise - bias - context @ word.T))
-        # Rows are scaled by their context's count to the half: rare contexts count too.
-        push = (pairs * (1 - real) - NOISE * follows * frequency.astype(np.float32) * real) * np.sqrt(scale)
-        slopes = [push @ word, push.T @ context, push.sum(axis=0)]
-        for p, m, s, g in zip(params, mean, square, slopes):
-            m += 0.1 * (g - m)
-            s += 0.01 * (g * g - s)
-            p += 0.03 * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.99 ** step)) + 1e-8)
-    return tuple(params)
+    size = len(counts)
+    frequency = (counts + 1) / (counts.sum() + size)
+    context, word = (rng.normal(0, 0.1, (size, dims + 1)).astype(np.float32) for _ in range(2))
+    context[:, -1], word[:, -1] = 1, np.log(frequency)
+    tasks = int(np.ceil((counts.sum() + 1) / (TOKENS_PER_WORD * size)))
+    passes = int(np.ceil(STEPS * BATCH / max(counts.sum(), BATCH)))
+    # Rows are exchanged in blocks: row r of both matrices, stacked, is in block r % blocks.
+    blocks = -(-2 * size // 4096)
+
+    def learned(batches):
+        start = shared.value
+        learner, times = None, np.zeros((2, size), dtype=np.int64)
+        parts = (np.frombuffer(ids.as_py(), dtype="<i4") for batch in batches for ids in batch.column(0))
+        for ids in parts if passes == 1 else [*parts] * passes:
+            learner = learner or Learner(*start, frequency, seed + int(ids.sum()))
+            learner.learn(ids)
+            times += [np.bincount(ids[:-1], minlength=size), np.bincount(ids[1:], minlength=size)]
+        if learner:
+            times = times.ravel()
+            change = np.concatenate([new - old for new, old in zip(learner.sides, start)])
+            for block in range(blocks):
+                rows = np.arange(block, 2 * size, blocks)
+                rows = rows[times[rows] > 0]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([block]), *(pa.array([x.tobytes()], type=pa.binary()) for x in
+                                          (rows, times[rows], change[rows].astype(np.float16)))],
+                    names=["block", "rows", "times", "change"])
+
+    def averaged(batches):
+        sums = {}
+        for batch in batches:
+            for block, *parts in zip(*(c.to_pylist() for c in batch.columns)):
+                rows, times = (np.frombuffer(x, dtype=np.int64) for x in parts[:2])
+                change = np.frombuffer(parts[2], dtype=np.float16).reshape(-1, dims + 1).astype(np.float32)
+                total = sums.setdefault(block, np.zeros((len(range(block, 2 * size, blocks)), dims + 2)))
+                total[rows // blocks] += np.column_stack([change * times[:, None], times])
+        for block, total in sums.items():
+            change = (total[:, :-1] / np.maximum(total[:, -1:], 1)).astype(np.float32)
+            yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([change.tobytes()])], names=["block", "change"])
+
+    place = F.crc32("ids") / 2.0 ** 32
+    for low, high in zip((0, *EXCHANGES), EXCHANGES):
+        shared = encoded.sparkSession.sparkContext.broadcast((context, word))
+        found = (encoded.filter((place >= low) & (place < high)).coalesce(tasks).mapInArrow(
+            learned, "block long, rows binary, times binary, change binary")
+                 .repartition("block").mapInArrow(averaged, "block long, change binary").toArrow())
+        shared.destroy()
+        both = np.concatenate([context, word])
+        for block, change in zip(found["block"].to_pylist(), found["change"]):
+            both[block::blocks] += np.frombuffer(change.as_buffer(), dtype=np.float32).reshape(-1, dims + 1)
+        context, word = both[:size], both[size:]
+    return context, word
+
+
+def log_norms(docs: DataFrame, context: np.ndarray, word: np.ndarray, rows: int = 256, columns: int = 4096) -> np.ndarray:
+    """The logarithm of the sum of exp(score) over all words, for each context."""
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast((context, word))
+
+    def run(batches):
+        context, word = shared.value
+        for batch in batches:
+            for block in batch.column(0).to_pylist():
+                part = context[block * rows:(block + 1) * rows]
+                top, total = np.full(len(part), -np.inf), np.zeros(len(part))
+                for lo in range(0, len(word), columns):
+                    scores = part @ word[lo:lo + columns].T
+                    high = np.maximum(top, scores.max(axis=1))
+                    scores -= high[:, None].astype(np.float32)
+                    total = total * np.exp(top - high) + np.exp(scores, out=scores).sum(axis=1)
+                    top = high
+                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([(top + np.log(total)).tobytes()])],
+                                                 names=["block", "norm"])
+
+    blocks = -(-len(context) // rows)
+    found = spark.range(0, blocks, 1, min(blocks, 4 * spark.sparkContext.defaultParallelism)).mapInArrow(
+        run, "block long, norm binary").toArrow().sort_by("block")
+    shared.destroy()
+    return np.frombuffer(b"".join(found["norm"].to_pylist()))
 
 
 def fit(docs: DataFrame, text_col: str = "text") -> tuple[LanguageModel, DataFrame]:
@@ -147,18 +256,14 @@ def fit(docs: DataFrame, text_col: str = "text") -> tuple[LanguageModel, DataFra
     """
     counts = materialize(count_tokens(docs, text_col))
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    other = F.col("token") != F.lit(END)
-    top = counts.orderBy(other, F.desc("n"), "token").limit(COMMON).collect()
-    words = {bytes(r["token"]): r["n"] for r in top} or {END: 0}
-    in_vocabulary = list(words)[:VOCABULARY - 1]
-    pairs = count_pairs(docs, {w: i for i, w in enumerate(in_vocabulary)}, text_col)
-    held = sum(words[w] for w in in_vocabulary)
-    model = LanguageModel(words, totals[0], totals[1], totals[0] - held, max(0, totals[1] - len(in_vocabulary)),
-                          *train(pairs))
-    last = top[-1] if len(top) == COMMON else None
-    rest = counts.filter("false") if last is None else counts.filter(other).filter(
-        (F.col("n") < last["n"]) | ((F.col("n") == last["n"]) & (F.col("token") > F.lit(bytes(last["token"])))))
-    return model, rest
+    held = (F.col("token") == F.lit(END)) | (F.col("n") >= LEAST)
+    top = counts.filter(held).orderBy(F.col("token") != F.lit(END), F.desc("n"), "token").toArrow()
+    words = dict(zip(top["token"].to_pylist(), top["n"].to_pylist())) or {END: 0}
+    rare = totals[0] - sum(words.values())
+    vectors = train(encode(docs, {w: i for i, w in enumerate(words)}, text_col), np.array([*words.values(), rare]))
+    model = LanguageModel(words, totals[0], totals[1], rare, max(0, totals[1] - len(words)),
+                          *vectors, log_norms(docs, *vectors))
+    return model, counts.filter(~held)
 
 
 def score(docs: DataFrame, model: LanguageModel, rest: DataFrame, id_col: str = "doc_id",
@@ -171,43 +276,41 @@ def score(docs: DataFrame, model: LanguageModel, rest: DataFrame, id_col: str =
 
     def run(batches):
         lm = shared.value
-        entry, rare = lm.entry, len(lm.bias) - 1
-        logs = {w: np.log10(n + 1) for w, n in lm.words.items() if n}
+        entry, rare = lm.entry, len(lm.words)
+        counts = np.array([*lm.words.values(), 0])
+        logs = np.log10(counts + 1)
         for part in slices(batches):
             rows = []
             for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
                 words = tokens(text)
                 ids = np.array([entry[END], *(entry.get(w, rare) for w in words)])
-                own = np.array([logs.get(w, -1.0) for w in words])
-                others = Counter(w for w, x in zip(words, own) if x < 0)
-                own = np.maximum(own, 0)
-                rows.append((doc_id, len(words), len(words) - others.total(), own.sum(),
-                             lm.log10[ids[:-1], ids[1:]].sum(dtype=float), int((ids[1:] == rare).sum()),
-                             own[ids[1:] == rare].sum(),
+                after = ids[1:]
+                others = Counter(words[i] for i in np.flatnonzero(after == rare))
+                rows.append((doc_id, len(words), np.count_nonzero(counts[after]), logs[after].sum(),
+                             lm.log10_of(ids[:-1], after).sum(), others.total(),
                              [{"token": w, "times": n} for w, n in others.items()]))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, type=f.type) for c, f in zip(zip(*rows), SCORED)], schema=SCORED)
 
     scored = materialize(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string"))
                          .mapInArrow(run, "doc_id long, n_tokens long, common long, logs double, model double, "
-                                          "n_rare long, rare_logs double, others array<struct<token:binary,times:long>>")
+                                          "n_rare long, others array<struct<token:binary,times:long>>")
                          .withColumn("row", F.monotonically_increasing_id()))
     # Words that tasks don't hold: their counts come by a join, one row per text and word.
     others = (scored.select("row", F.inline("others")).join(rest, "token").groupBy("row")
               .agg(F.sum("times").alias("more"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_logs")))
     both = scored.drop("others").join(others, "row", "left").fillna(0, ["more", "more_logs"])
 
-    def total(logs: str, n: Column, size: int) -> Column:
-        return F.col(logs) + F.col("more_logs") - n * float(np.log10(size))
+    def total(logs: str, n: str, size: int) -> Column:
+        return F.col(logs) + F.col("more_logs") - F.col(n) * float(np.log10(size))
 
     return both.select(
         "doc_id", "n_tokens", (F.col("common") + F.col("more")).alias("n_known"),
         F.lit(model.train_tokens).cast("long").alias("train_tokens"),
-        total("logs", F.col("n_tokens"), model.train_tokens + model.distinct + 1).alias("base_score"),
-        (F.col("model") + total("rare_logs", F.col("n_rare"), model.rare_tokens + model.rare_distinct + 1)).alias("score"))
+        total("logs", "n_tokens", model.train_tokens + model.distinct + 1).alias("base_score"),
+        total("model", "n_rare", model.rare_tokens + model.rare_distinct + 1).alias("score"))
 
 
 SCORED = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("common", pa.int64()),
                     ("logs", pa.float64()), ("model", pa.float64()), ("n_rare", pa.int64()),
-                    ("rare_logs", pa.float64()),
                     ("others", pa.list_(pa.struct([("token", pa.binary()), ("times", pa.int64())])))])

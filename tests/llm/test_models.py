@@ -54,11 +54,24 @@ def test_scores_are_normalised_and_beat_word_frequencies(spark):
     assert sum(r.score for r in held) > 0.7 * sum(r.base_score for r in held)
 
 
-@pytest.mark.parametrize("common", [neural_lm.COMMON, 10])
-def test_word_frequencies_match_brute_force(docs, monkeypatch, common):
+def test_every_frequent_word_learns_its_neighbour(spark):
+    """Made-up pairs "aN bN" of 3000 words each: after aN, bN is likely, however many pairs there are."""
+    rng = random.Random(4)
+    order = [k for k in range(3000) for _ in range(30)]
+    rng.shuffle(order)
+    table = spark.createDataFrame([(i, " ".join(f"a{k} b{k}" for k in order[i::300])) for i in range(300)],
+                                  "doc_id long, text string")
+    model, rest = neural_lm.fit(table)
+    assert len(model.words) == 6001 and rest.isEmpty()
+    before, after = (np.array([model.entry[f"{x}{k}".encode()] for k in range(3000)]) for x in "ab")
+    gain = model.log10_of(before, after) - model.log10_of(before, np.roll(after, 1))
+    assert (gain > 0.5).mean() > 0.95
+
+
+@pytest.mark.parametrize("least", [1, neural_lm.LEAST, 400])
+def test_word_frequencies_match_brute_force(docs, monkeypatch, least):
     from collections import Counter
-    monkeypatch.setattr(neural_lm, "COMMON", common)
-    monkeypatch.setattr(neural_lm, "VOCABULARY", 6)
+    monkeypatch.setattr(neural_lm, "LEAST", least)
     texts = [neural_lm.tokens(t) for _, t in documents()]
     seen = Counter(w for (i, _), words in zip(documents(), texts) if (i or 0) < 40 for w in words)
     size = seen.total() + len(seen) + 1
