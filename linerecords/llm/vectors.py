@@ -1,14 +1,16 @@
 """Near-duplicate embeddings through product-quantised inverted lists.
 
 Vectors of length one are put on the list of their nearest coarse centroid;
-what remains of them is coded in a few subspaces. A vector searches its own
-list and every other list that a partner could plausibly be on. There, table
-lookups against the codes estimate all distances, and the cosine of each
-vector that may be close enough is computed exactly, in double precision.
+what remains of them is coded in a few subspaces. A vector meets its own list
+and every other list whose border is near enough for a partner behind it.
+There, table lookups against the codes bound all distances from below, and the
+cosine of each vector that can be close enough is computed exactly, in double
+precision. Both bounds follow from the triangle inequality, so no link is
+missed, whatever directions the vectors vary along.
 
 The centroids are fitted on a bounded sample; every vector is indexed and
-every vector searches. Lists are cut into blocks, and each pair of blocks is
-one row of work, so a list of any length spreads over many tasks. A task
+every vector searches. Lists are cut into blocks, and each pair of blocks meets
+once, so a list of any length spreads over many tasks. A task
 returns counts and a spanning forest of the links it found, never all pairs.
 """
 
@@ -30,9 +32,10 @@ SAMPLE = 20_000
 MAX_LISTS = 4096
 SUBSPACES = 8
 CODES = 64
-BLOCK = 2048
-# Standard deviations of chance by which a close pair may look farther apart.
-SLACK = 3.0
+# Vectors in a block, about; lists are made as long.
+BLOCK = 4096
+# What rounding may add to a distance.
+ROUNDING = 1e-5
 
 
 @dataclass
@@ -63,8 +66,8 @@ def k_means(rows: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
 
 
 def fit_codebooks(sample: np.ndarray, n_vectors: int) -> Codebooks:
-    """Lists grow with the square root of the table, up to MAX_LISTS."""
-    coarse = k_means(sample, int(np.clip(n_vectors ** 0.5, 1, MAX_LISTS)))
+    """One list for each BLOCK vectors, up to MAX_LISTS."""
+    coarse = k_means(sample, int(np.clip(np.ceil(n_vectors / BLOCK), 1, MAX_LISTS)))
     rest = sample - coarse[_nearest(sample, coarse)]
     parts = np.array_split(rest, min(SUBSPACES, sample.shape[1]), axis=1)
     return Codebooks(coarse, [k_means(p, CODES) for p in parts])
@@ -93,32 +96,45 @@ def unit_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
         run, "vec_id long, unit binary")
 
 
-def _index(distinct: DataFrame, books: Codebooks, radius: float) -> DataFrame:
-    """Each vector once with `searches` false, on its own list, and once with
-    `searches` true on every list it has to search."""
-    gaps = np.linalg.norm(books.coarse[:, None] - books.coarse[None], axis=2)
-    chance = SLACK * radius / books.coarse.shape[1] ** 0.5
+def _depths(rows: np.ndarray, books: Codebooks) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's own list, and how far the border of every list's cell is at least."""
+    far = 1 + (books.coarse ** 2).sum(axis=1) - 2 * rows @ books.coarse.T
+    own = far.argmin(axis=1)
+    gaps = np.sqrt(((books.coarse[np.unique(own)][:, None] - books.coarse) ** 2).sum(axis=2))
+    gaps = gaps[np.searchsorted(np.unique(own), own)]
+    # Equal centroids have no border between them.
+    return own, np.where(gaps > 1e-9, (far - far.min(axis=1, keepdims=True)) / np.maximum(2 * gaps, 1e-9), 0)
+
+
+def _index(distinct: DataFrame, books: Codebooks) -> DataFrame:
+    """Each vector with the number of its list."""
 
     def run(batches):
         for part in slices(batches, 1024):
             rows = np.frombuffer(b"".join(part.column(2).to_pylist())).reshape(part.num_rows, -1)
-            far = 1 + (books.coarse ** 2).sum(axis=1) - 2 * rows @ books.coarse.T
-            own = far.argmin(axis=1)
-            # How deep a list's cell begins, seen from the vector.
-            depth = (far - far.min(axis=1, keepdims=True)) / np.maximum(2 * gaps[own], 1e-12)
-            depth[np.arange(len(rows)), own] = 0
-            row, target = np.nonzero(depth <= chance)
-            take = np.concatenate([np.arange(len(rows)), row])
-            for lo in range(0, len(take), 4096):
-                at = take[lo:lo + 4096]
+            yield pa.RecordBatch.from_arrays([pa.array(_depths(rows, books)[0]), *part.columns],
+                                             names=["list", "rep", "n", "unit"])
+
+    return distinct.select("rep", "n", "unit").mapInArrow(run, "list long, rep long, n long, unit binary")
+
+
+def _reach(blocks: DataFrame, books: Codebooks, radius: float) -> DataFrame:
+    """list, block, target: the lists from its own on that a block's vectors may have partners on."""
+
+    def run(batches):
+        for batch in batches:
+            for number, block, units in zip(*(c.to_pylist() for c in batch.columns)):
+                near = np.zeros(len(books.coarse), dtype=bool)
+                for lo in range(0, len(units), 1024):
+                    rows = np.frombuffer(b"".join(units[lo:lo + 1024])).reshape(-1, books.coarse.shape[1])
+                    near |= (_depths(rows, books)[1] <= radius + ROUNDING).any(axis=0)
+                target = np.flatnonzero(near)
+                target = target[target >= number]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([own, target])[lo:lo + 4096]),
-                     pa.array(np.arange(lo, lo + len(at)) >= len(rows)),
-                     *(part.column(i).take(pa.array(at)) for i in range(3))],
-                    names=["list", "searches", "rep", "n", "unit"])
+                    [pa.array(np.full(len(target), x)) for x in (number, block)] + [pa.array(target)],
+                    names=["list", "block", "target"])
 
-    return distinct.select("rep", "n", "unit").mapInArrow(
-        run, "list long, searches boolean, rep long, n long, unit binary")
+    return blocks.select("list", "block", "rows.unit").mapInArrow(run, "list long, block long, target long")
 
 
 def forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -141,38 +157,42 @@ def forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _search(blocks: DataFrame, books: Codebooks, min_cosine: float) -> DataFrame:
     """Per pair of blocks: rows (a, null, links of a) and forest links (a, b, 0)."""
-    radius2 = 2 - 2 * min_cosine
+    radius = (2 - 2 * min_cosine) ** 0.5
     dims = books.coarse.shape[1]
 
-    def pairs(centre, query, base):
+    def pairs(number, query, base):
+        centre = books.coarse[number]
         rest = base - centre
         codes = [_nearest(r, c) for r, c in zip(books.split(rest), books.parts)]
         error2 = sum(((r - c[k]) ** 2).sum(axis=1) for r, c, k in zip(books.split(rest), books.parts, codes))
-        limit = radius2 + error2 + SLACK * 2 * np.sqrt(radius2 * error2 / dims) + 1e-6
+        limit = ((radius + np.sqrt(error2)) ** 2 + ROUNDING).astype(np.float32)
         for lo in range(0, len(query), 256):
-            part = query[lo:lo + 256]
+            which = lo + np.flatnonzero(_depths(query[lo:lo + 256], books)[1][:, number] <= radius + ROUNDING)
+            part = query[which]
             far = np.zeros((len(part), len(base)), dtype=np.float32)
             for q, c, k in zip(books.split(part - centre), books.parts, codes):
                 table = (q ** 2).sum(axis=1)[:, None] + (c ** 2).sum(axis=1) - 2 * q @ c.T
                 far += table.astype(np.float32)[:, k]
-            i, j = np.nonzero(far <= limit.astype(np.float32))
+            near = np.flatnonzero((far <= limit).any(axis=0))
+            i, j = np.nonzero(part @ base[near].T >= min_cosine - ROUNDING)
+            j = near[j]
             close = np.einsum("ij,ij->i", part[i], base[j]) >= min_cosine
-            yield i[close] + lo, j[close]
+            yield which[i[close]], j[close]
 
     def run(batches):
         for batch in batches:
             for row in range(batch.num_rows):
-                number, q_rep, q_unit, b_rep, b_n, b_unit = (c[row] for c in batch.columns)
-                q_rep, b_rep, b_n = (x.values.to_numpy() for x in (q_rep, b_rep, b_n))
+                number, same, q_rep, q_n, q_unit, b_rep, b_n, b_unit = (c[row] for c in batch.columns)
+                q_rep, q_n, b_rep, b_n = (x.values.to_numpy() for x in (q_rep, q_n, b_rep, b_n))
                 query, base = (np.frombuffer(b"".join(u.as_py())).reshape(-1, dims) for u in (q_unit, b_unit))
-                found = [(q_rep[i], j) for i, j in pairs(books.coarse[number.as_py()], query, base)]
-                a, j = map(np.concatenate, zip(*found))
-                other = a != b_rep[j]
-                a, b, n = a[other], b_rep[j[other]], b_n[j[other]]
-                if len(a):
-                    who, at = np.unique(a, return_inverse=True)
-                    links = np.bincount(at, n).astype(np.int64)
-                    node, root = forest(a, b)
+                i, j = map(np.concatenate, zip(*pairs(number.as_py(), query, base)))
+                if same.as_py():  # A block that meets itself finds each pair twice.
+                    i, j = i[i < j], j[i < j]
+                if len(i):
+                    # A pair counts for both its ends.
+                    who, at = np.unique(np.concatenate([q_rep[i], b_rep[j]]), return_inverse=True)
+                    links = np.bincount(at, np.concatenate([b_n[j], q_n[i]])).astype(np.int64)
+                    node, root = forest(q_rep[i], b_rep[j])
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.concatenate([who, node])),
                          pa.array([*[None] * len(who), *root.tolist()], type=pa.int64()),
@@ -207,24 +227,20 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     same = distinct.filter((F.length("unit") == 8 * dims) & F.col("rep").isNotNull())
     books = fit_codebooks(sample, same.count())
 
-    rows = materialize(_index(same, books, (2 - 2 * min_cosine) ** 0.5))
-    # At most two rows per list: how many blocks its two sides are cut into.
-    sizes = (rows.groupBy("list").pivot("searches", [False, True]).count()
-             .select("list", *[F.ceil(F.coalesce(F.col(side), F.lit(0)) / BLOCK).alias(name)
-                               for side, name in (("false", "b_blocks"), ("true", "q_blocks"))]))
-    cut = rows.join(F.broadcast(sizes), "list").filter("b_blocks > 0 AND q_blocks > 0")
-    number = F.pmod(F.xxhash64("rep"), F.when(F.col("searches"), F.col("q_blocks")).otherwise(F.col("b_blocks")))
-    blocks = materialize(cut.withColumn("block", number).groupBy("list", "searches", "block", "b_blocks", "q_blocks")
+    rows = materialize(_index(same, books))
+    sizes = rows.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))  # One row per list.
+    blocks = materialize(rows.join(F.broadcast(sizes), "list")
+                         .withColumn("block", F.pmod(F.xxhash64("rep"), F.col("blocks"))).groupBy("list", "block")
                          .agg(F.collect_list(F.struct("rep", "n", "unit")).alias("rows")))
-    # Every block meets every block of the other side, each pair under its own key.
-    query = blocks.filter("searches").select(
-        "list", F.col("block").alias("q"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("b_blocks") - 1)).alias("b"),
-        F.col("rows.rep").alias("q_rep"), F.col("rows.unit").alias("q_unit"))
-    base = blocks.filter("NOT searches").select(
-        "list", F.col("block").alias("b"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("q_blocks") - 1)).alias("q"),
-        F.col("rows.rep").alias("b_rep"), F.col("rows.n").alias("b_n"), F.col("rows.unit").alias("b_unit"))
-    found = materialize(_search(query.join(base, ["list", "q", "b"]).select(
-        "list", "q_rep", "q_unit", "b_rep", "b_n", "b_unit"), books, min_cosine))
+    # Each pair of blocks that may hold partners meets once, the earlier block searching the later.
+    others = blocks.select(F.col("list").alias("target"), F.col("block").alias("other"))
+    meetings = materialize(_reach(blocks, books, (2 - 2 * min_cosine) ** 0.5).join(others, "target").filter(
+        (F.col("list") < F.col("target")) | (F.col("block") <= F.col("other"))))
+    base = blocks.select(F.col("list").alias("target"), F.col("block").alias("other"), F.col("rows").alias("base"))
+    found = materialize(_search(meetings.join(blocks, ["list", "block"]).join(base, ["target", "other"]).select(
+        "target", ((F.col("list") == F.col("target")) & (F.col("block") == F.col("other"))).alias("same"),
+        *[F.col(f"{side}.{name}").alias(f"{side}_{name}") for side in ("rows", "base") for name in ("rep", "n", "unit")]),
+        books, min_cosine))
 
     links = found.filter("b IS NULL").groupBy("a").agg(F.sum("links").alias("links"))
     groups = connected_components(found.filter("b IS NOT NULL").select("a", "b"))

@@ -111,6 +111,17 @@ def test_near_embeddings_match_brute_force(spark):
     assert len(found) == len(expected) and right >= 0.99 * len(expected)
 
 
+def test_no_link_is_missed_along_few_directions(spark, monkeypatch):
+    """Made-up vectors of 64 dimensions that vary along three directions only."""
+    monkeypatch.setattr(vectors, "BLOCK", 50)
+    rng = np.random.default_rng(6)
+    rows = rng.normal(size=(800, 3)) @ np.linalg.qr(rng.normal(size=(64, 3)))[0].T
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    expected = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    assert {r.vec_id: r.n_links for r in vectors.near_vectors(table).collect()} == dict(enumerate(expected.tolist()))
+
+
 def test_no_embeddings(spark):
     table = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert vectors.near_vectors(table).count() == 0
