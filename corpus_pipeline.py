@@ -16,16 +16,26 @@ from linerecords.llm import exact, language, packing, simhash, suffixes
 from linerecords.llm.tables import keep_ids
 from linerecords.session import scratch_path
 
-# Below this cosine a text resembles no learned language.
+# Below this cosine a text resembles no learned language, if it has letters
+# enough to tell: the few trigrams of a short text give a low cosine in any.
 MIN_LANGUAGE_SCORE = 0.1
+ENOUGH_LETTERS = 100
 END_ID = 2
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters and those that resemble no language."""
-    found = language.identify(docs, language.learn_profiles(docs))
-    rejected = (F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < MIN_LANGUAGE_SCORE)
-    return keep_ids(docs, found.filter(~rejected))
+    """Drop texts without letters and long ones that resemble no language.
+
+    Without labelled texts there is nothing to resemble: all with letters stay.
+    """
+    profiles = language.learn_profiles(docs)
+    letters = F.length(F.regexp_replace("text", r"\P{L}+", ""))
+    some = docs.filter(letters > 0)
+    if not profiles:
+        return some
+    found = language.identify(some.filter(letters >= ENOUGH_LETTERS), profiles)
+    return some.filter(letters < ENOUGH_LETTERS).unionByName(
+        keep_ids(some.filter(letters >= ENOUGH_LETTERS), found.filter(F.col("score") >= MIN_LANGUAGE_SCORE)))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
