@@ -2,7 +2,9 @@
 
 `STAGES` run in order; each takes the documents its predecessor kept, which
 are written as Parquet and read again in between, so a lost executor costs
-one stage at most. All stages but the last return the columns of documents.
+one stage at most. All stages but the last return the columns of documents and
+`row_id`, a number of the row's own in the order of `doc_id`: ids may repeat or
+be missing, and each row stays or goes by itself.
 """
 
 from __future__ import annotations
@@ -21,6 +23,12 @@ from linerecords.session import scratch_path
 MIN_LANGUAGE_SCORE = 0.1
 ENOUGH_LETTERS = 100
 END_ID = 2
+ROW = "row_id"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """Rows with `row_id`, by `doc_id` (missing ones last), then text. It holds once written."""
+    return docs.orderBy(F.col("doc_id").asc_nulls_last(), "text").withColumn(ROW, F.monotonically_increasing_id())
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,25 +40,27 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     letters = F.length(F.regexp_replace("text", r"\P{L}+", ""))
     some = docs.filter(letters > 0)
     if not profiles:
-        return some
-    found = language.identify(some.filter(letters >= ENOUGH_LETTERS), profiles)
-    return some.filter(letters < ENOUGH_LETTERS).unionByName(
-        keep_ids(some.filter(letters >= ENOUGH_LETTERS), found.filter(F.col("score") >= MIN_LANGUAGE_SCORE)))
+        return numbered(some)
+    # The decision depends on the text alone, so it is found again by the text.
+    long = some.filter(letters >= ENOUGH_LETTERS).withColumn("text_key", F.xxhash64("text"))
+    found = language.identify(long, profiles, "text_key").filter(F.col("score") >= MIN_LANGUAGE_SCORE)
+    return numbered(some.filter(letters < ENOUGH_LETTERS).unionByName(
+        keep_ids(long, found, "text_key").drop("text_key")))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    return exact.drop_copies(docs)
+    return exact.drop_copies(docs, ROW)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of nearly equal texts."""
-    return simhash.drop_near_copies(docs)
+    return simhash.drop_near_copies(docs, ROW)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that earlier documents hold; drop documents with nothing left."""
-    return suffixes.cut_repeats(docs)
+    return suffixes.cut_repeats(docs, ROW)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

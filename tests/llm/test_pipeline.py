@@ -19,3 +19,16 @@ def test_short_texts_stay_and_long_noise_goes(spark):
 
 def test_without_labels_all_texts_with_letters_stay(spark):
     assert _kept(spark, [(1, prose(1, 100), None), (2, "Ja.", None), (3, "12 !", None)]) == [1, 2]
+
+
+def test_rows_with_equal_or_no_ids_are_told_apart(spark, tmp_path):
+    first, second, third = (prose(i, 100) for i in range(3))
+    rows = [(1, first), (1, first), (1, second), (2, second), (None, third), (None, third), (None, first), (None, "12 !")]
+    table = spark.createDataFrame([(i, t, "aa") for i, t in rows], "doc_id long, text string, lang string")
+    for name, stage in corpus_pipeline.STAGES[:3]:
+        stage(spark, table, "").write.parquet(f"{tmp_path}/{name}")
+        table = spark.read.parquet(f"{tmp_path}/{name}")
+        if name == "exact copies":
+            found = [(r.doc_id, r.text) for r in table.collect()]
+            assert sorted(found, key=repr) == sorted([(1, first), (1, second), (None, third)], key=repr)
+    assert table.count() == 3
