@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
-from . import exact, language, neural_lm, packing, pieces, simhash, suffixes, token_files, vectors
+from . import exact, language, neural_lm, packing, pieces, secrets, simhash, suffixes, token_files, vectors
 
 END_ID = 2
 
@@ -85,3 +85,17 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's token pieces and their places in full sequences."""
     found = packing.token_pieces(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"), END_ID)
     return packing.pack(found.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds secrets: counts of the known forms, their digest, and all spans."""
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    known = (secrets.ASSIGN, secrets.ACCESS, secrets.HEX)
+    return secrets.find_secrets(_table(spark, folder, "documents")).select(
+        "doc_id", *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in known],
+        F.sha2(listed(of(*known)), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
