@@ -8,76 +8,93 @@ text.
 
 from __future__ import annotations
 
+import os
 import re
+from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
 
 # Pieces given to the library as one string.
 TOGETHER = 64
+# Texts looked up at once: their pieces then stay in the processor's cache.
+TEXTS = 64
+# Remembered pieces of a generation, at about 240 bytes each; two generations are held.
+MAX_PIECES = 200_000
 PIECE = re.compile(rb"\s*\S+|\s+")
 
 
 class TextEncoder:
-    """Encodes texts to token ids; strings of special tokens are plain text.
+    """Encodes texts to the ids that the library itself gives for them.
 
-    `max_pieces` bounds the remembered pieces: beyond it they are forgotten
-    and encoded anew, which changes nothing but time.
+    Pieces are remembered in two generations. A full one becomes the old one, and
+    the one before it is forgotten but for pieces seen again since, so memory is
+    bounded and frequent words stay.
     """
 
-    def __init__(self, path: str, max_pieces: int = 1_600_000):
+    def __init__(self, path: str, max_pieces: int = MAX_PIECES):
+        # A task has one core; the library's own threads would only compete for it.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._max = max_pieces
         self._known: dict[bytes, bytes | None] = {}
+        self._old: dict[bytes, bytes | None] = {}
         self._odd = False
 
     @property
     def vocabulary(self) -> int:
         return self._tokenizer.get_vocab_size()
 
-    def _ids(self, text: str) -> bytes:
-        found = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(found, dtype="<u4").tobytes()
+    def _ids(self, texts: list[str]) -> Iterator[bytes]:
+        for found in self._tokenizer.encode_batch(texts, add_special_tokens=False):
+            yield np.array(found.ids, dtype="<u4").tobytes()
 
-    def _learn(self, pieces: list[bytes]) -> None:
+    def _learn(self, new: set[bytes]) -> None:
         """Remember the ids of new pieces, encoded many to a call."""
-        texts = []
-        for piece in pieces:
-            last = piece.decode()[-1]
-            if last.isspace():
-                # At the end of a text, or white space that could join the run after it.
-                self._known[piece] = self._ids(piece.decode()) if piece.isspace() else None
-                self._odd |= not piece.isspace()
-            else:
-                texts.append(piece.decode())
-        groups = [texts[i:i + TOGETHER] for i in range(0, len(texts), TOGETHER)]
-        found = self._tokenizer.encode_batch(["".join(g) for g in groups], add_special_tokens=False)
+        again = new & self._old.keys()
+        self._known.update((piece, self._old[piece]) for piece in again)
+        joined, alone = [], []
+        for piece in new - again:
+            text = piece.decode()
+            if text[-1].isspace() and not piece.isspace():
+                # Ends in white space that could join the run after it.
+                self._known[piece] = None
+                self._odd = True
+            elif piece[:1].isspace() and not piece.isspace():
+                joined.append((piece, text))
+            else:  # the first or last of a text
+                alone.append((piece, text))
+        self._known.update(zip((p for p, _ in alone), self._ids([t for _, t in alone])))
+        groups = [joined[i:i + TOGETHER] for i in range(0, len(joined), TOGETHER)]
+        found = self._tokenizer.encode_batch(["".join(t for _, t in g) for g in groups], add_special_tokens=False)
         for group, encoded in zip(groups, found):
-            ids = np.array(encoded.ids, dtype="<u4")
-            cuts = np.cumsum([0, *map(len, group)])
-            at = np.searchsorted([start for start, _ in encoded.offsets], cuts)
-            for text, lo, hi in zip(group, at, at[1:]):
-                self._known[text.encode()] = ids[lo:hi].tobytes()
-
-    def encode(self, text: str | None, end_id: int | None = None) -> np.ndarray:
-        """The ids of a whole text (null: none), `end_id` appended if given."""
-        pieces = PIECE.findall((text or "").encode())
-        known = self._known
-        if len(known) > self._max:
-            known.clear()
-        try:
-            ids = list(map(known.__getitem__, pieces))
-        except KeyError:
-            # In order: only a text's first piece may lack the space that parts it from others.
-            self._learn([p for p in dict.fromkeys(pieces) if p not in known])
-            ids = list(map(known.__getitem__, pieces))
-        if self._odd and None in ids:
-            ids = [self._ids(text)]
-        if end_id is not None:
-            ids.append(np.uint32(end_id).tobytes())
-        return np.frombuffer(b"".join(ids), dtype="<u4")
+            ids = np.array(encoded.ids, dtype="<u4").tobytes()
+            starts = np.fromiter(chain.from_iterable(encoded.offsets), dtype=np.int64)[::2]
+            cuts = (4 * np.searchsorted(starts, np.cumsum([0, *(len(t) for _, t in group)]))).tolist()
+            for (piece, _), low, high in zip(group, cuts, cuts[1:]):
+                self._known[piece] = ids[low:high]
+
+    def encode(self, texts: list[str | None], end_id: int | None = None) -> list[np.ndarray]:
+        """The ids of whole texts (null: none), `end_id` appended to each if given."""
+        end = [] if end_id is None else [np.uint32(end_id).tobytes()]
+        return [np.frombuffer(b"".join(ids + end), dtype="<u4")
+                for i in range(0, len(texts), TEXTS) for ids in self._pieces(texts[i:i + TEXTS])]
+
+    def _pieces(self, texts: list[str | None]) -> Iterator[list[bytes]]:
+        """The ids of each text, piece by piece."""
+        if len(self._known) > self._max:
+            self._old, self._known = self._known, {}
+        # Special tokens may stand anywhere in a text, so such texts are encoded as they are.
+        whole = [bool(t) and any(s in t for s in self._special) for t in texts]
+        rows = [[] if apart else PIECE.findall((t or "").encode()) for t, apart in zip(texts, whole)]
+        if new := set(chain.from_iterable(rows)).difference(self._known):
+            self._learn(new)
+        for text, apart, row in zip(texts, whole, rows):
+            ids = list(map(self._known.__getitem__, row))
+            yield list(self._ids([text])) if apart or self._odd and None in ids else ids
 
 
 @cache

@@ -4,23 +4,24 @@ Only the counts of piece lengths matter for the plan, at most `max_tokens`
 numbers at any scale. Patterns of one to three lengths that fill a sequence
 exactly are fitted to those counts by non-negative least squares, rounded to
 whole repeats, and what is left over is packed best fit first. Pieces then
-find their place from their rank among all pieces sorted by length.
+find their place from their number among all pieces of their length, which
+takes counts per task and length, but no sort of the pieces.
 """
 
 from __future__ import annotations
 
+import uuid
 from bisect import bisect_left, insort
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.positions import rank_in_order
-from ..session import materialize
+from ..session import join_lookup
 from .encoding import encoder
-from .tables import slices
+from .tables import slices, written
 
 MAX_TOKENS = 1024
 
@@ -35,8 +36,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens:
     def run(batches):
         for part in slices(batches):
             rows = []
-            for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                ids = encoder(tokenizer_path).encode(text, end_id)
+            found = encoder(tokenizer_path).encode(part.column(1).to_pylist(), end_id)
+            for doc_id, ids in zip(part.column(0).to_pylist(), found):
                 first = len(ids) % max_tokens or max_tokens
                 cuts = [0, *range(first, len(ids) + 1, max_tokens)]
                 rows += [(doc_id, i, a, b - a, ids[a:b].tobytes())
@@ -142,26 +143,57 @@ def pack(pieces: DataFrame, max_tokens: int = MAX_TOKENS) -> DataFrame:
     has no gap before its last token. Repeated rows are packed like any
     others; an empty table gives an empty result.
     """
-    # The sort reads its input twice; the texts are encoded once.
-    ranked = materialize(rank_in_order(materialize(pieces), ["length", "doc_id", "piece"], rank_col="_rank"))
+    fields = {f.name: f for f in pieces.schema.fields}
+    at = f"at_{uuid.uuid4().hex[:8]}"  # cannot clash with a column of the pieces
+    numbered = written(pieces.mapInArrow(_number(at), T.StructType(
+        [*fields.values(), T.StructField(at, T.StructType.fromDDL("part long, nth long"))])), "pieces")
+    # At most `max_tokens` rows a task: where its pieces of each length begin among all of that length.
+    per_part = numbered.groupBy(F.col(f"{at}.part").alias(f"{at}_part"), F.col("length").alias(f"{at}_length")
+                                ).agg(F.count(F.lit(1)).alias(f"{at}_n"))
     counts = np.zeros(max_tokens + 1, dtype=np.int64)
-    for row in ranked.groupBy("length").count().collect():
-        counts[row["length"]] = row["count"]
+    for length, n in per_part.groupBy(f"{at}_length").agg(F.sum(f"{at}_n")).toLocalIterator():
+        counts[length] = n
+    first_of_length = np.cumsum(counts) - counts
     spark = pieces.sparkSession
     places = spark.sparkContext.broadcast(_places(plan_sequences(counts, max_tokens)))
+    earlier = Window.partitionBy(f"{at}_length").orderBy(f"{at}_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = per_part.select(f"{at}_part", f"{at}_length", F.coalesce(F.sum(f"{at}_n").over(earlier), F.lit(0)).alias(f"{at}_n"))
+    placed = join_lookup(numbered, starts, (F.col(f"{at}.part") == F.col(f"{at}_part")) & (
+        F.col("length") == F.col(f"{at}_length")))
 
     def run(batches):
         first_rank, sequence, offset = places.value
         for batch in batches:
-            rank = batch.column(batch.schema.get_field_index("_rank")).to_numpy() - 1
+            length, nth = (batch.column(i).to_numpy() for i in (-2, -1))
+            rank = first_of_length[length] + nth
             at = np.searchsorted(first_rank, rank, side="right") - 1
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(sequence[at] + rank - first_rank[at]), pa.array(offset[at])],
-                names=[*batch.schema.names[:-1], "sequence_id", "offset"])
+                [*batch.columns[:-2], pa.array(sequence[at] + rank - first_rank[at]), pa.array(offset[at])],
+                names=[*batch.schema.names[:-2], "sequence_id", "offset"])
 
-    fields = [*pieces.schema.fields, T.StructField("sequence_id", T.LongType()),
-              T.StructField("offset", T.LongType())]
-    return ranked.select(*pieces.columns, "_rank").mapInArrow(run, T.StructType(fields))
+    return placed.select(*pieces.columns, F.col("length").alias(f"{at}_length"), (F.col(f"{at}.nth") + F.col(f"{at}_n")).alias(f"{at}_n")
+                         ).mapInArrow(run, T.StructType([*fields.values(), T.StructField("sequence_id", T.LongType()),
+                                                         T.StructField("offset", T.LongType())]))
+
+
+def _number(name: str):
+    """A pass that adds a struct `name`: the task's number, and how many pieces of a row's length it had before."""
+
+    def run(batches):
+        from pyspark import TaskContext
+        part, seen = TaskContext.get().partitionId(), np.zeros(0, dtype=np.int64)
+        for batch in batches:
+            length = batch.column(batch.schema.get_field_index("length")).to_numpy()
+            order = np.argsort(length, kind="stable")
+            here = np.bincount(length, minlength=len(seen))
+            seen = np.append(seen, np.zeros(len(here) - len(seen), dtype=np.int64))
+            nth = np.empty(len(length), dtype=np.int64)
+            nth[order] = np.arange(len(length)) - (np.cumsum(here) - here - seen)[length[order]]
+            seen += here
+            place = pa.StructArray.from_arrays([pa.array(np.full(len(nth), part)), pa.array(nth)], names=["part", "nth"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, place], names=[*batch.schema.names, name])
+
+    return run
 
 
 def _places(plan: list[tuple[tuple[int, ...], int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

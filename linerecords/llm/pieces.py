@@ -21,6 +21,7 @@ from functools import cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -67,6 +68,8 @@ class PieceLattice:
             self._matches.add_word(self._bytes[i].decode("latin-1"), i)
         self._matches.make_automaton()
         self._size = np.array([len(b) for b in self._bytes])
+        self._joined = np.frombuffer(b"".join(self._bytes), dtype=np.uint8)
+        self._begin = np.cumsum(self._size) - self._size
         self._max = max_places
         self._forget()
 
@@ -165,11 +168,15 @@ class PieceLattice:
         return [None if t is None else part
                 for t, part in zip(texts, np.split(found[order], cuts))]
 
-    def decode(self, ids: np.ndarray | None) -> str | None:
-        """The text that gave these ids."""
-        if ids is None:
-            return None
-        return b"".join(map(self._bytes.__getitem__, ids))[1:].decode("utf-8", "replace")
+    def decode(self, ids: np.ndarray, starts: np.ndarray) -> list[str]:
+        """The texts that gave these ids; text i has ids `starts[i]` to `starts[i + 1]` - 1."""
+        size = self._size[ids]
+        ends = np.cumsum(size)
+        # Each byte's place in the joined pieces: where its piece begins there, plus how far into it.
+        place = np.arange(int(size.sum())) + np.repeat(self._begin[ids] - ends + size, size)
+        joined = self._joined[place].tobytes()
+        cuts = np.append(0, ends)[starts].tolist()
+        return [joined[a:b][1:].decode("utf-8", "replace") for a, b in zip(cuts, cuts[1:])]
 
 
 @cache
@@ -201,8 +208,11 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
 
     def run(batches):
         for part in slices(batches):
-            texts = [_lattice(model_path, 1.0).decode(ids.as_py()) for ids in part.column(1)]
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, type=pa.string())],
+            lists = part.column(1)
+            starts = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy()))
+            texts = _lattice(model_path, 1.0).decode(lists.flatten().to_numpy(), starts)
+            none = lists.is_null().to_numpy(zero_copy_only=False)
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, type=pa.string(), mask=none)],
                                              names=["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")

@@ -36,18 +36,36 @@ NO_ID = np.iinfo(np.int64).min
 TAIL = 6 * 8 + 1
 
 
+def _places(bits: int) -> list[tuple[int, int, np.uint64, np.uint64]]:
+    """For each of 64 ids, which fill `bits` words of 64 bits: its number, first
+    word, and shifts for the part in that word and for the rest in the next."""
+    return [(k, k * bits // 64, np.uint64(k * bits % 64), np.uint64(64 - k * bits % 64)) for k in range(64)]
+
+
 def pack(ids: np.ndarray, bits: int) -> bytes:
     """Ids in `bits` bits each, without gaps."""
-    rows = np.unpackbits(np.ascontiguousarray(ids, dtype="<u4").view(np.uint8).reshape(-1, 4),
-                         axis=1, bitorder="little")[:, :bits]
-    return np.packbits(rows, bitorder="little").tobytes()
+    rows = np.zeros((-(-len(ids) // 64), 64), dtype=np.uint64)
+    rows.ravel()[:len(ids)] = ids
+    words = np.zeros((len(rows), bits), dtype="<u8")
+    for k, word, low, high in _places(bits):
+        words[:, word] |= rows[:, k] << low
+        if high < bits:
+            words[:, word + 1] |= rows[:, k] >> high
+    return words.tobytes()[:-(-len(ids) * bits // 8)]
 
 
 def unpack(packed: np.ndarray, bits: int, count: int) -> np.ndarray:
     """The first `count` ids of a packed block."""
-    rows = np.zeros((count, 32), dtype=np.uint8)
-    rows[:, :bits] = np.unpackbits(packed, bitorder="little", count=count * bits).reshape(count, bits)
-    return np.packbits(rows, axis=1, bitorder="little").view("<u4").ravel()
+    content = np.zeros((-(-count // 64), bits), dtype="<u8")
+    content.view(np.uint8).ravel()[:len(packed)] = packed
+    rows = np.empty((len(content), 64), dtype="<u4")
+    mask = np.uint64((1 << bits) - 1)
+    for k, word, low, high in _places(bits):
+        part = content[:, word] >> low
+        if high < bits:
+            part |= content[:, word + 1] << high
+        rows[:, k] = part & mask
+    return rows.ravel()[:count]
 
 
 class TokenFile:
@@ -98,8 +116,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
             return pa.RecordBatch.from_arrays([pa.array(blocks, type=pa.binary())], names=["value"])
 
         for part in slices(batches):
-            for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                ids = encode.encode(text, end_id)
+            for doc_id, ids in zip(part.column(0).to_pylist(), encode.encode(part.column(1).to_pylist(), end_id)):
                 doc_ids.append(NO_ID if doc_id is None else doc_id)
                 lengths.append(len(ids))
                 waiting.append(ids)

@@ -25,10 +25,10 @@ def _crc(ids):
 @pytest.mark.parametrize("path", [WORDS, BYTES])
 def test_encoding_by_pieces_gives_the_ids_of_the_whole_text(path):
     whole, fast = Tokenizer.from_file(path), TextEncoder(path, max_pieces=50)
-    whole.encode_special_tokens = True
-    odd = ["a  b", "　　 x", "a \x1d b", "it's  's <|endoftext|> x", "É ́", " ", "\n\n a"]
-    for text in [*odd, *(t or "" for _, t in documents())]:
-        assert fast.encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids
+    odd = ["a  b", "　　 x", "a \x1d b", "it's  's <|endoftext|> x", "a  <|endoftext|>b <|startoftext|>", "É ́", " ", "\n\n a"]
+    texts = [*odd, *(t for _, t in documents())] * 2
+    for text, ids in zip(texts, fast.encode(texts), strict=True):
+        assert ids.tolist() == whole.encode(text or "", add_special_tokens=False).ids
 
 
 def test_token_files_hold_all_ids_in_order(spark, docs, empty, tmp_path):
@@ -81,14 +81,18 @@ def test_packed_sequences_hold_every_piece_once(docs, empty):
     for r in found:
         assert len(r.ids) == 4 * r.length and r.length <= 64 and (r.piece == 0 or r.length == 64)
         sequences[r.sequence_id].append((r.offset, r.length))
-        texts[r.doc_id, r.start].append(r.ids)
+        texts[r.doc_id].append((r.start, r.ids))
     for places in sequences.values():
         places.sort()
         assert [p for p, _ in places] == [0, *np.cumsum([n for _, n in places])[:-1]]
     total = sum(r.length for r in found)
     assert len(sequences) <= 1.02 * total / 64 + 1
-    whole = Tokenizer.from_file(BYTES)
-    assert total == sum(len(whole.encode(t or "", add_special_tokens=False).ids) + 1 for _, t in documents())
+    whole, expected = Tokenizer.from_file(BYTES), defaultdict(list)
+    for doc_id, text in documents():
+        ids = np.array([*whole.encode(text or "", add_special_tokens=False).ids, 2], dtype="<u4")
+        cuts = [0, *range(len(ids) % 64 or 64, len(ids) + 1, 64)]
+        expected[doc_id] += [(a, ids[a:b].tobytes()) for a, b in zip(cuts, cuts[1:])]
+    assert {i: sorted(t) for i, t in texts.items()} == {i: sorted(t) for i, t in expected.items()}
     assert packing.pack(packing.token_pieces(empty, BYTES, 2)).count() == 0
 
 

@@ -1,8 +1,13 @@
 """What the stages of the corpus pipeline keep, on made-up texts."""
 
+from collections import Counter
+
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
-from .made import prose
+from .made import changed, prose
 
 
 def _kept(spark, rows):
@@ -32,3 +37,32 @@ def test_rows_with_equal_or_no_ids_are_told_apart(spark, tmp_path):
             found = [(r.doc_id, r.text) for r in table.collect()]
             assert sorted(found, key=repr) == sorted([(1, first), (1, second), (None, third)], key=repr)
     assert table.count() == 3
+
+
+@pytest.fixture
+def table(spark):
+    """Made-up documents: one text, a copy, a near copy, a shared passage, rows to drop; clashing column names."""
+    passage = prose(70, 40)
+    texts = [prose(0, 200), prose(0, 200), changed(prose(0, 200), 180), f"{prose(1, 90)} {passage}", f"{passage} {prose(2, 90)}",
+             None, "", "12 !", prose(3, 3000)]
+    frame = spark.createDataFrame([(i, t, "aa", "x") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    for name in ("text_key", "row_id", "key", "part", "nth", "_rank"):
+        frame = frame.withColumn(name, F.lit("x"))
+    return frame
+
+
+def test_all_stages_together(spark, table, tmp_path):
+    table.write.parquet(f"{tmp_path}/documents.parquet")
+    found = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    # Ids in the packed pieces are those of rows; the last stage has a piece of every text that stayed.
+    assert len({r.doc_id for r in found}) == 4
+    places = Counter()
+    for r in found:
+        places[r.sequence_id] += r.length
+        assert r.offset + r.length <= 1024
+    assert len(places) == -(-sum(places.values()) // 1024)
+
+
+def test_an_empty_table_gives_an_empty_result(spark, table, tmp_path):
+    table.filter("false").write.parquet(f"{tmp_path}/documents.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
