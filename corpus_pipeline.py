@@ -3,8 +3,10 @@
 `STAGES` run in order; each takes the documents its predecessor kept, which
 are written as Parquet and read again in between, so a lost executor costs
 one stage at most. All stages but the last return the columns of documents and
-`row_id`, a number of the row's own in the order of `doc_id`: ids may repeat or
-be missing, and each row stays or goes by itself.
+`__corpus_row`, a number of the row's own in the order of `doc_id`: ids may repeat
+or be missing, and each row stays or goes by itself. No other name is reserved, so
+documents may have any further columns. Rows with null or empty texts go in the first
+stage; a table without rows gives an empty result. No stage cuts long texts short.
 """
 
 from __future__ import annotations
@@ -23,11 +25,11 @@ from linerecords.session import scratch_path
 MIN_LANGUAGE_SCORE = 0.1
 ENOUGH_LETTERS = 100
 END_ID = 2
-ROW = "row_id"
+ROW = "__corpus_row"
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """Rows with `row_id`, by `doc_id` (missing ones last), then text. It holds once written."""
+    """Rows with `__corpus_row`, by `doc_id` (missing ones last), then text. It holds once written."""
     return docs.orderBy(F.col("doc_id").asc_nulls_last(), "text").withColumn(ROW, F.monotonically_increasing_id())
 
 
@@ -42,10 +44,10 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     if not profiles:
         return numbered(some)
     # The decision depends on the text alone, so it is found again by the text.
-    long = some.filter(letters >= ENOUGH_LETTERS).withColumn("text_key", F.xxhash64("text"))
-    found = language.identify(long, profiles, "text_key").filter(F.col("score") >= MIN_LANGUAGE_SCORE)
+    long, key = some.filter(letters >= ENOUGH_LETTERS), F.xxhash64("text")
+    found = language.identify(long.select(key.alias("key"), "text"), profiles, "key")
     return numbered(some.filter(letters < ENOUGH_LETTERS).unionByName(
-        keep_ids(long, found, "text_key").drop("text_key")))
+        keep_ids(long, found.filter(F.col("score") >= MIN_LANGUAGE_SCORE), key)))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
