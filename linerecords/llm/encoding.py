@@ -22,7 +22,7 @@ TOGETHER = 64
 # Texts looked up at once: their pieces then stay in the processor's cache.
 TEXTS = 64
 # Remembered pieces of a generation, at about 240 bytes each; two generations are held.
-MAX_PIECES = 200_000
+MAX_PIECES = 100_000
 PIECE = re.compile(rb"\s*\S+|\s+")
 
 
