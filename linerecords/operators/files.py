@@ -26,14 +26,15 @@ from .records import parse_records
 from .sizing import shard_number, with_byte_offsets, within_budget
 
 
-def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+def scan_lines(spark: SparkSession, path: str, keep_mark: bool = False) -> DataFrame:
     """Lines of one text file in file order: line_no (from 1), line.
 
-    Only LF ends a line; a leading U+FEFF is not part of line 1. The file
-    is read in parallel blocks without cutting a line. A folder of part
-    files, as the writers here leave it, is one file.
+    Only LF ends a line; a leading U+FEFF is not part of line 1 unless
+    `keep_mark` is set, as for files written here. The file is read in parallel
+    blocks without cutting a line. A folder of part files, as the writers here
+    leave it, is one file.
     """
-    return scan_file(spark, path)
+    return scan_file(spark, path, keep_mark)
 
 
 def _write_ordered(df: DataFrame, order: Sequence[str | Column], path: str, ordered: bool) -> Observation:
@@ -68,7 +69,7 @@ def write_lines(df: DataFrame, path: str, order: Sequence[str | Column] = ("line
 
     The output replaces `path` when complete. By default it is a folder of
     part files that, joined in name order, are the file; `single_file`
-    joins them into one file, which is serial by nature. `ordered=True`
+    joins them into one file without sending them through the driver. `ordered=True`
     says the rows already lie in `order`, partitions and rows within them,
     as a ranked sort leaves them. Returns lines, bytes, seconds and bytes per second.
     """
@@ -82,7 +83,9 @@ def sort_file(spark: SparkSession, src: str, dst: str, single_file: bool = False
               compat: bool = False) -> dict:
     """Sort the record file `src` into `dst` by string bytes, then number.
 
-    Every line is kept once per occurrence and written unchanged. A
+    Every line is kept once per occurrence and written unchanged, a leading
+    U+FEFF included. With `single_file`, the new file takes the place of an old
+    one in one step and nothing else is left behind. A
     malformed line fails the job, naming the line. `compat=True` uses
     compat order (see `functions.ordering`). `dst` may equal `src`; a folder containing
     `src` is refused. Returns lines, bytes, seconds and bytes per second.

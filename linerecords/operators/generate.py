@@ -12,10 +12,10 @@ more draws, so values repeat and a pool size bounds the distinct values.
 Fully random mode draws each row's values from its own id. Pools are
 never stored: an entry is recomputed from its index.
 
-Work is split into blocks of `BLOCK_ROWS` consecutive ids. A block is one
-small row of a DataFrame; Spark spreads blocks over tasks, and each task
-turns a block into its rows (or just its byte total) with one vectorized
-NumPy pass inside `mapInArrow`.
+Work is split into blocks of `BLOCK_ROWS` consecutive ids. The blocks of all
+requests are numbered through in one `spark.range`, so they need no list, no
+shuffle and no sort; each task turns its blocks into their rows (or just their
+byte totals) with one vectorized NumPy pass inside `mapInArrow`.
 
 Byte cut: a line is kept exactly while the bytes before it are below the
 requested size. Block byte totals need only the numbers and the string
@@ -26,7 +26,7 @@ rows are ever generated.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -132,10 +132,10 @@ def _block_ids(block: int, limit: int | None = None) -> np.ndarray:
 _PLAN_FIELDS = ["request_id", "block", "seed", *PARAMS]
 
 
-def _block_totals(batches):
+def _block_totals(blocks: Iterable[dict]):
     """Per block: request_id, block, block_bytes."""
     rid, blk, tot = [], [], []
-    for r in _rows_of(batches, _PLAN_FIELDS):
+    for r in blocks:
         rid.append(r["request_id"])
         blk.append(r["block"])
         tot.append(int(line_sizes(r, _block_ids(r["block"])).sum()))
@@ -162,9 +162,9 @@ def _block_cut(batches):
             names=["request_id", "n_rows", "n_bytes"])
 
 
-def _block_rows(batches):
+def _block_rows(blocks: Iterable[dict]):
     """Every row of every block: request_id, id, num, text."""
-    for r in _rows_of(batches, _PLAN_FIELDS + ["n_rows"]):
+    for r in blocks:
         ids = _block_ids(r["block"], r["n_rows"])
         if len(ids) == 0:
             continue
@@ -177,24 +177,27 @@ def _block_rows(batches):
                 names=["request_id", "id", "num", "text"])
 
 
-def _expand_blocks(reqs: DataFrame, first: str, count: str) -> DataFrame:
-    """One row per block of each request: blocks [first, first + count)."""
-    return (reqs.withColumn("block", F.explode(F.sequence(F.col(first), F.col(first) + F.col(count) - 1)))
-            .drop(first, count))
+def _over_blocks(spark: SparkSession, requests: list[dict], make, schema) -> DataFrame:
+    """What `make` yields for the blocks of all requests, in request and block order.
 
+    A request asks for `count` blocks from block `first` on. Partitions hold
+    consecutive blocks, so rows made from them lie in order. The requests go to
+    every task: a few numbers each, and each has a file of its own to be written.
+    """
+    counts = np.array([r["count"] for r in requests], dtype=np.int64)
+    ends = np.cumsum(counts)
+    total = int(counts.sum())
 
-def _spread(spark: SparkSession, blocks: DataFrame, n_blocks: int, ordered: bool = True) -> DataFrame:
-    """Spread block rows over tasks, in (request, block) order when
-    `ordered` (rows are then made in id order, part files in order).
+    def run(batches):
+        def blocks():
+            for batch in batches:
+                for number in batch.column(0).to_pylist():
+                    i = int(np.searchsorted(ends, number, side="right"))
+                    yield {**requests[i], "block": number - int(ends[i] - counts[i]) + requests[i]["first"]}
+        return make(blocks())
 
-    The count of partitions is fixed from the number of blocks, so adaptive
-    execution does not fold these tiny rows into one task.
-    """
-    width = max(spark.sparkContext.defaultParallelism, math.ceil(n_blocks / BLOCKS_PER_TASK), 1)
-    if not ordered:
-        return blocks.repartition(width)
-    return (blocks.repartitionByRange(width, "request_id", "block")
-            .sortWithinPartitions("request_id", "block"))
+    width = max(spark.sparkContext.defaultParallelism, math.ceil(total / BLOCKS_PER_TASK), 1)
+    return spark.range(0, total, 1, min(width, max(total, 1))).mapInArrow(run, schema)
 
 
 _TOTALS_SCHEMA = "request_id long, block long, block_bytes long"
@@ -237,33 +240,25 @@ def plan_row_counts(spark: SparkSession, reqs: DataFrame) -> DataFrame:
     row per request. Returns request_id, n_rows, n_bytes for requests with
     a positive size, persisted (one small row per request). Block totals are measured from an
     estimate of the block count; a request that falls short is extended
-    by as many blocks again and measured again. Only a block count comes
-    back to the driver.
+    by as many blocks again and measured again. The driver sees one row per
+    request.
     """
     base = reqs.select("request_id", "seed", "size_bytes", *PARAMS).filter(F.col("size_bytes") > 0)
-    mean = F.expr("""
-        (CASE WHEN max_num < 10 THEN 1.0 ELSE log10(max_num + 1.0) END) + (1 + max_str_len) / 2.0 + 3""")
-    todo = (base.withColumn("first", F.lit(0).cast("long"))
-            .withColumn("count", F.greatest(F.lit(1).cast("long"),
-                        F.ceil(F.col("size_bytes") * 1.05 / mean / BLOCK_ROWS).cast("long") + 1)))
+    todo = [{**r.asDict(), "first": 0} for r in base.collect()]
+    for r in todo:
+        digits = 1.0 if r["max_num"] < 10 else math.log10(r["max_num"] + 1.0)
+        r["count"] = math.ceil(r["size_bytes"] * 1.05 / (digits + (1 + r["max_str_len"]) / 2 + 3) / BLOCK_ROWS) + 1
     measured: DataFrame | None = None
-    while True:
-        plan = todo.select("request_id", "seed", *PARAMS, "first", "count")
-        n_blocks = plan.agg(F.sum("count")).first()[0] or 0
-        if n_blocks == 0:
-            break
-        blocks = _spread(spark, _expand_blocks(plan, "first", "count"), n_blocks, ordered=False)
-        part = blocks.mapInArrow(_block_totals, _TOTALS_SCHEMA)
+    while todo:
+        part = _over_blocks(spark, todo, _block_totals, _TOTALS_SCHEMA)
         # One small row per block: kept in memory for the few steps below,
-        # and recomputed from the block list if an executor is lost.
+        # and recomputed from the block numbers if an executor is lost.
         measured = (part if measured is None else measured.unionByName(part)).persist()
-        todo = (measured.groupBy("request_id")
-                .agg(F.sum("block_bytes").alias("total"), F.max("block").alias("last"),
-                     F.count(F.lit(1)).alias("n"))
-                .join(base, "request_id")
-                .filter(F.col("total") < F.col("size_bytes"))
-                .select("request_id", "seed", *PARAMS, (F.col("last") + 1).alias("first"),
-                        F.col("n").cast("long").alias("count")))
+        totals = {r.request_id: r.total for r in measured.groupBy("request_id").agg(
+            F.sum("block_bytes").alias("total")).collect()}
+        # A request that falls short gets as many blocks again.
+        todo = [{**r, "first": r["first"] + r["count"], "count": r["first"] + r["count"]} for r in todo
+                if totals[r["request_id"]] < r["size_bytes"]]
     if measured is None:
         return spark.createDataFrame([], _CUT_SCHEMA)
     crossing = (_block_starts(measured, base.select("request_id", "size_bytes"))
@@ -279,17 +274,11 @@ def generate_rows(spark: SparkSession, reqs: DataFrame) -> DataFrame:
     """Generated lines of each request: request_id, id, num, text, line.
 
     `reqs` carries request_id, seed, n_rows and the generator parameters.
-    Blocks are range-partitioned by (request, block) and each makes its
-    rows in id order, so partitions and the rows inside them follow id
-    order.
+    Partitions and the rows inside them follow the order of requests and ids.
     """
-    sized = (reqs.filter(F.col("n_rows") > 0)
-             .withColumn("_nb", F.expr(f"(n_rows + {BLOCK_ROWS - 1}) div {BLOCK_ROWS}"))
-             .withColumn("_b0", F.lit(0).cast("long")))
-    n_blocks = sized.agg(F.sum("_nb")).first()[0] or 0
-    blocks = _spread(spark, _expand_blocks(sized, "_b0", "_nb")
-                     .select("request_id", "block", "seed", *PARAMS, "n_rows"), n_blocks)
-    rows = blocks.mapInArrow(_block_rows, _ROWS_SCHEMA)
+    wanted = reqs.filter(F.col("n_rows") > 0).select("request_id", "seed", *PARAMS, "n_rows").orderBy("request_id")
+    requests = [{**r.asDict(), "first": 0, "count": -(-r.n_rows // BLOCK_ROWS)} for r in wanted.collect()]
+    rows = _over_blocks(spark, requests, _block_rows, _ROWS_SCHEMA)
     return rows.withColumn("line", F.concat(F.col("num").cast("string"), F.lit(". "), F.col("text")))
 
 

@@ -3,20 +3,25 @@ the published benchmark workload (generate, then sort)."""
 
 from __future__ import annotations
 
+import logging
 import time
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.records import format_line, line_bytes
+from ..operators import files
 from ..operators.generate import PARAMS, generate_rows, plan_row_counts
 from ..operators.positions import rank_in_order
 from ..operators.validate import check_gen_requests
 from ..session import scratch_path
-from ..sources.textio import publish_groups, write_grouped_lines
+from ..sources.textio import publish_groups, scan_files, write_grouped_lines
 from .common import table
 from .jobs import store_path
 
+log = logging.getLogger(__name__)
+
 
 def validate_gen_requests(spark: SparkSession, root: str) -> DataFrame:
     """Every generation request, whether it may run, and the first reason not."""
@@ -50,7 +55,6 @@ def generated_lines(spark: SparkSession, reqs: DataFrame) -> DataFrame:
 
 def _winners(reqs: DataFrame) -> list[tuple[int, str]]:
     """The request that writes each target: the latest submitted."""
-    from pyspark.sql import Window
     w = Window.partitionBy("dst_path").orderBy(F.col("submitted_at").desc(), F.col("request_id").desc())
     return [(r.request_id, r.dst_path) for r in
             reqs.withColumn("_r", F.row_number().over(w)).filter("_r = 1").toLocalIterator()]
@@ -91,6 +95,64 @@ def run_gen_requests(spark: SparkSession, root: str) -> DataFrame:
                          "max_line_bytes")
 
 
+def write_requested_files(spark: SparkSession, requests: DataFrame, store_root: str, at_once: int = 4) -> list[dict]:
+    """Write each request's file to its target under `store_root`, `at_once` at a time.
+
+    Of requests that share a target, the last submitted one is written. Every
+    file is a Spark job of its own, which reports its own time: request_id,
+    path, lines, bytes, seconds and bytes_per_second.
+    """
+    last = Window.partitionBy("dst_path").orderBy(F.col("submitted_at").desc(), F.col("request_id").desc())
+    wanted = requests.withColumn("_nth", F.row_number().over(last)).filter("_nth = 1").collect()
+
+    def write(r: Row) -> dict:
+        path = store_path(store_root, r.dst_path)
+        done = files.generate_file(spark, path, r.size_bytes, single_file=True, seed=r.seed, **{p: r[p] for p in PARAMS})
+        log.info("%s: %d lines, %d bytes, %.1f s, %.0f bytes a second", path, *(
+            done[k] for k in ("lines", "bytes", "seconds", "bytes_per_second")))
+        return {"request_id": r.request_id, "path": path, **done}
+
+    with ThreadPoolExecutor(at_once) as pool:
+        return list(pool.map(write, wanted))
+
+
+def generate_file(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid request's file, written and read back: request_id, pos, line."""
+    made = write_requested_files(spark, valid_requests(spark, root), scratch_path(spark, "store"))
+    if not made:
+        return spark.createDataFrame([], "request_id long, pos long, line string")
+    return scan_files(spark, {r["request_id"]: r["path"] for r in made}, "request_id").select(
+        "request_id", F.col("line_no").alias("pos"), "line")
+
+
+def _large_files(spark: SparkSession, root: str) -> DataFrame:
+    return table(spark, root, "large_file_requests").withColumn("full_random", F.lit(False))
+
+
+def _timed(spark: SparkSession, reports: list[dict]) -> DataFrame:
+    """One row per report: request_id, sizes, whole milliseconds and bytes per second."""
+    rows = []
+    for r in reports:
+        ms = max(1, round(1000 * r["seconds"]))
+        rows.append((r["request_id"], r["lines"], r["bytes"], ms, 1000 * r["bytes"] / ms))
+    return spark.createDataFrame(rows, "request_id long, n_lines long, n_bytes long, elapsed_ms long, bytes_per_second double")
+
+
+def generate_file_throughput(spark: SparkSession, root: str) -> DataFrame:
+    """Generate every large requested file as one file, one after another, and time each."""
+    return _timed(spark, write_requested_files(spark, _large_files(spark, root), scratch_path(spark, "store"), at_once=1))
+
+
+def sort_file_single_output(spark: SparkSession, root: str) -> DataFrame:
+    """Sort every large requested file into one file, and time the sort alone."""
+    store = scratch_path(spark, "store")
+    targets = {r.request_id: store_path(store, r.sorted_path) for r in _large_files(spark, root).collect()}
+    reports = [{"request_id": r["request_id"], **files.sort_file(spark, r["path"], targets[r["request_id"]], single_file=True)}
+               for r in write_requested_files(spark, _large_files(spark, root), store, at_once=1)]
+    return _timed(spark, reports).select("request_id", F.lit(1).cast("long").alias("n_files"), "n_lines", "n_bytes",
+                                         "elapsed_ms", "bytes_per_second")
+
+
 def generate_and_sort(spark: SparkSession, root: str, store_root: str) -> tuple[DataFrame, DataFrame]:
     """The benchmark workload: generate each valid non-empty request, write
     it, sort its lines and write the sorted file beside it (`.sorted`).

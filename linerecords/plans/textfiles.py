@@ -21,7 +21,7 @@ def write_lines(spark: SparkSession, root: str) -> DataFrame:
     checkpoint folder, then read back in written order: file_id, pos, line."""
     target = scratch_path(spark, "written")
     write_file_lines(lines(spark, root), target)
-    back = scan_grouped(spark, target, "file_id")
+    back = scan_grouped(spark, target, "file_id", keep_mark=True)
     return back.select("file_id", F.col("line_no").alias("pos"), "line")
 
 

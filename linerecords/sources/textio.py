@@ -5,9 +5,14 @@ in parallel without cutting a line. Only LF ends a line (`lineSep="\n"`), so
 a CR stays part of its line. The order of lines inside a file is recovered
 from the part file name, the block start and an id taken at the scan.
 
+The text reader drops a U+FEFF at the start of every file it reads, part files
+included; where bytes are missing, it is put back (`exact_lines`). One at the very
+start of a whole file is a byte-order mark, not text, unless `keep_mark` is set.
+
 Writing: lines are written by many tasks into part files of one folder per
 target; joined in part-number order the parts are the file. `single_file`
-joins them into one file afterwards, which is serial by nature.
+joins them into one file afterwards: by the storage itself where it can, else
+by tasks that each copy a range to its place. No content passes the driver.
 
 Paths are literal: glob characters are escaped, and a name starting with
 `_` or `.` is refused, since Hadoop listings hide such files.
@@ -18,12 +23,18 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.records import BOM, line_bytes, strip_bom
 from ..operators.positions import rank_in_order
+from ..session import join_lookup
 
+# Bytes a task copies at once when parts are joined.
+COPY_BYTES = 64 * 1024 * 1024
+COMPRESSED = r"\.(gz|bz2|zst|lz4|snappy|deflate)$"
 PART_NUMBER = r"part-(\d+)"
 _GLOB_CHARS = re.compile(r"([\\*?\[\]{}])")
 
@@ -52,6 +63,8 @@ class FileSystemOps:
     so they work on any storage the cluster's Hadoop configuration knows."""
 
     def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._gateway = spark.sparkContext._gateway
         self._jvm = spark.sparkContext._jvm
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
@@ -69,7 +82,12 @@ class FileSystemOps:
         p = self._path(path)
         self._fs(p).mkdirs(p)
 
+    def is_dir(self, path: str) -> bool:
+        p = self._path(path)
+        return bool(self._fs(p).getFileStatus(p).isDirectory()) if self.exists(path) else False
+
     def rename(self, src: str, dst: str) -> None:
+        """Move a file or folder to a free path."""
         s, d = self._path(src), self._path(dst)
         parent = d.getParent()
         if parent is not None:
@@ -77,6 +95,26 @@ class FileSystemOps:
         if not self._fs(s).rename(s, d):
             raise OSError(f"could not move {src} to {dst}")
 
+    def replace(self, src: str, dst: str) -> None:
+        """Move a file to `dst`, over a file that is there, in one call to the
+        storage: one step on HDFS; a local disk drops the old file just before."""
+        s, d = (self._path(p) for p in (src, dst))
+        s, d = (self._fs(p).makeQualified(p) for p in (s, d))
+        self._fs(d).mkdirs(d.getParent())
+        options = self._jvm.org.apache.hadoop.fs.Options.Rename
+        how = self._gateway.new_array(options, 1)
+        how[0] = options.OVERWRITE
+        self._jvm.org.apache.hadoop.fs.FileContext.getFileContext(d.toUri(), self._conf).rename(s, d, how)
+
+    def siblings(self, path: str, mark: str) -> list[str]:
+        """Paths beside `path` whose name continues its own with `mark`."""
+        p = self._path(path)
+        fs, parent = self._fs(p), p.getParent()
+        if parent is None or not fs.exists(parent):
+            return []
+        found = (st.getPath() for st in fs.listStatus(parent))
+        return sorted(f.toString() for f in found if f.getName().startswith(p.getName() + mark))
+
     def delete_own(self, path: str) -> None:
         """Remove a folder this run created (intermediate runs, staging)."""
         p = self._path(path)
@@ -95,52 +133,121 @@ class FileSystemOps:
                 names.append(st.getPath().toString())
         return sorted(names, key=part_order)
 
-    def concat(self, parts: Sequence[str], dst: str) -> None:
-        """Join files byte for byte into `dst`, a new file.
+    def concat(self, folder: str, dst: str) -> None:
+        """Join the part files of `folder`, made by this run, into the new file `dst`.
 
-        Streams the bytes through the calling JVM, one part after another.
+        Storage that joins files itself (HDFS) does so without copying. On a
+        shared file system tasks copy ranges to their places in parallel; a
+        repeated task writes the same bytes again. Elsewhere one task writes
+        all lines.
         """
+        parts = self.part_files(folder)
         d = self._path(dst)
         fs = self._fs(d)
-        out = fs.create(d, False)
-        try:
-            for part in parts:
-                s = self._path(part)
-                inp = self._fs(s).open(s)
-                try:
-                    self._jvm.org.apache.hadoop.io.IOUtils.copyBytes(inp, out, 1 << 20, False)
-                finally:
-                    inp.close()
-        finally:
-            out.close()
+        if len(parts) < 2:
+            if parts:
+                self.rename(parts[0], dst)
+            else:
+                fs.create(d, False).close()
+        elif fs.getScheme() == "hdfs":
+            rest = self._gateway.new_array(self._jvm.org.apache.hadoop.fs.Path, len(parts) - 1)
+            for i, part in enumerate(parts[1:]):
+                rest[i] = self._path(part)
+            fs.concat(self._path(parts[0]), rest)
+            self.rename(parts[0], dst)
+        elif fs.getScheme() == "file":
+            _copy_to_places(self._spark, [(self._local(p), int(fs.getFileStatus(self._path(p)).getLen())) for p in parts],
+                            self._local(d.toString()))
+        else:
+            lines = _file_rows(self._spark, escape_glob(folder))
+            one = f"{folder}.one"
+            (exact_lines(lines).repartition(1).sortWithinPartitions("_part", "_block", "_seq").select("line")
+             .write.option("lineSep", "\n").text(one))
+            self.rename(self.part_files(one)[0], dst)
+            self.delete_own(one)
+
+    def _local(self, path: str) -> str:
+        return self._path(path).toUri().getPath()
+
+
+def _copy_to_places(spark: SparkSession, parts: Sequence[tuple[str, int]], target: str) -> None:
+    """Tasks copy ranges of the parts into `target`, one after another by place."""
+    ranges, place = [], 0
+    for path, size in parts:
+        ranges += [(path, at, place + at, min(COPY_BYTES, size - at)) for at in range(0, size, COPY_BYTES)]
+        place += size
+    with open(target, "xb") as made:
+        made.truncate(place)
+
+    def copy(batches):
+        for batch in batches:
+            for path, start, to, size in zip(*(c.to_pylist() for c in batch.columns)):
+                with open(path, "rb") as source, open(target, "r+b") as out:
+                    source.seek(start)
+                    out.seek(to)
+                    while size:
+                        block = source.read(min(size, 1 << 20))
+                        if not block:
+                            raise OSError(f"{path} ended early")
+                        out.write(block)
+                        size -= len(block)
+            yield batch.slice(0, 0)
+
+    if ranges:
+        tasks = min(len(ranges), 4 * spark.sparkContext.defaultParallelism)
+        frame = spark.createDataFrame(ranges, "path string, start long, place long, size long")
+        frame.repartition(tasks).mapInArrow(copy, frame.schema).count()
+
+
+REPLACING, REPLACED = ".replacing-", ".replaced-"
+
+
+def finish_replacing(spark: SparkSession, path: str) -> None:
+    """Mend a replacement of the folder `path` that stopped half-way.
+
+    While a folder is replaced, the old one stands beside it under a name that
+    says so. If `path` is missing then, the old one moves back.
+    """
+    fs = FileSystemOps(spark)
+    for old in fs.siblings(path, REPLACING):
+        if fs.exists(path):
+            fs.rename(old, old.replace(REPLACING, REPLACED))
+        else:
+            fs.rename(old, path)
 
 
 def publish(spark: SparkSession, staged: str, dst: str, single_file: bool, run_id: str) -> None:
     """Move a finished staged folder to `dst`, replacing what was there only
-    now that the new output is complete; if the move fails, the old target is
-    put back. A replaced target is kept beside
-    the new one as `<dst>.replaced-<run id>`, never deleted. For one file,
-    the parts are joined into it and the staged parts, made by this run,
-    are removed."""
+    now that the new output is complete.
+
+    A file takes the place of an old file in one call, and nothing is left
+    over. A folder cannot be replaced in one step:
+    the old target moves beside it first, and is kept there as `<dst>.replaced-<run
+    id>`, never deleted. If the run stops in between, `finish_replacing` moves it
+    back, which every later read or write of the path by this library does.
+    """
     fs = FileSystemOps(spark)
+    finish_replacing(spark, dst)
+    source = staged
     if single_file:
-        joined = f"{staged}.joined"
-        fs.concat(fs.part_files(staged), joined)
-        source = joined
-    else:
-        if not fs.exists(staged):
-            fs.mkdirs(staged)
-        source = staged
-    replaced = f"{dst}.replaced-{run_id}" if fs.exists(dst) else None
-    if replaced:
-        fs.rename(dst, replaced)
+        source = f"{staged}.joined"
+        fs.concat(staged, source)
+        if not fs.is_dir(dst):
+            fs.replace(source, dst)
+            fs.delete_own(staged)
+            return
+    elif not fs.exists(staged):
+        fs.mkdirs(staged)
+    old = f"{dst}{REPLACING}{run_id}"
+    there = fs.exists(dst)
+    if there:
+        fs.rename(dst, old)
     try:
         fs.rename(source, dst)
-    except Exception:
-        if replaced:
-            fs.rename(replaced, dst)
-        raise
-    if single_file and fs.exists(staged):
+    finally:
+        if there:
+            finish_replacing(spark, dst)
+    if single_file:
         fs.delete_own(staged)
 
 
@@ -178,57 +285,88 @@ def publish_groups(spark: SparkSession, staging: str, key: str,
     return run_id
 
 
-def scan_text(spark: SparkSession, paths: Sequence[str], literal: bool = True) -> DataFrame:
-    """Read text files as (path, line_no, line), lines in file order.
+def _file_rows(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Lines as read, with where they stand: _path, _size (of the file), _part, _block, _seq, line."""
+    part = F.regexp_extract(F.col("_metadata.file_name"), PART_NUMBER, 1).try_cast("long")
+    return (spark.read.option("lineSep", "\n").text(paths)
+            .select(F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_size").alias("_size"),
+                    part.alias("_part"), F.col("_metadata.file_block_start").alias("_block"),
+                    F.monotonically_increasing_id().alias("_seq"), F.col("value").alias("line")))
+
 
-    A U+FEFF at the very start of a file is not part of line 1: the text
-    reader leaves it out.
+def exact_lines(rows: DataFrame) -> DataFrame:
+    """The rows of `_file_rows` with every byte of their files.
+
+    The reader drops a U+FEFF at the start of each file. Then the lines and their
+    LFs are at least two bytes shorter than the file (one may have no last LF).
+    One light pass adds up the bytes of each file; rows change only where some are missing.
     """
+    files = rows.groupBy("_path").agg(F.sum(line_bytes("line")).alias("_read"), F.max("_size").alias("_size"),
+                                      F.min(F.struct("_block", "_seq")).alias("_first"))
+    short = files.filter((F.col("_read") <= F.col("_size") - 2) & ~F.col("_path").rlike(COMPRESSED)).select(
+        F.col("_first._seq").alias("_seq"), F.lit(BOM).alias("_bom"))
+    if not short.head(1):
+        return rows
+    return join_lookup(rows, short, "_seq", "left").withColumn(
+        "line", F.concat(F.coalesce("_bom", F.lit("")), "line")).drop("_bom")
+
+
+def _text(keep_mark: bool) -> Column:
+    return F.col("line") if keep_mark else strip_bom("line", "line_no").alias("line")
+
+
+def scan_text(spark: SparkSession, paths: Sequence[str], literal: bool = True, keep_mark: bool = False) -> DataFrame:
+    """Read text files as (path, line_no, line), lines in file order."""
     if literal:
         for p in paths:
             check_readable(p)
         paths = [escape_glob(p) for p in paths]
-    raw = (spark.read.option("lineSep", "\n").text(list(paths))
-           .select(F.col("_metadata.file_path").alias("path"),
-                   F.col("_metadata.file_block_start").alias("_block"),
-                   F.monotonically_increasing_id().alias("_seq"),
-                   F.col("value").alias("line")))
-    ranked = rank_in_order(raw, ["_block", "_seq"], group=["path"], rank_col="line_no")
-    return ranked.select("path", "line_no", "line")
+    raw = exact_lines(_file_rows(spark, list(paths))).withColumnRenamed("_path", "path")
+    ranked = rank_in_order(raw.select("path", "_block", "_seq", "line"), ["_block", "_seq"], group=["path"], rank_col="line_no")
+    return ranked.select("path", "line_no", _text(keep_mark))
 
 
-def scan_file(spark: SparkSession, path: str) -> DataFrame:
+def scan_file(spark: SparkSession, path: str, keep_mark: bool = False) -> DataFrame:
     """Read one text file as (line_no, line), lines in file order.
 
     A folder of part files is one file: its parts follow each other by
     number, and lines are numbered across all of them.
     """
     check_readable(path)
-    part = F.regexp_extract(F.col("_metadata.file_name"), PART_NUMBER, 1).try_cast("long")
-    raw = (spark.read.option("lineSep", "\n").text(escape_glob(path))
-           .select(part.alias("_part"), F.col("_metadata.file_block_start").alias("_block"),
-                   F.monotonically_increasing_id().alias("_seq"), F.col("value").alias("line")))
-    return rank_in_order(raw, ["_part", "_block", "_seq"], rank_col="line_no").select("line_no", "line")
+    finish_replacing(spark, path)
+    raw = exact_lines(_file_rows(spark, escape_glob(path))).select("_part", "_block", "_seq", "line")
+    return rank_in_order(raw, ["_part", "_block", "_seq"], rank_col="line_no").select("line_no", _text(keep_mark))
+
+
+def scan_files(spark: SparkSession, paths: dict[int, str], key: str) -> DataFrame:
+    """Read several text files as (key, line_no, line), each named by its key, lines in file order.
+
+    For files whose lines begin with a number: a U+FEFF at the start of one is left out.
+    """
+    found = []
+    for value, path in paths.items():
+        check_readable(path)
+        found.append(_file_rows(spark, escape_glob(path)).withColumn(key, F.lit(value).cast("long")))
+    rows = reduce(DataFrame.unionByName, found).select(key, "_part", "_block", "_seq", "line")
+    return rank_in_order(rows, ["_part", "_block", "_seq"], group=[key], rank_col="line_no").select(key, "line_no", "line")
 
 
 def scan_text_unnumbered(spark: SparkSession, paths: Sequence[str], literal: bool = True) -> DataFrame:
     """Read text files as (path, scan_id, line) without numbering lines.
 
     `scan_id` is unique and follows file order within each split; it is
-    enough to tell equal lines apart, and costs no sort. The text reader
-    leaves out a U+FEFF at the start of a file.
+    enough to tell equal lines apart, and costs no sort. All bytes are kept.
     """
     if literal:
         for p in paths:
             check_readable(p)
+            finish_replacing(spark, p)
         paths = [escape_glob(p) for p in paths]
-    return (spark.read.option("lineSep", "\n").text(list(paths))
-            .select(F.col("_metadata.file_path").alias("path"),
-                    F.monotonically_increasing_id().alias("scan_id"),
-                    F.col("value").alias("line")))
+    return exact_lines(_file_rows(spark, list(paths))).select(
+        F.col("_path").alias("path"), F.col("_seq").alias("scan_id"), "line")
 
 
-def scan_grouped(spark: SparkSession, root: str, key: str) -> DataFrame:
+def scan_grouped(spark: SparkSession, root: str, key: str, keep_mark: bool = False) -> DataFrame:
     """Read a folder written by `write_grouped_lines` (or the staged files
     of many records files) as (key, line_no, line), lines in written order.
 
@@ -237,9 +375,10 @@ def scan_grouped(spark: SparkSession, root: str, key: str) -> DataFrame:
     part = F.regexp_extract(F.col("_metadata.file_name"), PART_NUMBER, 1).try_cast("long")
     # With a schema, keys keep their type however small they are, and an empty folder has columns.
     raw = (spark.read.schema(f"value string, `{key}` long").option("lineSep", "\n").text(root)
-           .select(F.col(key), part.alias("_file"),
-                   F.col("_metadata.file_block_start").alias("_block"),
+           .select(F.col(key), F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_size").alias("_size"),
+                   part.alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
                    F.monotonically_increasing_id().alias("_seq"),
                    F.col("value").alias("line")))
+    raw = exact_lines(raw).select(key, "_file", "_block", "_seq", "line")
     ranked = rank_in_order(raw, ["_file", "_block", "_seq"], group=[key], rank_col="line_no")
-    return ranked.select(key, "line_no", "line")
+    return ranked.select(key, "line_no", _text(keep_mark))

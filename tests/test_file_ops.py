@@ -47,15 +47,63 @@ def test_generate_then_sort_a_file(spark):
     assert done["lines"] == made["lines"] and done["bytes"] == made["bytes"]
 
 
-def test_sort_in_place_keeps_the_old_copy(spark):
+def test_sort_in_place_leaves_one_file(spark):
     folder = tempfile.mkdtemp(prefix="fileops-")
     src = os.path.join(folder, "f.txt")
     with open(src, "wb") as f:
         f.write(b"3. c\n1. a\r\n2. b")
     sort_file(spark, src, src, single_file=True)
     assert _read(src) == b"1. a\r\n2. b\n3. c\n"
-    kept = [n for n in os.listdir(folder) if n.startswith("f.txt.replaced-")]
-    assert len(kept) == 1
+    assert [n for n in os.listdir(folder) if not n.endswith(".crc")] == ["f.txt"]
+
+
+def test_a_mark_that_belongs_to_a_line_survives_in_any_part(spark, tmp_path):
+    # Made-up lines; those with U+FEFF come first of their part files.
+    lines = ["\ufeff1. a", "2. b", "\ufeff\ufeff3. c", "4. d", "\ufeff5. e"]
+    rows = spark.createDataFrame(list(enumerate(lines)), "n long, line string")
+    write_lines(rows.repartitionByRange(5, "n"), str(tmp_path / "parts"), ["n"], ordered=True)
+    assert len(list((tmp_path / "parts").glob("part-*"))) > 1
+    write_lines(rows, str(tmp_path / "one"), ["n"], single_file=True)
+    for name in ("parts", "one"):
+        assert [r.line for r in scan_lines(spark, str(tmp_path / name), keep_mark=True).orderBy("line_no").collect()] == lines
+        assert scan_lines(spark, str(tmp_path / name)).filter("line_no = 1").first().line == "1. a"
+        for target in ("again", "again"):
+            sort_file(spark, str(tmp_path / name), str(tmp_path / target), single_file=True)
+            found = (tmp_path / target).read_text().split("\n")[:-1]
+            assert found == sorted(lines, key=lambda x: (x.split(". ")[1], x)) and len(found) == 5
+            assert sorted(os.listdir(tmp_path))[0] == ".again.crc" or ".again.crc" not in os.listdir(tmp_path)
+
+
+def test_parts_are_joined_by_tasks(spark, tmp_path, monkeypatch):
+    from linerecords.sources import textio
+    monkeypatch.setattr(textio, "COPY_BYTES", 1000)
+    made = generate_file(spark, str(tmp_path / "parts"), 3_000_000, seed=3)
+    assert len(list((tmp_path / "parts").glob("part-*"))) > 1
+    for _ in range(2):  # the second replaces the first
+        assert generate_file(spark, str(tmp_path / "one"), 3_000_000, single_file=True, seed=3)["bytes"] == made["bytes"]
+    assert (tmp_path / "one").read_bytes() == _read(str(tmp_path / "parts"))
+
+
+def test_a_stop_between_two_moves_loses_nothing(spark, tmp_path, monkeypatch):
+    from linerecords.sources.textio import FileSystemOps
+    target = str(tmp_path / "folder")
+    generate_file(spark, target, 1000, seed=1)
+    before, moves, rename = _read(target), [], FileSystemOps.rename
+
+    def stops(self, src, dst):
+        moves.append(dst)
+        if len(moves) > 1:
+            raise KeyboardInterrupt
+        rename(self, src, dst)
+
+    monkeypatch.setattr(FileSystemOps, "rename", stops)
+    with pytest.raises(KeyboardInterrupt):
+        generate_file(spark, target, 1000, seed=2)
+    assert not os.path.exists(target)
+    monkeypatch.setattr(FileSystemOps, "rename", rename)
+    assert scan_lines(spark, target).count() == before.count(b"\n") and _read(target) == before
+    generate_file(spark, target, 1000, seed=2)
+    assert _read(target) != before
 
 
 def test_sort_refuses_a_folder_holding_the_source(spark):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from linerecords.operators.records import parse_records
 from linerecords.operators.sorting import sort_records
-from linerecords.sources.textio import (FileSystemOps, check_readable, publish, scan_text,
+from linerecords.sources.textio import (check_readable, publish, scan_text,
                                         write_grouped_lines)
 
 # File bytes are written from Latin-1 strings: one character per byte.
@@ -79,7 +79,7 @@ def test_large_file_keeps_line_order(spark):
     assert [r.line_no for r in got] == list(range(1, 20001))
 
 
-def test_publish_keeps_replaced_target(spark):
+def test_publish_replaces_a_file_in_one_step(spark):
     folder = tempfile.mkdtemp(prefix="textio-")
     dst = _write(folder, "out.txt", "old\n")
     staged = os.path.join(folder, "staged")
@@ -88,16 +88,25 @@ def test_publish_keeps_replaced_target(spark):
     publish(spark, staged, dst, single_file=True, run_id="r1")
     with open(dst) as f:
         assert f.read() == "new\n"
-    assert FileSystemOps(spark).exists(dst + ".replaced-r1")
+    assert os.listdir(folder) == ["out.txt"]
 
 
-def test_unnumbered_scan_strips_only_the_first_mark(spark):
+def test_publish_keeps_a_replaced_folder(spark, tmp_path):
+    for name in ("out", "staged"):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "part-0").write_text(name)
+    publish(spark, str(tmp_path / "staged"), str(tmp_path / "out"), single_file=False, run_id="r1")
+    assert (tmp_path / "out" / "part-0").read_text() == "staged"
+    assert (tmp_path / "out.replaced-r1" / "part-0").read_text() == "out"
+
+
+def test_unnumbered_scan_keeps_all_bytes(spark):
     from linerecords.sources.textio import scan_text_unnumbered
     folder = tempfile.mkdtemp(prefix="textio-")
     # Made-up file: a byte-order mark at the start and one inside line 3.
     src = _write(folder, "m.txt", "\xef\xbb\xbf1. a\n2. b\n\xef\xbb\xbf3. c\n")
     got = [r.line for r in scan_text_unnumbered(spark, [src]).orderBy("scan_id").collect()]
-    assert got == ["1. a", "2. b", "﻿3. c"]
+    assert got == ["\ufeff1. a", "2. b", "﻿3. c"]
 
 
 def test_part_files_are_ordered_by_number():
