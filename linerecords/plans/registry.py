@@ -96,24 +96,20 @@ FROM record_files GROUP BY path HAVING count(*) >= 2
 """
 
 
-def current_file_lines(record_files: DataFrame, file_lines: DataFrame) -> DataFrame:
-    """Lines of the current file at every path: path, file_id, line_no, line."""
-    cur = current_versions(record_files).select("path", "file_id")
-    return file_lines.join(cur, "file_id").select("path", "file_id", "line_no", "line")
-
-
 def merge_current_files(existing: DataFrame | None, record_files: DataFrame,
                         file_lines: DataFrame) -> DataFrame:
     """Merge newly registered files into a table of current lines by path:
     path, created_at, file_id, line_no, line.
 
     The file written last holds a path, whichever was registered first; all
-    lines of older versions go. Other paths keep their rows. Applying the
-    same input twice gives the same table. The new table is returned for the
-    caller to write.
+    lines of older versions go. Other paths keep their rows. A current file
+    without lines keeps one row, with a null line_no, so that no older upload
+    registered later takes its place. Applying the same input twice gives the
+    same table. The new table is returned for the caller to write.
     """
-    written = record_files.select("file_id", "created_at")
-    fresh = (current_file_lines(record_files, file_lines).join(written, "file_id")
+    current = current_versions(record_files).select("path", "file_id").join(
+        record_files.select("file_id", "created_at"), "file_id")
+    fresh = (current.join(file_lines, "file_id", "left")
              .select("path", "created_at", "file_id", "line_no", "line"))
     if existing is None:
         return fresh
@@ -136,7 +132,8 @@ def upsert_current_files(spark: SparkSession, root: str) -> DataFrame:
     again = merge_current_files(spark.read.parquet(target), files, lines(spark, root))
     second = scratch_path(spark, "current-files")
     again.write.mode("errorifexists").parquet(second)
-    return spark.read.parquet(second).select("path", "file_id", "line_no", "line")
+    return (spark.read.parquet(second).filter("line_no IS NOT NULL")
+            .select("path", "file_id", "line_no", "line"))
 
 
 UPSERT_CURRENT_FILES_SQL = """
