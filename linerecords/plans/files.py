@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.records import BOM, format_line, line_bytes
@@ -404,17 +404,28 @@ FROM record_files f JOIN stats s USING (file_id)
 
 
 HEAD_BUDGET = 1_000_000
+# Letters that tell string beginnings apart when bytes are added up by them.
+HEAD_LETTERS = 4
 SORTED_SHARD_BYTES = 16 * 1024 * 1024
 
 
-def _sorted_with_offsets(spark: SparkSession, root: str) -> DataFrame:
-    recs = records(spark, root).withColumn("n_bytes", line_bytes("line"))
-    return sort_op(recs, tiebreak=["file_id", "line_no"], size="n_bytes", offset_col="byte_offset")
+def _sorted_with_offsets(recs: DataFrame) -> DataFrame:
+    return sort_op(recs.withColumn("n_bytes", line_bytes("line")), tiebreak=["file_id", "line_no"], size="n_bytes", offset_col="byte_offset")
 
 
 def head_bytes_sorted(spark: SparkSession, root: str, budget: int = HEAD_BUDGET) -> DataFrame:
-    """The first `budget` bytes of the globally sorted records, whole lines."""
-    return within_budget(_sorted_with_offsets(spark, root), budget).select("pos", "byte_offset", "line")
+    """The first `budget` bytes of the globally sorted records, whole lines.
+
+    Bytes are added up by how strings begin, which takes one small row per
+    beginning. Only records up to the beginning that reaches the budget are sorted.
+    """
+    recs, head = records(spark, root), F.substring("text", 1, HEAD_LETTERS)
+    earlier = Window.orderBy("head").rowsBetween(Window.unboundedPreceding, -1)
+    last = (recs.groupBy(head.alias("head")).agg(F.sum(line_bytes("line")).alias("n_bytes"))
+            .withColumn("start", F.coalesce(F.sum("n_bytes").over(earlier), F.lit(0)))
+            .filter(F.col("start") < budget).agg(F.max("head")).first()[0])
+    first = recs.filter(head <= F.lit(last).cast("string"))
+    return within_budget(_sorted_with_offsets(first), budget).select("pos", "byte_offset", "line")
 
 
 SORTED_OFFSETS_SQL = LINES_CTE + """
@@ -444,7 +455,7 @@ def split_sorted_into_shards(spark: SparkSession, root: str, shard_bytes: int,
     """
     from ..operators.sizing import shard_number
     from ..sources.textio import write_grouped_lines
-    sharded = _sorted_with_offsets(spark, root).withColumn("shard", shard_number("byte_offset", shard_bytes))
+    sharded = _sorted_with_offsets(records(spark, root)).withColumn("shard", shard_number("byte_offset", shard_bytes))
     if out:
         write_grouped_lines(sharded, "shard", ["pos"], out)
     return (sharded.groupBy("shard")
