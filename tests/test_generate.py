@@ -159,3 +159,21 @@ def test_generate_and_sort_small_requests(spark):
     rep = {r.request_id: r for r in report.collect()}
     assert rep[1].n_bytes >= 5000 and rep[2].n_bytes >= 3000
     assert rep[1].n_lines == len(got[1])
+
+
+def test_each_request_writes_its_file_and_reports_its_own_time(spark, tmp_path):
+    # Made-up requests: two share a target, one is empty, one is refused.
+    from linerecords.plans.generation import generate_file, valid_requests, write_requested_files
+    t = datetime(2026, 5, 1)
+    rows = [(1, "/g/a.txt", 900, 40, 30, 8, 1000, False, 9, t), (2, "/g/a.txt", 700, 5, 5, 8, 9, True, 4, t),
+            (3, "/g/c.txt", 0, 10, 10, 5, 10, False, 1, t), (4, "/g/d.txt", 2000, 0, 10, 5, 10, False, 1, t)]
+    spark.createDataFrame(rows, "request_id long, dst_path string, size_bytes long, strings_count long, "
+                                "nums_count long, max_str_len long, max_num long, full_random boolean, "
+                                "seed long, submitted_at timestamp_ntz").write.parquet(f"{tmp_path}/gen_requests.parquet")
+    made = {r["request_id"]: r for r in write_requested_files(spark, valid_requests(spark, str(tmp_path)), f"{tmp_path}/store")}
+    assert set(made) == {2, 3} and made[2]["seconds"] != made[3]["seconds"]
+    content = (tmp_path / "store" / "g" / "a.txt").read_text()
+    assert 700 <= len(content) == made[2]["bytes"] < 700 + 12
+    assert (tmp_path / "store" / "g" / "c.txt").read_text() == ""
+    found = sorted(map(tuple, generate_file(spark, str(tmp_path)).collect()))
+    assert found == [(2, i, line) for i, line in enumerate(content.split("\n")[:-1], 1)]
