@@ -4,8 +4,12 @@ The model predicts each token from the one before it: the score of word w
 after word h is context[h] . word[w], where the last number of word[w] is its
 bias. It is trained by noise-contrastive estimation on every pair of
 neighbouring tokens of the training corpus. Tasks learn from their own texts,
-batch by batch, and what they learned is averaged word by word. Scores are
-then normalised over the whole vocabulary, in blocks that tasks share.
+batch by batch, and what they learned is averaged word by word.
+
+Words with similar vectors form classes, about twice the square root of the
+vocabulary in number. A word's probability is that of its class times its own
+within the class, so both sums that normalise it are short, and the work for a
+text grows with the square root of the vocabulary.
 
 Every word seen LEAST times has vectors of its own, so the vocabulary grows
 with the corpus. The few tokens beyond share one entry. Its probability is
@@ -24,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from .tables import slices
+from .tables import slices, written
 
 # Occurrences from which a word has vectors of its own.
 LEAST = 20
@@ -40,6 +44,8 @@ RATE = 0.3
 STEPS = 80
 # Tokens a task learns from, per word of the vocabulary: bounds what is exchanged.
 TOKENS_PER_WORD = 50
+# Scores computed at once: bounds the memory of normalising.
+AT_ONCE = 1 << 18
 # The end of a text is a token; no word holds a blank.
 END = b" "
 
@@ -49,11 +55,54 @@ def tokens(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), END]
 
 
+def log_sums(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The logarithm of the sum of exp(row . column) over the rows of `right`, for each row of `left`."""
+    sums = np.empty(len(left), dtype=np.float32)
+    rows = max(1, AT_ONCE // len(right))
+    for at in range(0, len(left), rows):
+        scores = left[at:at + rows] @ right.T
+        top = scores.max(axis=1)
+        scores -= top[:, None]
+        sums[at:at + rows] = top + np.log(np.exp(scores, out=scores).sum(axis=1))
+    return sums
+
+
+def products(left: np.ndarray, i: np.ndarray, right: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """left[i] . right[j] for each entry of `i` and `j`."""
+    rows = AT_ONCE // 64
+    return np.concatenate([np.einsum("ij,ij->i", left[i[at:at + rows]], right[j[at:at + rows]])
+                           for at in range(0, len(i), rows)])
+
+
+def classify(word: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The class of each word: halves along the direction in which vectors differ most, halved again.
+
+    Half of a class means half of its words and of their occurrences, so
+    frequent words stand in small classes.
+    """
+    weight = counts / max(counts.sum(), 1) + 1 / len(counts)
+    classes = [np.arange(len(word))]
+    while len(classes) < min(2 * len(word) ** 0.5, len(word)):
+        halves = []
+        for members in classes:
+            rows = word[members, :-1]
+            rows = rows - rows.mean(axis=0)
+            order = members[np.argsort(rows @ np.linalg.eigh(rows.T @ rows)[1][:, -1], kind="stable")]
+            total = np.cumsum(weight[order])
+            cut = np.searchsorted(total, total[-1] / 2)
+            halves += [half for half in np.split(order, [max(cut, 1)]) if len(half)]
+        classes = halves
+    found = np.empty(len(word), dtype=np.int64)
+    for number, members in enumerate(classes):
+        found[members] = number
+    return found
+
+
 @dataclass
 class LanguageModel:
     """`words`: count by token of the vocabulary, the end first, then by
-    frequency. The last row of each matrix stands for all other words; `norm`
-    has the logarithm of each context's sum over the vocabulary."""
+    frequency. The last row of each matrix stands for all other words;
+    `kind` has the class of each row."""
 
     words: dict[bytes, int]
     train_tokens: int
@@ -62,16 +111,55 @@ class LanguageModel:
     rare_distinct: int
     context: np.ndarray
     word: np.ndarray
-    norm: np.ndarray
+    kind: np.ndarray
+
+    @cached_property
+    def members(self) -> list[np.ndarray]:
+        order = np.argsort(self.kind, kind="stable")
+        return np.split(order, np.searchsorted(self.kind[order], np.arange(1, self.kind.max() + 1)))
+
+    @cached_property
+    def classes(self) -> np.ndarray:
+        """A vector for each class: the weighted mean of its words, its bias, and half their variance.
+
+        With `_context`, their product is close to the sum over the class's words.
+        """
+        rows = []
+        for members in self.members:
+            vectors, bias = self.word[members, :-1], self.word[members, -1]
+            share = np.exp(bias - bias.max())
+            total = share.sum()
+            mean = share @ vectors / total
+            rows.append([*mean, bias.max() + np.log(total), *(share @ (vectors - mean) ** 2 / total / 2)])
+        return np.array(rows, dtype=np.float32)
+
+    @cached_property
+    def norms(self) -> np.ndarray:
+        """The logarithm of each context's sum over the classes, once it is needed; NaN before."""
+        return np.full(len(self.context), np.nan, dtype=np.float32)
 
     def log10_of(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
         """Normalised log10 probability of each entry of `after`, given `before`."""
-        return (np.einsum("ij,ij->i", self.context[before], self.word[after]) - self.norm[before]) / np.log(10)
+        contexts, row = np.unique(before, return_inverse=True)
+        context = self.context[contexts]
+        wide = np.concatenate([context, context[:, :-1] ** 2], axis=1)
+        new = np.isnan(self.norms[contexts])
+        self.norms[contexts[new]] = log_sums(wide[new], self.classes)
+        # Each pair of context and class once, by class.
+        pairs, at = np.unique(self.kind[after] * len(contexts) + row, return_inverse=True)
+        kind, row = np.divmod(pairs, len(contexts))
+        logs = products(wide, row, self.classes, kind) - self.norms[contexts[row]]
+        kinds, starts = np.unique(kind, return_index=True)
+        for k, low, high in zip(kinds, starts, [*starts[1:], len(pairs)]):
+            logs[low:high] -= log_sums(context[row[low:high]], self.word[self.members[k]])
+        return (products(self.context, before, self.word, after) + logs[at]) / np.log(10)
 
     @property
     def log10(self) -> np.ndarray:
         """The same of each entry (column) after each (row): for small vocabularies."""
-        return (self.context @ self.word.T - self.norm[:, None]) / np.log(10)
+        size = len(self.word)
+        every = np.arange(size)
+        return self.log10_of(np.repeat(every, size), np.tile(every, size)).reshape(size, size)
 
     @cached_property
     def entry(self) -> dict[bytes, int]:
@@ -113,7 +201,7 @@ def encode(docs: DataFrame, entry: dict[bytes, int], text_col: str = "text") ->
     def packed(ids):
         return pa.RecordBatch.from_arrays([pa.array([np.array(ids, dtype="<i4").tobytes()])], names=["ids"])
 
-    found = materialize(docs.select(F.col(text_col).cast("string")).mapInArrow(run, "ids binary"))
+    found = written(docs.select(F.col(text_col).cast("string")).mapInArrow(run, "ids binary"), "token-entries")
     known.destroy()
     return found
 
@@ -222,33 +310,6 @@ def train(encoded: DataFrame, counts: np.ndarray, dims: int = DIMS,
     return context, word
 
 
-def log_norms(docs: DataFrame, context: np.ndarray, word: np.ndarray, rows: int = 256, columns: int = 4096) -> np.ndarray:
-    """The logarithm of the sum of exp(score) over all words, for each context."""
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast((context, word))
-
-    def run(batches):
-        context, word = shared.value
-        for batch in batches:
-            for block in batch.column(0).to_pylist():
-                part = context[block * rows:(block + 1) * rows]
-                top, total = np.full(len(part), -np.inf), np.zeros(len(part))
-                for lo in range(0, len(word), columns):
-                    scores = part @ word[lo:lo + columns].T
-                    high = np.maximum(top, scores.max(axis=1))
-                    scores -= high[:, None].astype(np.float32)
-                    total = total * np.exp(top - high) + np.exp(scores, out=scores).sum(axis=1)
-                    top = high
-                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([(top + np.log(total)).tobytes()])],
-                                                 names=["block", "norm"])
-
-    blocks = -(-len(context) // rows)
-    found = spark.range(0, blocks, 1, min(blocks, 4 * spark.sparkContext.defaultParallelism)).mapInArrow(
-        run, "block long, norm binary").toArrow().sort_by("block")
-    shared.destroy()
-    return np.frombuffer(b"".join(found["norm"].to_pylist()))
-
-
 def fit(docs: DataFrame, text_col: str = "text") -> tuple[LanguageModel, DataFrame]:
     """The model, and the counts (token, n) of the words too rare for it to hold.
 
@@ -260,9 +321,10 @@ def fit(docs: DataFrame, text_col: str = "text") -> tuple[LanguageModel, DataFra
     top = counts.filter(held).orderBy(F.col("token") != F.lit(END), F.desc("n"), "token").toArrow()
     words = dict(zip(top["token"].to_pylist(), top["n"].to_pylist())) or {END: 0}
     rare = totals[0] - sum(words.values())
-    vectors = train(encode(docs, {w: i for i, w in enumerate(words)}, text_col), np.array([*words.values(), rare]))
+    occurrences = np.array([*words.values(), rare])
+    context, word = train(encode(docs, {w: i for i, w in enumerate(words)}, text_col), occurrences)
     model = LanguageModel(words, totals[0], totals[1], rare, max(0, totals[1] - len(words)),
-                          *vectors, log_norms(docs, *vectors))
+                          context, word, classify(word, occurrences))
     return model, counts.filter(~held)
 
 
@@ -279,23 +341,27 @@ def score(docs: DataFrame, model: LanguageModel, rest: DataFrame, id_col: str =
         entry, rare = lm.entry, len(lm.words)
         counts = np.array([*lm.words.values(), 0])
         logs = np.log10(counts + 1)
-        for part in slices(batches):
-            rows = []
+        for part in slices(batches, 4096, 3 << 20):
+            rows, ids = [], [entry[END]]
             for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
                 words = tokens(text)
-                ids = np.array([entry[END], *(entry.get(w, rare) for w in words)])
-                after = ids[1:]
+                start = len(ids)
+                ids += [entry.get(w, rare) for w in words]
+                after = np.array(ids[start:])
                 others = Counter(words[i] for i in np.flatnonzero(after == rare))
-                rows.append((doc_id, len(words), np.count_nonzero(counts[after]), logs[after].sum(),
-                             lm.log10_of(ids[:-1], after).sum(), others.total(),
-                             [{"token": w, "times": n} for w, n in others.items()]))
+                rows.append([doc_id, len(words), np.count_nonzero(counts[after]), logs[after].sum(), start - 1,
+                             others.total(), [{"token": w, "times": n} for w, n in others.items()]])
+            # An end stands before each text, so all texts are one sequence.
+            model = np.add.reduceat(lm.log10_of(np.array(ids[:-1]), np.array(ids[1:])), [r[4] for r in rows])
+            for row, total in zip(rows, model):
+                row[4] = total
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, type=f.type) for c, f in zip(zip(*rows), SCORED)], schema=SCORED)
 
-    scored = materialize(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string"))
-                         .mapInArrow(run, "doc_id long, n_tokens long, common long, logs double, model double, "
-                                          "n_rare long, others array<struct<token:binary,times:long>>")
-                         .withColumn("row", F.monotonically_increasing_id()))
+    scored = written(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string"))
+                     .mapInArrow(run, "doc_id long, n_tokens long, common long, logs double, model double, "
+                                      "n_rare long, others array<struct<token:binary,times:long>>")
+                     .withColumn("row", F.monotonically_increasing_id()), "text-scores")
     # Words that tasks don't hold: their counts come by a join, one row per text and word.
     others = (scored.select("row", F.inline("others")).join(rest, "token").groupBy("row")
               .agg(F.sum("times").alias("more"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_logs")))
