@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.records import line_bytes
@@ -200,13 +200,15 @@ def sort_runs(spark: SparkSession, root: str) -> DataFrame:
     return ranked.select("job_id", "shard", "pos", "line")
 
 
-def _targets(jobs: DataFrame) -> list[tuple[int, str, bool]]:
-    """(job_id, dst_path, single_file) of the job that wins each target:
-    the latest submitted, ties to the larger job id. Bounded by the jobs."""
-    from pyspark.sql import Window
+def standing_jobs(jobs: DataFrame) -> DataFrame:
+    """The job whose file stands at each target: the latest submitted, ties to the larger job id."""
     w = Window.partitionBy("dst_path").orderBy(F.col("submitted_at").desc(), F.col("job_id").desc())
-    winners = (jobs.withColumn("_r", F.row_number().over(w)).filter("_r = 1")
-               .select("job_id", "dst_path", "single_file"))
+    return jobs.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
+
+
+def _targets(jobs: DataFrame) -> list[tuple[int, str, bool]]:
+    """(job_id, dst_path, single_file) of the job that wins each target. Bounded by the jobs."""
+    winners = standing_jobs(jobs).select("job_id", "dst_path", "single_file")
     return [(r.job_id, r.dst_path, bool(r.single_file)) for r in winners.toLocalIterator()]
 
 

@@ -3,11 +3,12 @@ orphans, path versions and the table of current files."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.validate import check_sort_jobs, current_versions
-from .common import lines, table
+from ..session import join_lookup
+from .common import LINES_CTE, lines, table
 
 LATE_AFTER_SECONDS = 3600
 
@@ -96,6 +97,54 @@ FROM record_files GROUP BY path HAVING count(*) >= 2
 """
 
 
+def compare_versions(record_files: DataFrame, file_lines: DataFrame) -> DataFrame:
+    """Lines added to or removed from a path's file each time it was uploaded again.
+
+    Each file is compared with the one written just before it at its path, as
+    multisets of lines. Only lines whose number of occurrences changed have a
+    row: path, old_file_id, new_file_id, line, n_old, n_new. A file without
+    lines compares as empty. Files without a path are left out.
+
+    Equal lines are counted before they are shuffled, and the two sides of a
+    pair meet in one aggregation, not in a join.
+    """
+    files = record_files.filter("path IS NOT NULL").select("path", "created_at", "file_id").distinct()
+    before = F.lag("file_id").over(Window.partitionBy("path").orderBy("created_at", "file_id"))
+    pairs = (files.select("path", before.alias("old_file_id"), F.col("file_id").alias("new_file_id"))
+             .filter("old_file_id IS NOT NULL"))
+    sides = pairs.select("*", F.inline(F.array(
+        F.struct(F.col("old_file_id").alias("file_id"), F.lit(False).alias("_new")),
+        F.struct(F.col("new_file_id").alias("file_id"), F.lit(True).alias("_new")))))
+    counts = (join_lookup(file_lines, sides.select("file_id").distinct(), "file_id", "left_semi")
+              .groupBy("file_id", "line").agg(F.count(F.lit(1)).alias("_n")))
+    return (join_lookup(counts, sides, "file_id").groupBy("path", "old_file_id", "new_file_id", "line")
+            .agg(F.sum(F.when(F.col("_new"), 0).otherwise(F.col("_n"))).alias("n_old"),
+                 F.sum(F.when(F.col("_new"), F.col("_n")).otherwise(0)).alias("n_new"))
+            .filter("n_old != n_new"))
+
+
+def compare_path_versions(spark: SparkSession, root: str) -> DataFrame:
+    """What changed each time a path was uploaded again."""
+    return compare_versions(table(spark, root, "record_files"), lines(spark, root))
+
+
+COMPARE_PATH_VERSIONS_SQL = LINES_CTE + """
+, pairs AS (
+  SELECT * FROM (SELECT path, lag(file_id) OVER (PARTITION BY path ORDER BY created_at, file_id) AS old_file_id,
+                        file_id AS new_file_id FROM (SELECT DISTINCT path, created_at, file_id FROM record_files))
+  WHERE old_file_id IS NOT NULL AND path IS NOT NULL
+), n AS (SELECT file_id, line, count(*) AS n FROM lines GROUP BY ALL
+), either AS (
+  SELECT p.*, line FROM pairs p JOIN n ON file_id = old_file_id
+  UNION SELECT p.*, line FROM pairs p JOIN n ON file_id = new_file_id
+)
+SELECT e.*, coalesce(o.n, 0) AS n_old, coalesce(w.n, 0) AS n_new FROM either e
+LEFT JOIN n o ON o.file_id = old_file_id AND o.line = e.line
+LEFT JOIN n w ON w.file_id = new_file_id AND w.line = e.line
+WHERE coalesce(o.n, 0) <> coalesce(w.n, 0)
+"""
+
+
 def merge_current_files(existing: DataFrame | None, record_files: DataFrame,
                         file_lines: DataFrame) -> DataFrame:
     """Merge newly registered files into a table of current lines by path:

@@ -17,7 +17,7 @@ from ..operators.sorting import sort_records as sort_op
 from ..session import join_lookup, scratch_path
 from .common import table
 from ..operators.sizing import shard_number
-from .jobs import (RUN_SORT_JOBS_SQL, job_file_offsets, job_lines, runnable_jobs, valid_jobs,
+from .jobs import (CHUNK_BOUNDS_SQL, RUN_SORT_JOBS_SQL, job_file_offsets, job_lines, runnable_jobs, valid_jobs,
                    write_job_outputs)
 
 
@@ -209,6 +209,28 @@ def resume_stopped_sorts(spark: SparkSession, root: str) -> DataFrame:
     return resume_jobs(spark, root, scratch_path(spark, "store"))
 
 
+def spill_run_reuse_report(spark: SparkSession, root: str) -> DataFrame:
+    """What its stop cost each resumed sort job.
+
+    A shard is reused when a complete run holds exactly its lines, in any
+    order; every other shard is sorted again. Per job: n_shards (shards that
+    hold a line), n_reused_runs, n_redone_shards and redone_bytes.
+    """
+    jobs = runnable_jobs(spark, root).join(
+        table(spark, root, "spill_runs").select("job_id").distinct(), "job_id", "left_semi")
+    source = job_file_offsets(spark, root, jobs.select("job_id", "file_id", "chunk_bytes"), with_lines=True).select(
+        "job_id", shard_number("byte_offset", "chunk_bytes").alias("shard"), "line", "n_bytes")
+    matching = run_matches(spark, root, jobs, source).filter("matches").select("run_id")
+    reused = (table(spark, root, "spill_runs").join(matching, "run_id", "left_semi")
+              .select("job_id", "shard", F.lit(True).alias("_reused")).distinct())
+    redone = F.col("_reused").isNull()
+    per_job = (source.groupBy("job_id", "shard").agg(F.sum("n_bytes").alias("_bytes"))
+               .join(reused, ["job_id", "shard"], "left").groupBy("job_id")
+               .agg(F.count(F.lit(1)).alias("n_shards"), F.count("_reused").alias("n_reused_runs"),
+                    F.count_if(redone).alias("n_redone_shards"), F.sum(F.when(redone, F.col("_bytes"))).alias("redone_bytes")))
+    return jobs.select("job_id").join(per_job, "job_id", "left").fillna(0)
+
+
 RUN_PROGRESS_SQL = """
 WITH once AS (
   SELECT file_id, line_no, arg_min(line, received_at) AS line FROM record_lines GROUP BY ALL
@@ -275,3 +297,15 @@ FROM runs LEFT JOIN agg USING (run_id)
 RESUME_STOPPED_SORTS_SQL = RUN_SORT_JOBS_SQL.replace(
     "AND s.file_id NOT IN (SELECT file_id FROM bad)",
     "AND s.file_id NOT IN (SELECT file_id FROM bad) AND s.job_id IN (SELECT job_id FROM spill_runs)")
+
+SPILL_RUN_REUSE_REPORT_SQL = (
+    "WITH shards AS (" + CHUNK_BOUNDS_SQL + "), matching AS (" + COMPARE_RUNS_WITH_SOURCE_SQL + "), resumed AS ("
+    + RESUME_STOPPED_SORTS_SQL.split("), recs AS (")[0] + """) SELECT DISTINCT job_id FROM j
+), reused AS (SELECT DISTINCT r.job_id, r.shard FROM matching m JOIN spill_runs r USING (run_id) WHERE m.matches)
+SELECT resumed.job_id, count(s.shard) AS n_shards, count(r.shard) AS n_reused_runs,
+       count(s.shard) - count(r.shard) AS n_redone_shards,
+       coalesce(sum(s.n_bytes) FILTER (WHERE r.shard IS NULL), 0)::BIGINT AS redone_bytes
+FROM resumed LEFT JOIN shards s USING (job_id)
+LEFT JOIN reused r ON r.job_id = s.job_id AND r.shard = s.shard
+GROUP BY resumed.job_id
+""")

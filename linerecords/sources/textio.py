@@ -338,9 +338,10 @@ def scan_file(spark: SparkSession, path: str, keep_mark: bool = False) -> DataFr
     return rank_in_order(raw, ["_part", "_block", "_seq"], rank_col="line_no").select("line_no", _text(keep_mark))
 
 
-def scan_files(spark: SparkSession, paths: dict[int, str], key: str) -> DataFrame:
+def scan_files(spark: SparkSession, paths: dict[int, str], key: str, offsets: bool = False) -> DataFrame:
     """Read several text files as (key, line_no, line), each named by its key, lines in file order.
 
+    With `offsets`, also each line's n_bytes and its byte_offset in the file.
     For files whose lines begin with a number: a U+FEFF at the start of one is left out.
     """
     found = []
@@ -348,7 +349,12 @@ def scan_files(spark: SparkSession, paths: dict[int, str], key: str) -> DataFram
         check_readable(path)
         found.append(_file_rows(spark, escape_glob(path)).withColumn(key, F.lit(value).cast("long")))
     rows = reduce(DataFrame.unionByName, found).select(key, "_part", "_block", "_seq", "line")
-    return rank_in_order(rows, ["_part", "_block", "_seq"], group=[key], rank_col="line_no").select(key, "line_no", "line")
+    order = ["_part", "_block", "_seq"]
+    if offsets:
+        ranked = rank_in_order(rows.withColumn("n_bytes", line_bytes("line")), order, group=[key], size="n_bytes",
+                               rank_col="line_no", offset_col="byte_offset")
+        return ranked.select(key, "line_no", "line", "n_bytes", "byte_offset")
+    return rank_in_order(rows, order, group=[key], rank_col="line_no").select(key, "line_no", "line")
 
 
 def scan_text_unnumbered(spark: SparkSession, paths: Sequence[str], literal: bool = True) -> DataFrame:
