@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import scratch_path
+from ..functions.records import format_line
+from ..operators.lookalike import lookalike_records
+from ..session import materialize, scratch_path
 from ..sources.textio import scan_grouped, write_grouped_lines
-from .common import lines
+from .common import lines, records
 
 
 def write_file_lines(file_lines: DataFrame, root: str) -> None:
@@ -33,3 +35,15 @@ SELECT file_id, line_no AS pos,
        CASE WHEN line_no = 1 AND starts_with(line, chr(65279)) THEN substr(line, 2) ELSE line END AS line
 FROM once
 """
+
+
+def generate_lookalike_files(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Test files that sort like the received ones, without their strings.
+
+    Numbers, string lengths and repetitions stay; malformed lines are left out.
+    One text file per received file is written under the session's checkpoint
+    folder. Returns the records: file_id, line_no, num, text.
+    """
+    made = materialize(lookalike_records(records(spark, root).select("file_id", "line_no", "num", "text"), seed))
+    write_file_lines(made.select("file_id", "line_no", format_line().alias("line")), scratch_path(spark, "lookalikes"))
+    return made
