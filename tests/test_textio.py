@@ -120,3 +120,29 @@ def test_lines_of_a_folder_are_numbered_across_its_parts(spark, tmp_path):
         (tmp_path / f"part-{number}-x.txt").write_text(text)
     from linerecords.operators.files import scan_lines
     assert sorted(map(tuple, scan_lines(spark, str(tmp_path)).collect())) == [(1, "a"), (2, "b"), (3, "c")]
+
+
+def test_many_targets_are_published_and_read_back(spark, tmp_path, monkeypatch):
+    from linerecords.sources import textio
+    names = ["a b", "c%20d", "e+f", "g[1]", "h/i"]
+    rows = [(i, n, f"{n}. {name}") for i, name in enumerate(names) for n in range(3)]
+    textio.write_grouped_lines(spark.createDataFrame(rows, "job_id long, pos long, line string"), "job_id", ["pos"],
+                               str(tmp_path / "staged"), ordered=False)
+    searched, found = [], textio.FileSystemOps.matching
+    monkeypatch.setattr(textio.FileSystemOps, "matching", lambda fs, glob: searched.append(glob) or found(fs, glob))
+    paths = {i: str(tmp_path / "out" / name) for i, name in enumerate(names)}
+    textio.publish_groups(spark, str(tmp_path / "staged"), "job_id", [(i, path, i % 2 == 0) for i, path in paths.items()])
+    assert len(searched) == 2  # once for each parent folder, not for each target
+    scans, rows_of = [], textio._file_rows
+    monkeypatch.setattr(textio, "_file_rows", lambda spark, files: scans.append(files) or rows_of(spark, files))
+    read = textio.scan_files(spark, paths, "job_id", offsets=True)
+    assert sorted((r.job_id, r.line_no - 1, r.line) for r in read.collect()) == rows
+    assert len(scans) == 1
+
+
+def test_a_stopped_replacement_is_mended_for_its_own_path_only(spark, tmp_path):
+    from linerecords.sources.textio import finish_replacing
+    for name in ("gone.replacing-1", "there.replacing-1", "there", "other.replacing-1"):
+        (tmp_path / name).mkdir()
+    finish_replacing(spark, str(tmp_path / "gone"), str(tmp_path / "there"))
+    assert sorted(os.listdir(tmp_path)) == ["gone", "other.replacing-1", "there", "there.replaced-1"]
