@@ -352,16 +352,17 @@ SELECT floor(num / 10000)::BIGINT AS bucket, count(*) AS n_records FROM records
 
 def compat_divergence(spark: SparkSession, root: str) -> DataFrame:
     """Per file, output positions whose line differs between the default
-    order and compat order."""
-    recs = records(spark, root)
-    plain = sort_op(recs, group=["file_id"], tiebreak=["line_no"]).select(
-        "file_id", "pos", F.col("line").alias("a"))
-    compat = sort_op(recs, compat=True, group=["file_id"], tiebreak=["line_no"]).select(
-        "file_id", "pos", F.col("line").alias("b"))
-    return (plain.join(compat, ["file_id", "pos"])
+    order and compat order.
+
+    In both orders equal lines stand together. So n equal lines that begin
+    d positions apart in the two orders fill min(n, d) positions anew.
+    """
+    plain = sort_op(records(spark, root), group=["file_id"], tiebreak=["line_no"]).withColumnRenamed("pos", "plain_pos")
+    both = sort_op(plain, compat=True, group=["file_id"], tiebreak=["line_no"], keep=["line", "plain_pos"])
+    return (both.groupBy("file_id", "line")
+            .agg(F.count(F.lit(1)).alias("_n"), F.abs(F.min("pos") - F.min("plain_pos")).alias("_apart"))
             .groupBy("file_id")
-            .agg(F.count(F.lit(1)).alias("n_records"),
-                 F.sum((F.col("a") != F.col("b")).cast("long")).alias("n_moved")))
+            .agg(F.sum("_n").alias("n_records"), F.sum(F.least("_n", "_apart")).alias("n_moved")))
 
 
 COMPAT_DIVERGENCE_SQL = LINES_CTE + """

@@ -161,3 +161,27 @@ def test_sort_runs_can_save_each_run(spark):
         text = b"".join(open(os.path.join(part_dir, p), "rb").read() for p in parts).decode()
         want = [r.line for r in ranked.filter(F.col("run") == run).orderBy("pos").collect()]
         assert text == "".join(ln + "\n" for ln in want)
+
+
+def test_columns_that_only_give_the_order_are_not_stored(spark):
+    from linerecords.operators.sorting import sort_records
+    rows = spark.createDataFrame([(1, 2, "b", "2. b"), (1, 1, "b", "1. b"), (2, 5, "a", "5. a")],
+                                 "job_id long, num long, text string, line string")
+    for group, found in ((["job_id"], [(1, "1. b", 1), (1, "2. b", 2), (2, "5. a", 1)]),
+                         ([], [("1. b", 2), ("2. b", 3), ("5. a", 1)])):
+        ranked = sort_records(rows, group=group, keep=["line"])
+        assert ranked.columns == [*group, "line", "pos"]
+        assert sorted(map(tuple, ranked.collect())) == found
+
+
+def test_compat_divergence_sorts_the_lines_twice_and_joins_nothing(spark, tmp_path):
+    from datetime import datetime
+    from linerecords.plans.files import compat_divergence
+    # Made-up lines: in compat order "a<TAB>" comes before "a", and -1 after 1.
+    lines = ["1. a", "1. a", "1. a", "2. a\t", "-1. b", "1. b", "1. c"]
+    spark.createDataFrame([(7, 0, n, line, datetime(2026, 1, 1)) for n, line in enumerate(lines, 1)],
+                          "file_id long, chunk_no int, line_no long, line string, received_at timestamp_ntz"
+                          ).write.parquet(str(tmp_path / "record_lines.parquet"))
+    found = compat_divergence(spark, str(tmp_path))
+    assert [tuple(r) for r in found.select("file_id", "n_records", "n_moved").collect()] == [(7, 7, 4)]
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
