@@ -47,8 +47,9 @@ def _write_ordered(df: DataFrame, order: Sequence[str | Column], path: str, orde
     seen = Observation(f"written-{uuid.uuid4().hex[:8]}")
     if not ordered:
         df = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    (df.observe(seen, F.count(F.lit(1)).alias("lines"), F.sum(line_bytes("line")).alias("bytes"))
-       .select("line")
+    # Measuring keeps all columns it is given, and a sort below would carry them.
+    (df.select("line")
+       .observe(seen, F.count(F.lit(1)).alias("lines"), F.sum(line_bytes("line")).alias("bytes"))
        .write.mode("errorifexists").option("lineSep", "\n").text(path))
     return seen
 
