@@ -40,7 +40,7 @@ BLOCK_ROWS = 1 << 16
 LETTERS = 26  # the alphabet a-z
 BLOCKS_PER_TASK = 64
 # Letters made at once: bounds a task's memory when strings are long.
-BATCH_LETTERS = 1 << 22
+BATCH_LETTERS = 1 << 19
 SUPER_BLOCKS = 1024
 
 PARAMS = ["full_random", "nums_count", "strings_count", "max_num", "max_str_len"]

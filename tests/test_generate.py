@@ -177,3 +177,16 @@ def test_each_request_writes_its_file_and_reports_its_own_time(spark, tmp_path):
     assert (tmp_path / "store" / "g" / "c.txt").read_text() == ""
     found = sorted(map(tuple, generate_file(spark, str(tmp_path)).collect()))
     assert found == [(2, i, line) for i, line in enumerate(content.split("\n")[:-1], 1)]
+
+
+def test_long_strings_are_made_in_little_memory():
+    import tracemalloc
+
+    from linerecords.operators.generate import _block_rows
+    request = {"request_id": 1, "seed": 3, "full_random": True, "max_num": 9, "max_str_len": 200, "block": 0, "n_rows": BLOCK_ROWS}
+    tracemalloc.start()
+    try:
+        assert sum(batch.num_rows for batch in _block_rows([request])) == BLOCK_ROWS
+        assert tracemalloc.get_traced_memory()[1] < 100_000_000
+    finally:
+        tracemalloc.stop()
