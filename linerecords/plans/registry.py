@@ -154,12 +154,15 @@ def merge_current_files(existing: DataFrame | None, record_files: DataFrame,
     lines of older versions go. Other paths keep their rows. A current file
     without lines keeps one row, with a null line_no, so that no older upload
     registered later takes its place. Applying the same input twice gives the
-    same table. The new table is returned for the caller to write.
+    same table. The new table is returned for the caller to write. The text is
+    not shuffled as long as the table of files is small enough for every task.
     """
     current = current_versions(record_files).select("path", "file_id").join(
         record_files.select("file_id", "created_at"), "file_id")
-    fresh = (current.join(file_lines, "file_id", "left")
-             .select("path", "created_at", "file_id", "line_no", "line"))
+    columns = ["path", "created_at", "file_id", "line_no", "line"]
+    empty = current.join(file_lines.select("file_id").distinct(), "file_id", "left_anti")
+    fresh = join_lookup(file_lines, current, "file_id").select(columns).unionByName(
+        empty.select("path", "created_at", "file_id"), allowMissingColumns=True)
     if existing is None:
         return fresh
     version = ["path", "created_at", "file_id"]
@@ -167,7 +170,7 @@ def merge_current_files(existing: DataFrame | None, record_files: DataFrame,
               .agg(F.max(F.struct("created_at", "file_id")).alias("_newest"))
               .select("path", F.col("_newest.file_id").alias("file_id")))
     kept = existing.join(record_files.select("file_id"), "file_id", "left_anti").select(fresh.columns)
-    return kept.unionByName(fresh).join(newest, ["path", "file_id"], "left_semi")
+    return join_lookup(kept.unionByName(fresh), newest, ["path", "file_id"], "left_semi")
 
 
 def upsert_current_files(spark: SparkSession, root: str) -> DataFrame:

@@ -29,3 +29,18 @@ def test_an_empty_current_file_holds_its_path(spark):
     late = merge_current_files(first, _files(spark, (7, "a", 2)), _lines(spark, 7))
     for table in (first, late):
         assert {(r.path, r.file_id, r.line_no) for r in table.collect()} == {("a", 5, None), ("b", 6, 1), ("b", 6, 2)}
+
+
+def test_the_text_of_files_is_not_shuffled(spark):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        merged = merge_current_files(None, _files(spark, (5, "a", 9), (6, "b", 1)), _lines(spark, 5, 6))
+        nodes, shuffled = [merged._jdf.queryExecution().executedPlan()], []
+        for node in nodes:
+            nodes += [node.children().apply(i) for i in range(node.children().size())]
+            if node.nodeName() == "Exchange":
+                shuffled.append(node.output().mkString(","))
+        assert shuffled and not [columns for columns in shuffled if "line#" in columns]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
