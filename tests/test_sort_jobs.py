@@ -68,3 +68,16 @@ def test_timing_report_covers_every_job(spark):
     assert rows[("sort", 12)].status.startswith("failed: malformed line 2")
     gen = rows[("generate", 21)]
     assert gen.n_bytes >= 2000 and gen.seconds > 0 and gen.bytes_per_second > 0
+
+
+def test_a_file_is_malformed_by_its_first_delivery(spark):
+    from datetime import datetime
+
+    from linerecords.plans.jobs import malformed_files
+    # Made-up lines: file 1 begins with a mark, file 3 came right first, file 4 came wrong first.
+    rows = [(1, 1, "\ufeff1. a", 1), (2, 1, "no dot", 1), (3, 1, "1. a", 1), (3, 1, "no dot", 2),
+            (4, 1, "no dot", 1), (4, 1, "1. a", 2), (5, 1, "\ufeff.", 1)]
+    lines = spark.createDataFrame([(f, n, line, datetime(2026, 3, day)) for f, n, line, day in rows],
+                                  "file_id long, line_no long, line string, received_at timestamp_ntz")
+    found = malformed_files(lines)
+    assert sorted(r.file_id for r in found.collect()) == [2, 4, 5]
