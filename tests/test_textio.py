@@ -146,3 +146,16 @@ def test_a_stopped_replacement_is_mended_for_its_own_path_only(spark, tmp_path):
         (tmp_path / name).mkdir()
     finish_replacing(spark, str(tmp_path / "gone"), str(tmp_path / "there"))
     assert sorted(os.listdir(tmp_path)) == ["gone", "other.replacing-1", "there", "there.replaced-1"]
+
+
+def test_single_files_are_joined_together(spark, tmp_path):
+    from linerecords.sources.textio import publish_groups, write_grouped_lines
+    rows = spark.range(0, 900, 1, 3).selectExpr("id % 12 AS k", "id AS n", "concat(id, '. a') AS line")
+    write_grouped_lines(rows, "k", ["n"], str(tmp_path / "staged"))
+    assert len(list((tmp_path / "staged" / "k=5").glob("part-*"))) == 3
+    tracker = spark.sparkContext.statusTracker()
+    before = set(tracker.getJobIdsForGroup())
+    publish_groups(spark, str(tmp_path / "staged"), "k", [(k, str(tmp_path / f"file-{k}"), True) for k in range(12)])
+    assert len(set(tracker.getJobIdsForGroup()) - before) < 12
+    for k in range(12):
+        assert (tmp_path / f"file-{k}").read_text() == "".join(f"{n}. a\n" for n in range(k, 900, 12))
