@@ -18,16 +18,19 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.ordering import sort_key
-from ..functions.records import line_bytes
-from ..session import scratch_path
+from ..functions.records import line_bytes, parse_num, parse_text
+from ..session import scratch_path, shuffle_files_removed
 from ..sources.textio import check_readable, publish, scan_file, scan_text_unnumbered
 from .generate import PARAMS, generate_rows, plan_row_counts
 from .records import parse_records
 from .sizing import shard_number, with_byte_offsets, within_budget
 
+# Parts that a run of equal lines can be split into when a file is sorted.
+TIES = 1024
+
 
 def scan_lines(spark: SparkSession, path: str, keep_mark: bool = False) -> DataFrame:
-    """Lines of one text file in file order: line_no (from 1), line.
+    """Lines of one text file, numbered in file order: line_no (from 1), line.
 
     Only LF ends a line; a leading U+FEFF is not part of line 1 unless
     `keep_mark` is set, as for files written here. The file is read in parallel
@@ -95,12 +98,15 @@ def sort_file(spark: SparkSession, src: str, dst: str, single_file: bool = False
     if src.startswith(dst.rstrip("/") + "/"):
         raise ValueError(f"cannot sort {src!r} into {dst!r}, a folder that contains it")
     started = time.time()
-    recs = parse_records(scan_text_unnumbered(spark, [src]), on_malformed="fail")
+    lines = scan_text_unnumbered(spark, [src]).select("line", F.pmod("scan_id", F.lit(TIES)).alias("tie"))
     # The output needs order, not positions: one range-partitioned sort,
-    # written partition by partition. The scan id splits runs of equal lines.
-    ordered = recs.orderBy(*sort_key("num", "text", "line", compat), "scan_id")
+    # written partition by partition. Only the lines are shuffled, and parsed again
+    # where they are sorted, so the shuffle takes little more disk than they do.
+    dealt = lines.repartitionByRange(*sort_key(parse_num("line"), parse_text("line"), "line", compat), "tie")
+    ordered = parse_records(dealt, on_malformed="fail").sortWithinPartitions(*sort_key("num", "text", "line", compat))
     staged = scratch_path(spark, "sort-file")
-    seen = _write_ordered(ordered, [], staged, ordered=True)
+    with shuffle_files_removed(spark):
+        seen = _write_ordered(ordered, [], staged, ordered=True)
     return _finish(spark, staged, dst, single_file, seen, started)
 
 

@@ -160,3 +160,20 @@ def test_sort_file_orders(spark):
     sort_file(spark, src, os.path.join(folder, "compat.txt"), single_file=True, compat=True)
     assert _read(os.path.join(folder, "plain.txt")) == b"-1. a\n2. a\n1. a\tb\n"
     assert _read(os.path.join(folder, "compat.txt")) == b"1. a\tb\n2. a\n-1. a\n"
+
+
+def test_sorting_a_file_leaves_no_shuffle_files(spark, tmp_path):
+    import glob
+    from linerecords.operators.files import sort_file
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffled():
+        return {f for folder in folders for f in glob.glob(f"{folder}/*/shuffle_*.data")}
+
+    (tmp_path / "in.txt").write_text("".join(f"{i % 7}. {i * 7919 % 100003}\n" for i in range(20000)))
+    before = shuffled()
+    sort_file(spark, str(tmp_path / "in.txt"), str(tmp_path / "out.txt"), single_file=True)
+    lines = (tmp_path / "out.txt").read_text().splitlines()
+    assert lines == sorted(lines, key=lambda line: (line.split(". ")[1], int(line.split(".")[0]))) and len(lines) == 20000
+    # Joining the parts deals out a list of them, which is all that may be left.
+    assert sum(os.path.getsize(f) for f in shuffled() - before) < 5000
