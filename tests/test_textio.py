@@ -159,3 +159,26 @@ def test_single_files_are_joined_together(spark, tmp_path):
     assert len(set(tracker.getJobIdsForGroup()) - before) < 12
     for k in range(12):
         assert (tmp_path / f"file-{k}").read_text() == "".join(f"{n}. a\n" for n in range(k, 900, 12))
+
+
+def test_lines_of_many_blocks_are_numbered_without_sorting_them(spark, tmp_path, monkeypatch):
+    from linerecords.sources import textio
+    # Made-up parts: one starts with a U+FEFF that belongs to its first line, one has no last LF.
+    parts = [[f"{i}. {'a' * (i % 40)}" for i in range(k, k + 700)] for k in (0, 700, 1400)]
+    parts[1][0] = "﻿" + parts[1][0]
+    for number, lines in enumerate(parts):
+        (tmp_path / f"part-0000{number}.txt").write_text("\n".join(lines) + "\n" * (number < 2), encoding="utf-8")
+    monkeypatch.setattr(textio, "rank_in_order", None)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 3000)
+    try:
+        found = textio.scan_file(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(map(tuple, found)) == list(enumerate(sum(parts, []), 1))
+
+
+def test_files_are_read_unnumbered_in_one_pass(spark, tmp_path):
+    from linerecords.sources.textio import scan_files
+    paths = {7: _write(tmp_path, "a", "2. b\n1. a\n"), 8: _write(tmp_path, "b", "3. c\n")}
+    found = scan_files(spark, paths, "job_id", numbered=False)
+    assert sorted(map(tuple, found.collect())) == [(7, "1. a"), (7, "2. b"), (8, "3. c")]
