@@ -43,3 +43,8 @@ def test_files_keep_numbers_lengths_and_repetitions(spark):
     assert len(both) == len(real) == len(made) and (both.num == both.num_made).all()
     assert (both.text.map(lambda t: len(t.encode())) == both.text_made.str.len()).all()
     assert both.groupby("text").text_made.nunique().max() == 1
+
+
+def test_a_long_text_does_not_take_the_square_of_its_length(spark):
+    text = "x" * 2_000_000
+    assert len(_made(spark, [text])[text]) == len(text)
