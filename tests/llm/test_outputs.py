@@ -31,6 +31,17 @@ def test_encoding_by_pieces_gives_the_ids_of_the_whole_text(path):
         assert ids.tolist() == whole.encode(text or "", add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("path", [WORDS, BYTES])
+def test_words_before_marks_are_encoded_once(path):
+    whole, fast = Tokenizer.from_file(path), TextEncoder(path)
+    # Made-up words: with marks, signs and accents that join the letter before them or do not.
+    texts = ["Noël, noël. noël; noël", " don't 'send' it's, ÀÉÿ! x×, a÷. e\u0301, é\u0301. ñ\u0338, <\u0338 a<\u0338",
+             " straße-Straße (ab)cd, a1, 1a, a\u2014, b\u2014. \u4e2d, \u0130, \u03a3. a_b \xaa, \xb5."]
+    for text, ids in zip(texts, fast.encode(texts), strict=True):
+        assert ids.tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert sorted(piece for piece in fast._known if "noël".encode() in piece) == [" noël".encode()]
+
+
 def test_token_files_hold_all_ids_in_order(spark, docs, empty, tmp_path):
     whole = Tokenizer.from_file(WORDS)
     rows = sorted((r for r in documents()), key=lambda r: (r[0] is not None, r[0] or 0))
