@@ -52,6 +52,13 @@ def test_failing_job_is_named_and_others_run(spark):
     assert not os.path.exists(store + "/out/two.txt")
 
 
+def test_report_reads_lines_again_only_for_failing_jobs(spark):
+    _, report = run_jobs(spark, _tables(spark), tempfile.mkdtemp(prefix="sort-store-"))
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    # One scan of the delivered lines, for the files that could not be sorted.
+    assert sum("Relation [" in row and "received_at" in row for row in plan.splitlines()) == 1
+
+
 def test_timing_report_covers_every_job(spark):
     from linerecords.plans.generation import job_timing_report
     root = _tables(spark)
